@@ -52,20 +52,20 @@ def running_totals(df: DataFrame, order: Sequence, by: Sequence[str] = (),
     before_w = (Window.partitionBy(*by).orderBy("_part")
                 .rowsBetween(Window.unboundedPreceding, -1))
     offsets = totals.select(
-        "_part", *[F.col(c).alias(f"_by_{c}") for c in by],
+        F.col("_part").alias("_opart"), *[F.col(c).alias(f"_by_{c}") for c in by],
         *[F.coalesce(F.sum(f"_tot_{name}").over(before_w), F.lit(0)).alias(f"_off_{name}")
           for name in sums])
     if not by:
         # One row per partition: bounded by the partition count chosen above.
         offsets = F.broadcast(offsets)
-    cond = [local["_part"] == offsets["_part"]] + [
-        local[c].eqNullSafe(offsets[f"_by_{c}"]) for c in by]
+    cond = [F.col("_part") == F.col("_opart")] + [
+        F.col(c).eqNullSafe(F.col(f"_by_{c}")) for c in by]
     joined = local.join(offsets, cond, "inner")
     out = joined.withColumns({name: F.col(f"_off_{name}") + F.col(f"_run_{name}")
                               for name in sums})
-    helper = ([f"_val_{n}" for n in sums] + [f"_run_{n}" for n in sums]
+    helper = (["_part", "_opart"] + [f"_val_{n}" for n in sums] + [f"_run_{n}" for n in sums]
               + [f"_off_{n}" for n in sums] + [f"_by_{c}" for c in by])
-    return out.drop(local["_part"]).drop(offsets["_part"]).drop(*helper)
+    return out.drop(*helper)
 
 
 def with_positions(df: DataFrame, order: Sequence, by: Sequence[str] = (),
