@@ -1,9 +1,12 @@
 """Typed access to JSON message fields.
 
-A payload is parsed once into a Variant.  ``field_kind`` tells apart a field
-that is absent, present with JSON null, a string, an integer, a non-integer
-number, a boolean, an object or an array, which the producers of the service
-mix freely.  Extractors return null unless the field has the wanted kind.
+A payload is parsed once into a Variant.  The *kind* of a field is the first
+three letters of its Variant type name, or ``ABS`` when the field is absent:
+``STR`` string, ``VOI`` JSON null, ``BIG``/``INT``/``SMA``/``TIN`` integers,
+``DEC``/``DOU``/``FLO`` other numbers, ``BOO`` booleans, ``OBJ`` objects and
+``ARR`` arrays.  The producers of the service mix these freely, and jobs
+must tell an absent field from an explicit null and a number from a string.
+A kind is one short string per field, which keeps generated code small.
 """
 
 from __future__ import annotations
@@ -11,7 +14,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_OBJECT_START = r"^[ \t\n\r]*\{"
+ABSENT, NULL, STRING, OBJECT = "ABS", "VOI", "STR", "OBJ"
+INTEGER_KINDS = ("BIG", "INT", "SMA", "TIN")
+NUMBER_KINDS = INTEGER_KINDS + ("DEC", "DOU", "FLO")
+
+_OBJECT_START = r"^[ \t\n\r]*[{]"
 
 
 def parse_payload(payload) -> Column:
@@ -33,44 +40,80 @@ def _path(key: str) -> str:
 
 
 def field_kind(v: str, key: str) -> Column:
-    """One of absent, null, string, integer, number, boolean, object, array.
-
-    Null when ``v`` itself is null (the payload did not parse).
-    """
+    """Kind code of a field (see module docstring); null when ``v`` is null."""
     t = F.expr(f"schema_of_variant(try_variant_get({v}, '{_path(key)}', 'variant'))")
-    return (F.when(F.col(v).isNull(), F.lit(None).cast("string"))
-            .when(t.isNull(), "absent")
-            .when(t == "VOID", "null")
-            .when(t == "STRING", "string")
-            .when(t.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), "integer")
-            .when(t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT"), "number")
-            .when(t == "BOOLEAN", "boolean")
-            .when(t.startswith("OBJECT"), "object")
-            .when(t.startswith("ARRAY"), "array")
-            .otherwise("other"))
+    return F.when(F.col(v).isNotNull(), F.coalesce(F.left(t, F.lit(3)), F.lit(ABSENT)))
 
 
 def get_as(v: str, key: str, sql_type: str) -> Column:
     return F.expr(f"try_variant_get({v}, '{_path(key)}', '{sql_type}')")
 
 
+def is_absent(kind: Column) -> Column:
+    return kind == ABSENT
+
+
+def is_null(kind: Column) -> Column:
+    return kind == NULL
+
+
+def is_string(kind: Column) -> Column:
+    return kind == STRING
+
+
+def is_integer(kind: Column) -> Column:
+    return kind.isin(*INTEGER_KINDS)
+
+
+def is_number(kind: Column) -> Column:
+    return kind.isin(*NUMBER_KINDS)
+
+
+def is_object(kind: Column) -> Column:
+    return kind == OBJECT
+
+
 def string_field(v: str, key: str, kind: Column | None = None) -> Column:
     """The field when it is a JSON string, else null."""
     kind = field_kind(v, key) if kind is None else kind
-    return F.when(kind == "string", get_as(v, key, "string"))
+    return F.when(is_string(kind), get_as(v, key, "string"))
 
 
 def number_field(v: str, key: str, kind: Column | None = None) -> Column:
     """The field as double when it is a JSON number (integer or not), else null."""
     kind = field_kind(v, key) if kind is None else kind
-    return F.when(kind.isin("integer", "number"), get_as(v, key, "double"))
+    return F.when(is_number(kind), get_as(v, key, "double"))
 
 
 def integer_field(v: str, key: str, kind: Column | None = None) -> Column:
     """The field as int when it is a JSON integer, else null."""
     kind = field_kind(v, key) if kind is None else kind
-    return F.when(kind == "integer", get_as(v, key, "int"))
+    return F.when(is_integer(kind), get_as(v, key, "int"))
+
+
+# SQL-text forms of the same rules, used to build wide projections in one
+# parse (one analysis) instead of one JVM round trip per expression.
+
+def _in(kinds) -> str:
+    return ", ".join(f"'{k}'" for k in kinds)
+
+
+def kind_sql(v: str, key: str) -> str:
+    return (f"CASE WHEN {v} IS NOT NULL THEN coalesce(left(schema_of_variant("
+            f"try_variant_get({v}, '{_path(key)}', 'variant')), 3), '{ABSENT}') END")
+
+
+def string_sql(v: str, key: str, kind: str) -> str:
+    return f"CASE WHEN {kind} = '{STRING}' THEN try_variant_get({v}, '{_path(key)}', 'string') END"
+
+
+def number_sql(v: str, key: str, kind: str) -> str:
+    return f"CASE WHEN {kind} IN ({_in(NUMBER_KINDS)}) THEN try_variant_get({v}, '{_path(key)}', 'double') END"
+
+
+def integer_sql(v: str, key: str, kind: str) -> str:
+    return f"CASE WHEN {kind} IN ({_in(INTEGER_KINDS)}) THEN try_variant_get({v}, '{_path(key)}', 'int') END"
 
 
-def is_number_kind(kind: Column) -> Column:
-    return kind.isin("integer", "number")
+def object_start_sql(payload: str) -> str:
+    return f"{payload} RLIKE '{_OBJECT_START}'"

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from .json_fields import field_kind, get_as
+from .json_fields import (NUMBER_KINDS, OBJECT, STRING, _in, _path, field_kind, get_as, is_number,
+                          is_object, is_string, kind_sql)
 
 DEFAULT_RETRY_DELAY = 60.0
 
@@ -16,9 +17,8 @@ def event_time(v: str, key: str = "timestamp") -> Column:
     kind = field_kind(v, key)
     seconds = get_as(v, key, "decimal(24,6)")
     text = get_as(v, key, "string")
-    return (F.when(kind.isin("integer", "number"),
-                   F.timestamp_micros((seconds * 1000000).cast("bigint")))
-            .when(kind == "string", F.try_to_timestamp(text)))
+    return (F.when(is_number(kind), F.timestamp_micros((seconds * 1000000).cast("bigint")))
+            .when(is_string(kind), F.try_to_timestamp(text)))
 
 
 def retry_delay(v: str, key: str = "retry_delay", default: float = DEFAULT_RETRY_DELAY) -> Column:
@@ -26,8 +26,8 @@ def retry_delay(v: str, key: str = "retry_delay", default: float = DEFAULT_RETRY
     holding a number, else the default."""
     kind = field_kind(v, key)
     inner = field_kind(v, f"{key}.seconds")
-    return (F.when(kind.isin("integer", "number"), get_as(v, key, "double"))
-            .when((kind == "object") & inner.isin("integer", "number"),
+    return (F.when(is_number(kind), get_as(v, key, "double"))
+            .when(is_object(kind) & is_number(inner),
                   get_as(v, f"{key}.seconds", "double"))
             .otherwise(F.lit(float(default))))
 
@@ -60,3 +60,21 @@ def seconds_between(later, earlier) -> Column:
     later = F.col(later) if isinstance(later, str) else later
     earlier = F.col(earlier) if isinstance(earlier, str) else earlier
     return (F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(1000000.0)
+
+
+def event_time_sql(v: str, kind: str, key: str = "timestamp") -> str:
+    """SQL form of :func:`event_time`, given the field's kind column."""
+    p = _path(key)
+    return (f"CASE WHEN {kind} IN ({_in(NUMBER_KINDS)}) THEN timestamp_micros(CAST("
+            f"try_variant_get({v}, '{p}', 'decimal(24,6)') * 1000000 AS BIGINT)) "
+            f"WHEN {kind} = '{STRING}' THEN try_to_timestamp(try_variant_get({v}, '{p}', 'string')) END")
+
+
+def delay_sql(v: str, kind: str, key: str = "retry_delay", default: float = DEFAULT_RETRY_DELAY) -> str:
+    """SQL form of :func:`retry_delay`, given the field's kind column."""
+    p, inner = _path(key), _path(f"{key}.seconds")
+    inner_kind = kind_sql(v, f"{key}.seconds")
+    return (f"CASE WHEN {v} IS NULL THEN NULL "
+            f"WHEN {kind} IN ({_in(NUMBER_KINDS)}) THEN try_variant_get({v}, '{p}', 'double') "
+            f"WHEN {kind} = '{OBJECT}' AND {inner_kind} IN ({_in(NUMBER_KINDS)}) "
+            f"THEN try_variant_get({v}, '{inner}', 'double') ELSE {float(default)} END")

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.json_fields import is_absent
 from ..functions.scores import DEFAULT_THRESHOLD, LOW_SCORE_REASON, retry_reason
 from .messages import kind_col
 
@@ -24,7 +25,7 @@ VALIDATED, RETRY, REJECTED, DROPPED = "validated", "retry", "rejected", "dropped
 def split_score() -> Column:
     """Score used by the split: a number as is, 0.0 when absent, null when
     null or not a number (null goes to the low branch)."""
-    return (F.when(F.col(kind_col("score")) == "absent", F.lit(0.0))
+    return (F.when(is_absent(F.col(kind_col("score"))), F.lit(0.0))
             .otherwise(F.col("score")))
 
 

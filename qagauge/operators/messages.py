@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.json_fields import (field_kind, get_as, integer_field, is_json_object,
-                                     number_field, parse_payload, string_field)
-from ..functions.times import event_time, retry_delay
+from ..functions.json_fields import (ABSENT, NULL, get_as, integer_sql, is_absent, is_json_object,
+                                     kind_sql, number_sql, object_start_sql, parse_payload,
+                                     string_sql)
+from ..functions.times import delay_sql, event_time_sql
 
 # Payload keys whose kind (absent, null, string, integer, ...) jobs inspect.
 PAYLOAD_KEYS = (
@@ -32,45 +33,53 @@ def decode(df: DataFrame) -> DataFrame:
     """Parse ``payload`` once and add typed fields.
 
     Added columns: ``parsed`` (payload is a JSON object), ``json_ok`` (it
-    parses as JSON at all), ``k_<key>`` kinds for
-    :data:`PAYLOAD_KEYS` (null when not parsed), and the envelope fields
-    ``question``, ``reference_answer``, ``generated_answer``, ``score``,
-    ``intentos``, ``intento``, ``intentos_realizados``, ``reintentos``,
-    ``error_type``, ``error_message``, ``retry_reason``, ``delay_seconds``,
-    ``event_time`` (null when absent or unreadable).
+    parses as JSON at all), ``k_<key>`` kinds for :data:`PAYLOAD_KEYS` (null
+    when not parsed), and the envelope fields ``question``,
+    ``reference_answer`` (``respuesta_original`` when given, else
+    ``respuesta_yahoo``), ``original_answer``, ``generated_answer``,
+    ``score``, ``intentos``, ``intento``, ``intentos_realizados``,
+    ``reintentos`` (integers), ``n_intentos``, ``n_intento``,
+    ``n_reintentos`` (any number), ``error_type``, ``error_message``,
+    ``retry_reason``, ``delay_seconds`` and ``event_time`` (null when absent
+    or unreadable).
+
+    The projection is written as SQL text so that the whole envelope is
+    parsed and analysed in a few steps; unused columns are pruned.
     """
-    parsed = df.withColumn("_json", parse_payload("payload"))
-    parsed = parsed.withColumns({"parsed": is_json_object("payload", "_json"),
-                                 "json_ok": F.col("_json").isNotNull()})
-    parsed = parsed.withColumn("_v", F.when(F.col("parsed"), F.col("_json"))).drop("_json")
-    kinds = {kind_col(k): field_kind("_v", k) for k in PAYLOAD_KEYS}
-    parsed = parsed.withColumns(kinds)
+    parsed = df.selectExpr("*", "try_parse_json(payload) AS _json")
+    parsed = parsed.selectExpr(
+        "*", f"coalesce(_json IS NOT NULL AND {object_start_sql('payload')}, false) AS parsed",
+        "_json IS NOT NULL AS json_ok").selectExpr(
+        "* EXCEPT (_json)", "CASE WHEN parsed THEN _json END AS _v")
+    parsed = parsed.selectExpr("*", *[f"{kind_sql('_v', k)} AS {kind_col(k)}" for k in PAYLOAD_KEYS])
 
     def k(key):
-        return F.col(kind_col(key))
-
-    original_given = k("respuesta_original").isNotNull() & ~k("respuesta_original").isin("absent", "null")
-    reference = F.when(original_given, string_field("_v", "respuesta_original", k("respuesta_original"))) \
-                 .otherwise(string_field("_v", "respuesta_yahoo", k("respuesta_yahoo")))
-    return parsed.withColumns({
-        "question": string_field("_v", "pregunta", k("pregunta")),
+        return kind_col(key)
+
+    ro = k("respuesta_original")
+    reference = (f"CASE WHEN {ro} IS NOT NULL AND {ro} NOT IN ('{ABSENT}', '{NULL}') "
+                 f"THEN {string_sql('_v', 'respuesta_original', ro)} "
+                 f"ELSE {string_sql('_v', 'respuesta_yahoo', k('respuesta_yahoo'))} END")
+    fields = {
+        "question": string_sql("_v", "pregunta", k("pregunta")),
         "reference_answer": reference,
-        "original_answer": string_field("_v", "respuesta_original", k("respuesta_original")),
-        "generated_answer": string_field("_v", "respuesta_llm", k("respuesta_llm")),
-        "score": number_field("_v", "score", k("score")),
-        "intentos": integer_field("_v", "intentos", k("intentos")),
-        "intento": integer_field("_v", "intento", k("intento")),
-        "intentos_realizados": integer_field("_v", "intentos_realizados", k("intentos_realizados")),
-        "reintentos": integer_field("_v", "reintentos", k("reintentos")),
-        "n_intentos": number_field("_v", "intentos", k("intentos")),
-        "n_intento": number_field("_v", "intento", k("intento")),
-        "n_reintentos": number_field("_v", "reintentos", k("reintentos")),
-        "error_type": string_field("_v", "error_tipo", k("error_tipo")),
-        "error_message": string_field("_v", "error_mensaje", k("error_mensaje")),
-        "retry_reason": string_field("_v", "motivo_reintento", k("motivo_reintento")),
-        "delay_seconds": F.when(F.col("parsed"), retry_delay("_v")),
-        "event_time": event_time("_v"),
-    })
+        "original_answer": string_sql("_v", "respuesta_original", ro),
+        "generated_answer": string_sql("_v", "respuesta_llm", k("respuesta_llm")),
+        "score": number_sql("_v", "score", k("score")),
+        "intentos": integer_sql("_v", "intentos", k("intentos")),
+        "intento": integer_sql("_v", "intento", k("intento")),
+        "intentos_realizados": integer_sql("_v", "intentos_realizados", k("intentos_realizados")),
+        "reintentos": integer_sql("_v", "reintentos", k("reintentos")),
+        "n_intentos": number_sql("_v", "intentos", k("intentos")),
+        "n_intento": number_sql("_v", "intento", k("intento")),
+        "n_reintentos": number_sql("_v", "reintentos", k("reintentos")),
+        "error_type": string_sql("_v", "error_tipo", k("error_tipo")),
+        "error_message": string_sql("_v", "error_mensaje", k("error_mensaje")),
+        "retry_reason": string_sql("_v", "motivo_reintento", k("motivo_reintento")),
+        "delay_seconds": delay_sql("_v", k("retry_delay")),
+        "event_time": event_time_sql("_v", k("timestamp")),
+    }
+    return parsed.selectExpr("*", *[f"{expr} AS {name}" for name, expr in fields.items()])
 
 
 def readable(df: DataFrame) -> DataFrame:
@@ -104,7 +113,7 @@ def request_kind() -> F.Column:
     """Which producer wrote a request: stream-job retry, low-score retry,
     error retry or a fresh request."""
     def present(key):
-        return F.col(kind_col(key)) != "absent"
+        return ~is_absent(F.col(kind_col(key)))
 
     return (F.when(present("reintentos"), "stream_retry")
             .when(present("motivo_reintento"), "score_retry")
@@ -116,7 +125,7 @@ def generation_attempt() -> F.Column:
     """Generator call number of a request: ``intentos + 1`` when ``intentos``
     is a number; ``intento`` when a number on an error retry; else 1."""
     return (F.when(F.col("n_intentos").isNotNull(), (F.col("n_intentos") + 1).cast("int"))
-            .when(F.col("n_intento").isNotNull() & (F.col(kind_col("motivo_reintento")) == "absent"),
+            .when(F.col("n_intento").isNotNull() & is_absent(F.col(kind_col("motivo_reintento"))),
                   F.col("n_intento").cast("int"))
             .otherwise(F.lit(1)))
 

@@ -21,7 +21,7 @@ BUCKET_BITS = 16
 
 def sample_hash(id_col: str, seed: int) -> F.Column:
     """Non-negative seeded hash of the row id."""
-    return F.xxhash64(F.lit(seed), F.col(id_col)) & F.lit(0x7FFFFFFFFFFFFFFF)
+    return F.xxhash64(F.lit(seed), F.col(id_col)).bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF))
 
 
 def stratified_sample(df: DataFrame, class_col: str, id_col: str, cap: int, seed: int = 42,

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.json_fields import is_absent, is_integer, is_null, is_number, is_string
 from ..functions.scores import round_decimal, similarity_level
 from .messages import kind_col
 from .ordering import with_positions
@@ -58,10 +59,10 @@ def store_schema_check(decoded: DataFrame) -> DataFrame:
 
     any_null = None
     for key in STORE_FIELDS:
-        cond = kind(key) == "null"
+        cond = is_null(kind(key))
         any_null = cond if any_null is None else any_null | cond
-    score_ok = kind("score").isin("absent", "integer", "number")
-    attempts_ok = kind("intentos_realizados").isin("absent", "integer")
+    score_ok = is_absent(kind("score")) | is_number(kind("score"))
+    attempts_ok = is_absent(kind("intentos_realizados")) | is_integer(kind("intentos_realizados"))
     reason = (F.when(~F.col("parsed"), UNREADABLE)
               .when(any_null, NULL_FIELD)
               .when(~score_ok | ~attempts_ok, BAD_NUMBER))
@@ -81,9 +82,9 @@ def strict_validated(decoded: DataFrame) -> DataFrame:
     def kind(key):
         return F.col(kind_col(key))
 
-    good = (F.col("parsed") & (kind("pregunta") == "string") & (kind("respuesta_original") == "string")
-            & (kind("respuesta_llm") == "string") & kind("score").isin("integer", "number")
-            & (kind("intentos_realizados") == "integer"))
+    good = (F.col("parsed") & is_string(kind("pregunta")) & is_string(kind("respuesta_original"))
+            & is_string(kind("respuesta_llm")) & is_number(kind("score"))
+            & is_integer(kind("intentos_realizados")))
     return decoded.filter(good).withColumn("attempts", F.col("intentos_realizados"))
 
 

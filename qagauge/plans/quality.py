@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.json_fields import is_absent
 from ..functions.scores import DEFAULT_THRESHOLD, finish_score
 from ..operators import gating, scoring
 from ..operators.corpus import eligible_pairs, normalize_raw
@@ -271,7 +272,7 @@ def low_score_retries(spark: SparkSession, data_dir: str, now=None,
                       limit: int = gating.DEFAULT_QUALITY_LIMIT) -> DataFrame:
     """Stream-job retries of requests still within the retry budget."""
     requests = readable(decoded_topics(spark, data_dir, [REQUESTS]))
-    marked = requests.filter(F.col("k_reintentos") != "absent")
+    marked = requests.filter(~is_absent(F.col("k_reintentos")))
     return gating.mark_low_score_retries(marked, run_time(now), limit)
 
 
