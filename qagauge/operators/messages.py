@@ -73,6 +73,7 @@ def decode(df: DataFrame) -> DataFrame:
         "n_intentos": number_sql("_v", "intentos", k("intentos")),
         "n_intento": number_sql("_v", "intento", k("intento")),
         "n_reintentos": number_sql("_v", "reintentos", k("reintentos")),
+        "n_intentos_realizados": number_sql("_v", "intentos_realizados", k("intentos_realizados")),
         "error_type": string_sql("_v", "error_tipo", k("error_tipo")),
         "error_message": string_sql("_v", "error_mensaje", k("error_mensaje")),
         "retry_reason": string_sql("_v", "motivo_reintento", k("motivo_reintento")),

@@ -47,12 +47,13 @@ def bump_access_counts(registry: DataFrame, requests: DataFrame, now,
             .drop("_q", "_hits"))
 
 
-def store_schema_check(decoded: DataFrame) -> DataFrame:
+def store_schema_check(decoded: DataFrame, integer_attempts: bool = True) -> DataFrame:
     """Default absent fields and flag messages that cannot be stored.
 
     ``ok`` messages get question, reference_answer, generated_answer ('' when
     absent), score (0.0 when absent) and attempts (1 when absent).  Others get
-    a ``reason``: unreadable, null_field or bad_number.
+    a ``reason``: unreadable, null_field or bad_number.  With
+    ``integer_attempts`` false, any JSON number is accepted as attempts.
     """
     def kind(key):
         return F.col(kind_col(key))
@@ -62,7 +63,8 @@ def store_schema_check(decoded: DataFrame) -> DataFrame:
         cond = is_null(kind(key))
         any_null = cond if any_null is None else any_null | cond
     score_ok = is_absent(kind("score")) | is_number(kind("score"))
-    attempts_ok = is_absent(kind("intentos_realizados")) | is_integer(kind("intentos_realizados"))
+    attempts_kind = is_integer if integer_attempts else is_number
+    attempts_ok = is_absent(kind("intentos_realizados")) | attempts_kind(kind("intentos_realizados"))
     reason = (F.when(~F.col("parsed"), UNREADABLE)
               .when(any_null, NULL_FIELD)
               .when(~score_ok | ~attempts_ok, BAD_NUMBER))
@@ -73,7 +75,8 @@ def store_schema_check(decoded: DataFrame) -> DataFrame:
         "reference_answer": F.when(ok, F.coalesce(F.col("original_answer"), F.lit(""))),
         "generated_answer": F.when(ok, F.coalesce(F.col("generated_answer"), F.lit(""))),
         "score": F.when(ok, F.coalesce(F.col("score"), F.lit(0.0))),
-        "attempts": F.when(ok, F.coalesce(F.col("intentos_realizados"), F.lit(1))),
+        "attempts": F.when(ok, F.coalesce(F.col("intentos_realizados") if integer_attempts
+                                          else F.col("n_intentos_realizados").cast("int"), F.lit(1))),
     })
 
 
@@ -117,7 +120,8 @@ def upsert_validated(store: DataFrame, messages: DataFrame, now, order: str = "m
         .alias("attempts"),
         F.when(updated, F.lit(now).cast("timestamp")).otherwise(F.col("s.created_at"))
         .alias("created_at"),
-        updated.alias("updated"),
+        (updated | F.coalesce(F.col("s.updated"), F.lit(False)) if "updated" in store.columns
+         else updated).alias("updated"),
         is_new.alias("_is_new"),
     )
     max_id = F.coalesce(store.agg(F.max("id")).scalar(), F.lit(0))
