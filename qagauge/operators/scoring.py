@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.scores import cosine, finish_score, lexical_cosine
+from .models import worker_cached
 
 EMPTY_TEXT, NO_VECTOR = "empty_text", "no_vector"
 
@@ -84,9 +85,6 @@ def lexical_scores(df: DataFrame, reference: str = "reference_answer",
 # An encoder maps a list of texts to an array of shape (len(texts), dim).
 Encoder = Callable[[list[str]], np.ndarray]
 
-_ENCODERS: dict = {}
-
-
 def embed_texts(df: DataFrame, text_col: str, encoder_factory: Callable[[], Encoder],
                 out_col: str = "vector") -> DataFrame:
     """Encode a text column into ``array<float>`` vectors.
@@ -96,17 +94,15 @@ def embed_texts(df: DataFrame, text_col: str, encoder_factory: Callable[[], Enco
     """
     @F.pandas_udf(T.ArrayType(T.FloatType()))
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        key = id(encoder_factory)
-        if key not in _ENCODERS:
-            _ENCODERS[key] = encoder_factory()
-        encoder = _ENCODERS[key]
+        encoder = worker_cached(encoder_factory)
         for texts in batches:
-            present = texts.notna()
-            out = pd.Series([None] * len(texts), index=texts.index, dtype=object)
-            if present.any():
-                vecs = np.asarray(encoder(texts[present].tolist()), dtype=np.float32)
-                out[present] = list(vecs)
-            yield out
+            present = np.flatnonzero(texts.notna().to_numpy())
+            values = [None] * len(texts)
+            if len(present):
+                vecs = np.asarray(encoder(texts.iloc[present].tolist()), dtype=np.float32)
+                for row, vec in zip(present, vecs):
+                    values[row] = vec
+            yield pd.Series(values, index=texts.index, dtype=object)
 
     return df.withColumn(out_col, encode(F.col(text_col)))
 
