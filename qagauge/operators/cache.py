@@ -43,7 +43,7 @@ def cache_lookup(requests: DataFrame, cache: DataFrame, question: str = "questio
     if not count_hits:
         return out.withColumn("counter_after", F.lit(None).cast("long")).drop(
             "_val", "_counter", "_hit", "_key")
-    hits = running_totals(out.filter(F.col("hit")), [F.col(order)], by=["_key"], position="_rank")
+    hits = running_totals(out.filter(F.col("hit")), [order], by=["_key"], position="_rank")
     hits = hits.withColumn("counter_after", F.coalesce(F.col("_counter"), F.lit(1)) + F.col("_rank")) \
                .drop("_rank")
     misses = out.filter(~F.col("hit")).withColumn("counter_after", F.lit(None).cast("long"))

@@ -1,25 +1,72 @@
 """Dense positions and running totals that scale past one task.
 
 A global ``row_number()`` (or one over a hot group) sorts every row of the
-group in a single task.  These helpers instead range-partition the rows on
-``(group, order)`` so that even a hot group spans many partitions, number the
-rows inside each partition, and add the totals of the earlier partitions of
-the same group.  The per-partition totals table has at most one row per
-(partition, group) pair, so its own window is small.
+group in a single task.  Here rows are cut into buckets by approximate
+quantiles of the leading order key (one small aggregate job), so
+every bucket holds about ``rows / buckets`` rows whatever the group sizes.
+The rows are hash-partitioned once on ``(bucket, group)``; inside that
+partitioning a window numbers each bucket's rows and accumulates the sums,
+and the totals of the earlier buckets of the same group are added from a
+small table of per-(bucket, group) totals, aggregated map-side.
+
+Each row finds its bucket by binary search over the sorted quantile array
+inside one ``aggregate`` expression, so the cost per row is logarithmic in
+the bucket count.  Buckets only change how work is split, never the result:
+a bucket is a non-decreasing function of the leading key, so the buckets of
+a group follow its order.
 
 ``order`` must be a total order within each group (end it with a unique key)
-so that the numbering is deterministic and survives task retries.
+so that the numbering is deterministic and survives task retries.  When the
+leading order key is not numeric (or a timestamp), rows are range-partitioned
+instead, at the cost of one more shuffle.
 """
 
 from __future__ import annotations
 
+import json
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..session import shuffle_partitions
 
+_NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType,
+            T.DecimalType, T.TimestampType, T.TimestampNTZType, T.DateType)
+
+
+def _leading_key(df: DataFrame, first) -> Column | None:
+    """The leading order key as a double that never decreases with it."""
+    if not isinstance(first, str):
+        return None
+    dtype = df.schema[first].dataType
+    if not isinstance(dtype, _NUMERIC):
+        return None
+    c = F.col(first)
+    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
+        return F.unix_micros(c.cast("timestamp")).cast("double")
+    if isinstance(dtype, T.DateType):
+        return F.unix_date(c).cast("double")
+    return c.cast("double")
+
+
+def _bucket_of(key: Column, bounds: Column, count: int) -> Column:
+    """Number of quantile bounds strictly below ``key`` (binary search)."""
+    steps = max(1, math.ceil(math.log2(count + 1)) + 1)
+    start = F.struct(F.lit(0).alias("lo"), F.lit(count).alias("hi"))
+
+    def step(acc, _):
+        mid = F.floor((acc["lo"] + acc["hi"]) / 2).cast("int")
+        below = F.element_at(bounds, mid + 1) < key
+        go_right = F.struct((mid + 1).alias("lo"), acc["hi"].alias("hi"))
+        go_left = F.struct(acc["lo"].alias("lo"), mid.alias("hi"))
+        return F.when(acc["lo"] >= acc["hi"], acc).when(below, go_right).otherwise(go_left)
+
+    found = F.aggregate(F.sequence(F.lit(1), F.lit(steps)), start, step, lambda acc: acc["lo"])
+    return F.coalesce(found, F.lit(0)) if count else F.lit(0)
+
 
 def running_totals(df: DataFrame, order: Sequence, by: Sequence[str] = (),
                    sums: Mapping[str, Column] | None = None, position: str | None = "position",
@@ -35,36 +82,51 @@ def running_totals(df: DataFrame, order: Sequence, by: Sequence[str] = (),
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
     by = list(by)
     parts = num_partitions or shuffle_partitions(df.sparkSession)
-
+    group = F.struct(*[F.col(c) for c in by]) if by else F.lit(0)
     values = {f"_val_{name}": expr.cast("long") if name == position else expr
               for name, expr in sums.items()}
-    ranged = (df.withColumns(values)
-              .repartitionByRange(parts, *[F.col(c) for c in by], *order_cols)
-              .withColumn("_part", F.spark_partition_id()))
+    keyed = df.withColumns({**values, "_g": group})
+
+    key = _leading_key(df, order[0])
+    if key is None:
+        keyed = keyed.repartitionByRange(parts, *[F.col(c) for c in by], *order_cols) \
+                     .withColumn("_bucket", F.spark_partition_id())
+        partitioned = keyed
+    else:
+        buckets = max(1, parts)
+        if buckets > 1:
+            probs = [i / buckets for i in range(1, buckets)]
+            # At most one bound per partition: a bounded list, like the
+            # sample a range partitioner takes.
+            found = df.select(F.percentile_approx(key, probs, 10000).alias("b")).first()[0] or []
+            bounds = F.from_json(F.lit(json.dumps([float(b) for b in found])), "array<double>")
+            keyed = keyed.withColumn("_bucket", _bucket_of(key, bounds, len(found)))
+        else:
+            keyed = keyed.withColumn("_bucket", F.lit(0))
+        partitioned = keyed.repartition(parts, "_bucket", "_g")
 
-    local_w = (Window.partitionBy("_part", *by).orderBy(*order_cols)
+    local_w = (Window.partitionBy("_bucket", "_g").orderBy(*order_cols)
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    local = ranged.withColumns({f"_run_{name}": F.sum(f"_val_{name}").over(local_w)
-                                for name in sums})
+    local = partitioned.withColumns({f"_run_{name}": F.sum(f"_val_{name}").over(local_w)
+                                     for name in sums})
 
-    totals = ranged.groupBy("_part", *by).agg(
+    # Totals per (bucket, group): aggregated map-side from the input, so only
+    # one small row per task and pair is shuffled.
+    totals = keyed.groupBy("_bucket", "_g").agg(
         *[F.sum(f"_val_{name}").alias(f"_tot_{name}") for name in sums])
-    before_w = (Window.partitionBy(*by).orderBy("_part")
+    before_w = (Window.partitionBy("_g").orderBy("_bucket")
                 .rowsBetween(Window.unboundedPreceding, -1))
+    # At most one row per (bucket, group): the window over a group spans its
+    # buckets only.
     offsets = totals.select(
-        F.col("_part").alias("_opart"), *[F.col(c).alias(f"_by_{c}") for c in by],
+        "_bucket", "_g",
         *[F.coalesce(F.sum(f"_tot_{name}").over(before_w), F.lit(0)).alias(f"_off_{name}")
           for name in sums])
-    if not by:
-        # One row per partition: bounded by the partition count chosen above.
-        offsets = F.broadcast(offsets)
-    cond = [F.col("_part") == F.col("_opart")] + [
-        F.col(c).eqNullSafe(F.col(f"_by_{c}")) for c in by]
-    joined = local.join(offsets, cond, "inner")
+    joined = local.join(offsets, ["_bucket", "_g"], "inner")
     out = joined.withColumns({name: F.col(f"_off_{name}") + F.col(f"_run_{name}")
                               for name in sums})
-    helper = (["_part", "_opart"] + [f"_val_{n}" for n in sums] + [f"_run_{n}" for n in sums]
-              + [f"_off_{n}" for n in sums] + [f"_by_{c}" for c in by])
+    helper = (["_bucket", "_g"] + [f"_val_{n}" for n in sums] + [f"_run_{n}" for n in sums]
+              + [f"_off_{n}" for n in sums])
     return out.drop(*helper)
 
 
