@@ -1,8 +1,8 @@
 """Parquet tables of the evaluation service.
 
-Each table lives at ``{data_dir}/{name}.parquet``.  Zone-less timestamps are
-read as ``TIMESTAMP_NTZ`` by Spark; every job works in UTC, so they are cast to
-``TIMESTAMP`` on read and all arithmetic is on instants.
+Each table lives at ``{data_dir}/{name}.parquet``.  Stored timestamps carry
+no zone; every job works in UTC, so they are read as ``TIMESTAMP`` instants
+(UTC wall-clock time) and all arithmetic is on instants.
 """
 
 from __future__ import annotations
@@ -42,8 +42,15 @@ def with_instants(df: DataFrame) -> DataFrame:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one table; timestamps become UTC instants."""
-    return with_instants(spark.read.parquet(table_path(data_dir, name)))
+    """Read one table; timestamps become UTC instants.
+
+    Known tables are read with their declared schema, which skips footer
+    inference and reads stored zone-less times as UTC instants directly.
+    """
+    reader = spark.read
+    if name in TABLE_SCHEMAS:
+        reader = reader.schema(TABLE_SCHEMAS[name])
+    return with_instants(reader.parquet(table_path(data_dir, name)))
 
 
 def read_snapshot(spark: SparkSession, path: str, name: str) -> DataFrame:

@@ -47,7 +47,7 @@ def topic_stream(spark: SparkSession, path: str, max_files_per_trigger: int | No
     globbing its parent folder).  New files appended to the folder become new
     micro-batches.
     """
-    reader = spark.readStream.schema(_ntz_schema())
+    reader = spark.readStream.schema(TOPIC_LOG_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if os.path.isfile(path):
@@ -56,11 +56,6 @@ def topic_stream(spark: SparkSession, path: str, max_files_per_trigger: int | No
     return with_instants(reader.parquet(path))
 
 
-def _ntz_schema() -> str:
-    # The stored files carry zone-less timestamps.
-    return TOPIC_LOG_SCHEMA.replace("received_at TIMESTAMP", "received_at TIMESTAMP_NTZ")
-
-
 def kafka_topic_stream(spark: SparkSession, bootstrap_servers: str, topics,
                        starting_offsets: str = "earliest", **options) -> DataFrame:
     """Stream topics from Kafka in the topic-log shape (needs the Kafka connector)."""
