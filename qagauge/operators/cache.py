@@ -72,13 +72,17 @@ def cache_put(cache: DataFrame, puts: DataFrame, question: str = "question",
 
 
 def cache_stats(requests: DataFrame, cache: DataFrame, question: str = "question") -> DataFrame:
-    """Keys held, hits, misses, total and hit percent over a batch of lookups."""
+    """Keys held, hits, misses, total and hit percent over a batch of lookups.
+
+    Lookups are counted per key first (map-side), so a hot question reaches
+    the join with the cache as one row.
+    """
     keys = cache.select("key_md5").distinct()
-    looked = (requests.withColumn("_key", question_key(question))
-              .join(keys.withColumn("_hit", F.lit(True)),
-                    F.col("_key") == F.col("key_md5"), "left"))
-    counts = looked.agg(F.count_if(F.col("_hit").isNotNull()).alias("hits"),
-                        F.count_if(F.col("_hit").isNull()).alias("misses"))
+    per_key = requests.groupBy(question_key(question).alias("key_md5")).agg(F.count("*").alias("_n"))
+    looked = per_key.join(keys.withColumn("_hit", F.lit(True)), "key_md5", "left")
+    counts = looked.agg(
+        F.coalesce(F.sum(F.when(F.col("_hit").isNotNull(), F.col("_n"))), F.lit(0)).cast("long").alias("hits"),
+        F.coalesce(F.sum(F.when(F.col("_hit").isNull(), F.col("_n"))), F.lit(0)).cast("long").alias("misses"))
     held = keys.agg(F.count("*").alias("n")).select("n").scalar()
     pct = F.coalesce(F.round(F.try_divide(F.col("hits") * 100.0, F.col("total")), 2), F.lit(0.0))
     return (counts.withColumn("keys", held).withColumn("total", F.col("hits") + F.col("misses"))

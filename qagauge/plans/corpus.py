@@ -82,15 +82,18 @@ def prepare_corpus(spark: SparkSession, data_dir: str, cap: int = corpus.DEFAULT
                    seed: int = corpus.DEFAULT_SEED, output: str | None = None) -> DataFrame:
     """The prepared question-answer set, written as a CSV with header.
 
-    Writes ``{output}/prepared.csv`` (question, answer) and a Parquet copy
-    with line and class numbers, then returns the Parquet copy.  Fails
-    before writing anything when no class has an eligible row.
+    Writes ``{output}/prepared.csv`` (question, answer), a Parquet copy
+    with line and class numbers and the preparation report, then returns the
+    Parquet copy.  Fails before writing anything when no class has an
+    eligible row.
     """
-    prepared = corpus.prepare_corpus(table(spark, data_dir, "corpus_raw"), cap, seed)
+    raw = table(spark, data_dir, "corpus_raw")
+    prepared = corpus.prepare_corpus(raw, cap, seed)
     target = output or run_dir(spark, "prepared")
     snapshot = write_snapshot(prepared, f"{target}/prepared.parquet")
     back = spark.read.parquet(snapshot)
     write_questions_csv(back, f"{target}/prepared.csv", answer="reference_answer")
+    write_snapshot(corpus.preparation_report(raw, cap), f"{target}/report")
     return back.select("line_no", "class_id", "question", "reference_answer")
 
 

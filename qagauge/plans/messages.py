@@ -13,7 +13,9 @@ from ..operators import messages as m
 from ..operators import retry
 from ..operators.reports import progress_snapshots as snapshots
 from ..operators.store import store_schema_check
-from ..sources.topics import ERROR_TOPICS, REQUESTS, VALIDATED, read_topic_log
+from ..session import run_dir
+from ..sources.tables import write_snapshot
+from ..sources.topics import ERROR_TOPICS, REQUESTS, VALIDATED, read_topic_log, write_topic_files
 from . import sql_parts as q
 from .common import decoded_topics, start
 
@@ -218,11 +220,28 @@ def error_schedule(spark: SparkSession, data_dir: str, limit: int = retry.DEFAUL
 
 
 def release_due_retries(spark: SparkSession, data_dir: str, now=None,
-                        limit: int = retry.DEFAULT_ERROR_LIMIT) -> DataFrame:
-    """Pending error retries whose delay has passed at ``now``."""
+                        limit: int = retry.DEFAULT_ERROR_LIMIT, released: str | None = None,
+                        output: str | None = None) -> DataFrame:
+    """Pending error retries whose delay has passed at ``now``.
+
+    Retries listed in the ``released`` folder (msg_id) by earlier runs are
+    left out.  The released retries are written to ``{output}/released``
+    and published as request messages to ``{output}/topics``.
+    """
     pending = error_schedule(spark, data_dir, limit).filter(F.col("action") == retry.REQUEUE)
-    due = retry.release_due(pending, now or DEFAULT_RELEASE_TIME)
-    return due.select("msg_id", "question", "next_attempt", "due_at")
+    before = spark.read.schema("msg_id BIGINT").parquet(released) if released else None
+    when = now or DEFAULT_RELEASE_TIME
+    due = retry.release_due(pending, when, before).select(
+        "msg_id", "question", "reference_answer", "next_attempt", "due_at")
+    target = output or run_dir(spark, "released_retries")
+    saved = spark.read.parquet(write_snapshot(due, f"{target}/released"))
+    message = F.to_json(F.struct(
+        F.col("question").alias("pregunta"), F.col("reference_answer").alias("respuesta_original"),
+        F.col("next_attempt").alias("intento"),
+        F.date_format(F.lit(when).cast("timestamp"), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").alias("timestamp")),
+        {"ignoreNullFields": "false"})
+    write_topic_files(saved.select(F.lit(REQUESTS).alias("topic"), message.alias("value")), f"{target}/topics")
+    return saved.select("msg_id", "question", "next_attempt", "due_at")
 
 
 RELEASE_DUE_RETRIES_SQL = _ERRORS + f""",

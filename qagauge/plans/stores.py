@@ -210,15 +210,22 @@ SELECT msg_id, question, question IN (SELECT question FROM answer_store) AS know
 
 
 def request_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Traffic summary of the request topic."""
+    """Traffic summary of the request topic.
+
+    Requests are counted per question first (a hot question collapses
+    map-side), then joined once with the stored questions.
+    """
     decoded = decoded_topics(spark, data_dir, [REQUESTS])
-    routed = s.split_known(decoded, table(spark, data_dir, "answer_store"))
     failed = ~F.col("parsed") | F.col("question").isNull()
+    per_question = decoded.groupBy(F.when(~failed, F.col("question")).alias("question")).agg(
+        F.count("*").alias("_n"), F.count_if(failed).alias("_failed"),
+        F.min("received_at").alias("_first"), F.max("received_at").alias("_last"))
+    routed = s.split_known(per_question, table(spark, data_dir, "answer_store"))
     agg = routed.agg(
-        F.count("*").alias("total"),
-        F.count_if(~failed & F.col("known")).alias("known"),
-        F.min("received_at").alias("_first"), F.max("received_at").alias("_last"),
-        F.count_if(failed).alias("failed"))
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("total"),
+        F.coalesce(F.sum(F.when(F.col("known"), F.col("_n"))), F.lit(0)).cast("long").alias("known"),
+        F.min("_first").alias("_first"), F.max("_last").alias("_last"),
+        F.coalesce(F.sum("_failed"), F.lit(0)).cast("long").alias("failed"))
     span = (F.unix_micros("_last") - F.unix_micros("_first")) / F.lit(1e6)
     return agg.select(
         "total", "known", (F.col("total") - F.col("known")).alias("new"), "failed",

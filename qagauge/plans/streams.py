@@ -18,8 +18,10 @@ from ..streaming import jobs
 from ..streaming.commits import BatchCommits
 from . import sql_parts as q
 from .common import run_time, start, table
+from .generation import GENERATE_ANSWERS_SQL as _GENERATE_ANSWERS
 from .messages import _ERRORS
 from .quality import _ANSWER_VECTORS
+from .stores import ROUTE_REQUESTS_SQL as _ROUTE_REQUESTS
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -155,3 +157,33 @@ SELECT coalesce(s.question, a.question) AS question,
        CASE WHEN a.question IS NOT NULL THEN a.att ELSE s.attempts END AS attempts,
        a.question IS NOT NULL AS updated
 FROM answer_store s FULL OUTER JOIN agg a ON s.question = a.question"""
+
+
+def generate_answers(spark: SparkSession, data_dir: str, output: str | None = None,
+                     source: str | None = None, files_per_batch: int | None = None, now=None) -> DataFrame:
+    """Generation stage as a stream: outcome and destination of every request."""
+    start(spark)
+    out, ckpt = _folders(spark, "generate_answers", output)
+    clock_time = run_time(now)
+    jobs.generate_answers_stream(spark, source or table_path(data_dir, "topic_log"),
+                                 table(spark, data_dir, "model_responses"), out, ckpt,
+                                 clock=lambda: clock_time, trigger=AVAILABLE_NOW,
+                                 files_per_batch=files_per_batch).awaitTermination()
+    return BatchCommits(spark, out).read("results", jobs.GENERATION_RESULT_SCHEMA)
+
+
+def route_requests(spark: SparkSession, data_dir: str, output: str | None = None,
+                   source: str | None = None, files_per_batch: int | None = None, now=None) -> DataFrame:
+    """Request routing as a stream: whether each request's question is stored."""
+    start(spark)
+    out, ckpt = _folders(spark, "route_requests", output)
+    clock_time = run_time(now)
+    jobs.route_requests_stream(spark, source or table_path(data_dir, "topic_log"),
+                               table(spark, data_dir, "answer_store"), table(spark, data_dir, "question_registry"),
+                               out, ckpt, clock=lambda: clock_time, trigger=AVAILABLE_NOW,
+                               files_per_batch=files_per_batch).awaitTermination()
+    return BatchCommits(spark, out).read("results", jobs.ROUTE_RESULT_SCHEMA)
+
+
+GENERATE_ANSWERS_SQL = _GENERATE_ANSWERS
+ROUTE_REQUESTS_SQL = _ROUTE_REQUESTS

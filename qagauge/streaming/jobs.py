@@ -21,9 +21,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.json_fields import is_json_object, parse_payload
 from ..functions.scores import DEFAULT_THRESHOLD, LOW_SCORE_REASON
-from ..operators import gating, retry, scoring
-from ..operators.messages import decode, dead_letters, readable
-from ..operators.store import store_schema_check, upsert_validated
+from ..operators import gating, generation, retry, scoring
+from ..operators.messages import decode, dead_letters, generation_attempt, readable, requests_with_question
+from ..operators.store import bump_access_counts, split_known, store_schema_check, upsert_validated
 from ..sources.topics import ANSWERS, ERROR_TOPICS, REQUESTS, VALIDATED, topic_stream
 from .commits import BatchCommits
 
@@ -278,3 +278,82 @@ def current_store(spark: SparkSession, out: str, store: DataFrame) -> DataFrame:
     if latest:
         return spark.read.schema(STORE_SCHEMA).parquet(latest)
     return store.withColumn("updated", F.lit(False))
+
+
+# ------------------------------------------------------ generation, routing
+
+GENERATION_RESULT_SCHEMA = "msg_id BIGINT, attempt INT, outcome STRING, topic STRING, generated_answer STRING"
+
+
+def generate_answers_stream(spark: SparkSession, source: str, model_responses: DataFrame, out: str,
+                            checkpoint: str, clock: Callable[[], dt.datetime] = utc_now,
+                            trigger: dict | None = None, files_per_batch: int | None = None) -> StreamingQuery:
+    """Generation stage over the request topic.
+
+    Each readable request gets its recorded outcome for (question, attempt)
+    once; the outcome is committed before its answer or error message is
+    published, and unreadable requests are dead-lettered.  A restarted query
+    resumes after the last committed batch.
+    """
+    stream = decode(topic_stream(spark, source, files_per_batch).filter(F.col("topic") == REQUESTS))
+    commits = BatchCommits(spark, out)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        if commits.committed(batch_id):
+            return
+        attempt = commits.begin(batch_id)
+        requests = requests_with_question(batch).withColumn("attempt", generation_attempt())
+        called = generation.recorded_outcomes(requests, model_responses)
+        outcomes = called.select(
+            "msg_id", "attempt", "outcome", generation.outcome_topic().alias("topic"),
+            F.when(F.col("outcome") == generation.SUCCESS, F.col("response_text")).alias("generated_answer"),
+            "question", "reference_answer", "error_message")
+        saved = spark.read.parquet(commits.write(outcomes, "results", attempt))
+        commits.write(generation.routed_messages(saved, clock()), "messages", attempt)
+        commits.write(dead_letters(batch), "dead_letters", attempt)
+        commits.commit(batch_id, attempt)
+
+    return _start(stream, process, checkpoint, trigger)
+
+
+ROUTE_RESULT_SCHEMA = "msg_id BIGINT, question STRING, known BOOLEAN"
+REGISTRY_SCHEMA = ("id BIGINT, question_text STRING, reference_answer STRING, generated_answer STRING, "
+                   "score DOUBLE, access_count INT, created_at TIMESTAMP, updated_at TIMESTAMP")
+
+
+def route_requests_stream(spark: SparkSession, source: str, store: DataFrame, registry: DataFrame, out: str,
+                          checkpoint: str, clock: Callable[[], dt.datetime] = utc_now,
+                          trigger: dict | None = None, files_per_batch: int | None = None) -> StreamingQuery:
+    """Request routing: known questions bump the registry, new ones go on.
+
+    Each micro-batch splits its readable requests by the answer store,
+    commits a new registry snapshot with the batch's known requests counted
+    in, publishes the new requests to generation and dead-letters the rest.
+    Counts are applied once per committed batch, so a restart never counts a
+    request twice.
+    """
+    stream = decode(topic_stream(spark, source, files_per_batch).filter(F.col("topic") == REQUESTS))
+    commits = BatchCommits(spark, out)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        if commits.committed(batch_id):
+            return
+        attempt = commits.begin(batch_id)
+        routed = split_known(requests_with_question(batch), store)
+        saved = spark.read.parquet(commits.write(routed.select("msg_id", "question", "payload", "known"),
+                                                 "results", attempt))
+        previous = commits.latest("registry")
+        base = spark.read.schema(REGISTRY_SCHEMA).parquet(previous) if previous else registry
+        bumped = bump_access_counts(base, saved.filter(F.col("known")), clock()).drop("bumped")
+        commits.write(bumped.select(*base.columns), "registry", attempt)
+        commits.write(saved.filter(~F.col("known")).select(F.lit(REQUESTS).alias("topic"),
+                                                           F.col("payload").alias("value")), "messages", attempt)
+        commits.write(dead_letters(batch), "dead_letters", attempt)
+        commits.commit(batch_id, attempt)
+
+    return _start(stream, process, checkpoint, trigger)
+
+
+def current_registry(spark: SparkSession, out: str, registry: DataFrame) -> DataFrame:
+    latest = BatchCommits(spark, out).latest("registry")
+    return spark.read.schema(REGISTRY_SCHEMA).parquet(latest) if latest else registry

@@ -39,7 +39,8 @@ def _only_parts(folder):
 
 
 @pytest.mark.parametrize("job", ["running_metrics", "quality_stream", "score_gate_stream",
-                                 "error_retry_stream", "upsert_validated_stream"])
+                                 "error_retry_stream", "upsert_validated_stream", "generate_answers",
+                                 "route_requests"])
 def test_stream_over_batches_matches_reference(spark, sf001, split_log, job):
     source = _only_parts(split_log)
     output = tempfile.mkdtemp(prefix=f"{job}-")
@@ -77,3 +78,27 @@ def test_upsert_replay_leaves_store_unchanged(spark, sf001, split_log):
     twice = streams.upsert_validated_stream(spark, sf001, output=output, source=source,
                                             files_per_batch=2).collect()
     assert_same_rows(twice, once)
+
+
+def test_routing_restart_counts_each_request_once(spark, sf001, split_log):
+    """The registry after a stopped and resumed stream equals one batch run."""
+    from qagauge.plans import stores
+    from qagauge.streaming import jobs
+
+    source = tempfile.mkdtemp(prefix="route-src-")
+    parts = sorted(n for n in os.listdir(split_log) if n.startswith("part-"))
+    for name in parts[:3]:
+        os.link(f"{split_log}/{name}", f"{source}/{name}")
+    output = tempfile.mkdtemp(prefix="route-restart-")
+    streams.route_requests(spark, sf001, output=output, source=source, files_per_batch=1)
+    for name in parts[3:]:
+        os.link(f"{split_log}/{name}", f"{source}/{name}")
+    streams.route_requests(spark, sf001, output=output, source=source, files_per_batch=1)
+    registry = jobs.current_registry(spark, f"{output}/out", read_table(spark, sf001, "question_registry"))
+    got = {r.id: r.access_count for r in registry.collect()}
+    batch = stores.route_requests(spark, sf001)
+    known = batch.filter(F.col("known")).groupBy("question").count()
+    old = read_table(spark, sf001, "question_registry")
+    expected = {r.id: r.access_count + (r["count"] or 0)
+                for r in old.join(known, old.question_text == known.question, "left").collect()}
+    assert got == expected
