@@ -8,9 +8,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.text import build_prompt, question_key
+from ..functions.text import PROMPT_PREFIX, PROMPT_SUFFIX, build_prompt, question_key
 from ..operators import messages as m
 from ..operators import retry
+from ..operators.reports import percent
 from ..operators.reports import progress_snapshots as snapshots
 from ..operators.store import store_schema_check
 from ..session import run_dir
@@ -117,7 +118,6 @@ def encode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_prompts(spark: SparkSession, data_dir: str, prefix: str | None = None,
                   suffix: str | None = None) -> DataFrame:
     """The model prompt of every request with a question."""
-    from ..functions.text import PROMPT_PREFIX, PROMPT_SUFFIX
     reqs = m.requests_with_question(decoded_topics(spark, data_dir, [REQUESTS]))
     return reqs.select("msg_id", build_prompt("question", prefix if prefix is not None else PROMPT_PREFIX,
                                               suffix if suffix is not None else PROMPT_SUFFIX).alias("prompt"))
@@ -297,3 +297,30 @@ def storage_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STORAGE_METRICS_SQL = _STORE_CHECK + """
 SELECT count(*) FILTER (WHERE reason IS NULL) AS saved, count(*) FILTER (WHERE reason IS NOT NULL) AS errors FROM c"""
+
+
+def late_messages(spark: SparkSession, data_dir: str, late_after_seconds: float = 600.0) -> DataFrame:
+    """Lateness per topic: messages with an event time, how many arrived more
+    than ``late_after_seconds`` after it, their share and the largest lag."""
+    timed = m.message_times(decoded_topics(spark, data_dir), late_after_seconds)
+    return (timed.groupBy("topic")
+            .agg(F.count("*").alias("messages"), F.count_if(F.col("late")).alias("late"),
+                 F.max("lag_seconds").alias("max_lag_seconds"))
+            .withColumn("late_percent", percent("late", "messages"))
+            .select("topic", "messages", "late", "late_percent", "max_lag_seconds"))
+
+
+LATE_MESSAGES_SQL = f"""
+WITH {q.MESSAGES},
+t AS (
+  SELECT topic, received_at,
+    CASE WHEN {q.jtype('timestamp')} IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+           THEN make_timestamp(CAST(round(CAST(j->>'$.timestamp' AS DECIMAL(24, 6)) * 1000000) AS BIGINT))
+         WHEN {q.jtype('timestamp')} = 'VARCHAR' THEN TRY_CAST(j->>'$.timestamp' AS TIMESTAMP) END AS event_time
+  FROM msgs WHERE j IS NOT NULL),
+l AS (SELECT topic, (epoch_us(received_at) - epoch_us(event_time)) / 1000000.0 AS lag FROM t WHERE event_time IS NOT NULL)
+SELECT topic, count(*) AS messages, count(*) FILTER (WHERE lag > 600) AS late,
+       CAST(round(CAST(count(*) FILTER (WHERE lag > 600) AS DECIMAL(20, 0)) * 100 / count(*), 2) AS DOUBLE)
+         AS late_percent,
+       max(lag) AS max_lag_seconds
+FROM l GROUP BY topic"""

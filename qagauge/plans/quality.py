@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.json_fields import is_absent
-from ..functions.scores import DEFAULT_THRESHOLD, finish_score
+from ..functions.scores import DEFAULT_THRESHOLD, finish_score, retry_reason
 from ..operators import gating, scoring
 from ..operators.corpus import eligible_pairs, normalize_raw
 from ..operators.generation import SUCCESS, recorded_outcomes
@@ -258,7 +258,6 @@ FROM g"""
 
 def retry_reasons(spark: SparkSession, data_dir: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Low-score reason tags of validated-result messages below the threshold."""
-    from ..functions.scores import retry_reason
     msgs = validated_messages(spark, data_dir).filter(F.col("score") < threshold)
     return msgs.select("msg_id", retry_reason(F.col("score")).alias("reason"))
 

@@ -349,3 +349,26 @@ SELECT day, count(*) AS messages, CAST(round(avg(CAST(score AS DECIMAL(38, 18)))
        CAST(round(CAST(count(*) FILTER (WHERE score >= 0.6) AS DECIMAL(20, 0)) * 100 / count(*), 2) AS DOUBLE)
          AS high_percent
 FROM v GROUP BY day"""
+
+
+def attempt_quality(spark: SparkSession, data_dir: str, threshold: float = 0.6) -> DataFrame:
+    """Does retrying help?  Validated results per number of generator calls
+    made: messages, mean score and share at or above the threshold."""
+    scored = m.readable(validated_stream_rows(spark, data_dir)).filter(
+        F.col("score").isNotNull() & F.col("intentos_realizados").isNotNull())
+    return (scored.groupBy(F.col("intentos_realizados").alias("attempts"))
+            .agg(F.count("*").alias("messages"),
+                 F.avg(F.col("score").cast("decimal(38,18)")).alias("_mean"),
+                 F.count_if(F.col("score") >= threshold).alias("_high"))
+            .select("attempts", "messages", F.round("_mean", 4).cast("double").alias("mean_score"),
+                    r.percent("_high", "messages").alias("high_percent")))
+
+
+ATTEMPT_QUALITY_SQL = f"""
+WITH {q.MESSAGES},
+v AS (SELECT {q.jint('intentos_realizados')} AS attempts, {q.jnum('score')} AS score FROM msgs
+      WHERE topic = '{VALIDATED}' AND j IS NOT NULL)
+SELECT attempts, count(*) AS messages, CAST(round(avg(CAST(score AS DECIMAL(38, 18))), 4) AS DOUBLE) AS mean_score,
+       CAST(round(CAST(count(*) FILTER (WHERE score >= 0.6) AS DECIMAL(20, 0)) * 100 / count(*), 2) AS DOUBLE)
+         AS high_percent
+FROM v WHERE score IS NOT NULL AND attempts IS NOT NULL GROUP BY attempts"""

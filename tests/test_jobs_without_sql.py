@@ -98,3 +98,20 @@ def test_run_time_columns_take_the_given_clock(spark, folder):
     appended = stores.append_results(spark, folder, now=NOW)
     old_max = duck_for(folder).execute("SELECT max(id) FROM qa_results").fetchone()[0]
     assert appended.filter((F.col("id") > old_max) & (F.col("created_at") != F.lit(NOW))).count() == 0
+
+
+def test_call_latency_percentiles_are_observed_values(spark, folder):
+    from qagauge.plans import generation
+    got = {r.outcome: r for r in generation.call_latency(spark, folder).collect()}
+    exact = duck_for(folder).execute(f"""
+        WITH {q.CALLS.replace("status_code, response_text", "status_code, response_text, latency_ms")}
+        SELECT outcome, count(*), max(latency_ms), list(latency_ms ORDER BY latency_ms) FROM outcomes
+        GROUP BY outcome""").fetchall()
+    assert set(got) == {e[0] for e in exact}
+    for outcome, calls, top, values in exact:
+        row = got[outcome]
+        assert (row.calls, row.max_ms) == (calls, top)
+        for p, value in ((0.5, row.p50_ms), (0.95, row.p95_ms)):
+            assert value in values
+            lo, hi = values.index(value), len(values) - values[::-1].index(value)
+            assert lo - 0.01 * calls - 1 <= p * calls <= hi + 0.01 * calls + 1
