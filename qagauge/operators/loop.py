@@ -3,8 +3,10 @@
 A Spark plan has no cycles, so the cycle runs as at most ``max_attempts``
 rounds driven from the driver over a shrinking set of pending requests.
 Each round is a distributed plan; nothing but the round number lives on the
-driver.  With a live generator each round is checkpointed, so model calls
-happen once per request and attempt even if a later step is recomputed.
+driver.  Each round's decisions are written as a table below the session's
+shared working folder and read back, which cuts the lineage (round three does
+not recompute rounds one and two), survives lost executors, and makes model
+calls happen once per request and attempt even if a later step is recomputed.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.scores import DEFAULT_THRESHOLD
+from ..session import run_dir
 from .generation import EMPTY, SUCCESS, UNKNOWN
 
 VALIDATED, DROPPED, REJECTED, EXHAUSTED, RETRY = "validated", "dropped", "rejected", "exhausted", "retry"
@@ -26,12 +29,14 @@ ScoreStep = Callable[[DataFrame], DataFrame]
 
 
 def _materialize(df: DataFrame) -> DataFrame:
-    return df.checkpoint(eager=True)
+    path = run_dir(df.sparkSession, "round")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def feedback_rounds(requests: DataFrame, generate: GenerateStep, score: ScoreStep,
                     threshold: float = DEFAULT_THRESHOLD, max_attempts: int = 3,
-                    quality_limit: int = 2, materialize: bool = False) -> DataFrame:
+                    quality_limit: int = 2, materialize: bool = True) -> DataFrame:
     """Run requests through generate, score and gate until each is terminal.
 
     After each call the first rule that matches applies: an empty or unknown
@@ -76,7 +81,7 @@ def feedback_rounds(requests: DataFrame, generate: GenerateStep, score: ScoreSte
 
 
 def tries_rounds(pairs: DataFrame, generate: GenerateStep, succeeded: Callable[[], F.Column],
-                 tries: int = 3, materialize: bool = False) -> DataFrame:
+                 tries: int = 3, materialize: bool = True) -> DataFrame:
     """Try each pair up to ``tries`` times, stopping at the first success.
 
     Returns the successful rows with ``tries`` (the attempt that succeeded)

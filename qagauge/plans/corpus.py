@@ -72,10 +72,12 @@ def eligible(spark: SparkSession, data_dir: str) -> DataFrame:
 def stratified_sample(spark: SparkSession, data_dir: str, cap: int = corpus.DEFAULT_CAP,
                       seed: int = corpus.DEFAULT_SEED, classes=corpus.DEFAULT_CLASSES) -> DataFrame:
     """Exactly min(size, cap) rows of each listed class, chosen by seed."""
-    chosen = sample(table(spark, data_dir, "corpus_raw"), "class_id", "line_no", cap, seed, classes)
-    if chosen.isEmpty():
+    raw = table(spark, data_dir, "corpus_raw")
+    # A listed class with one row gets at least one chosen row, so a pushed-down
+    # limit-1 scan decides emptiness without computing the sample twice.
+    if raw.filter(F.col("class_id").isin(list(classes))).isEmpty():
         raise corpus.EmptyCorpusError("no row chosen in any class")
-    return chosen.select("line_no", "class_id")
+    return sample(raw, "class_id", "line_no", cap, seed, classes).select("line_no", "class_id")
 
 
 def prepare_corpus(spark: SparkSession, data_dir: str, cap: int = corpus.DEFAULT_CAP,
