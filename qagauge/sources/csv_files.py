@@ -47,9 +47,14 @@ def read_raw_corpus_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def write_questions_csv(pairs: DataFrame, path: str, question: str = "question",
                         answer: str = "answer") -> str:
-    """Write pairs as a CSV with header ``question,answer``, overwriting."""
+    """Write pairs as a CSV with header ``question,answer`` and no index.
+
+    The jobs write each prepared file to a fresh folder of the run, which
+    stands in for overwriting a fixed file: the writer never deletes a path
+    it was handed, so an existing ``path`` is an error.
+    """
     (pairs.select(F.col(question).alias("question"), F.col(answer).alias("answer"))
-     .write.mode("overwrite").options(**CSV_OPTIONS).option("header", "true")
+     .write.mode("errorifexists").options(**CSV_OPTIONS).option("header", "true")
      .option("quoteAll", "true").csv(path))
     return path
 
