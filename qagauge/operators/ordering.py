@@ -82,10 +82,12 @@ def running_totals(df: DataFrame, order: Sequence, by: Sequence[str] = (),
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
     by = list(by)
     parts = num_partitions or shuffle_partitions(df.sparkSession)
-    group = F.struct(*[F.col(c) for c in by]) if by else F.lit(0)
     values = {f"_val_{name}": expr.cast("long") if name == position else expr
               for name, expr in sums.items()}
-    keyed = df.withColumns({**values, "_g": group})
+    keyed = df.withColumns(values)
+    if by:
+        keyed = keyed.withColumn("_g", F.struct(*[F.col(c) for c in by]))
+    keys = ["_bucket", "_g"] if by else ["_bucket"]
 
     key = _leading_key(df, order[0])
     if key is None:
@@ -103,29 +105,29 @@ def running_totals(df: DataFrame, order: Sequence, by: Sequence[str] = (),
             keyed = keyed.withColumn("_bucket", _bucket_of(key, bounds, len(found)))
         else:
             keyed = keyed.withColumn("_bucket", F.lit(0))
-        partitioned = keyed.repartition(parts, "_bucket", "_g")
+        partitioned = keyed.repartition(parts, *keys)
 
-    local_w = (Window.partitionBy("_bucket", "_g").orderBy(*order_cols)
+    local_w = (Window.partitionBy(*keys).orderBy(*order_cols)
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     local = partitioned.withColumns({f"_run_{name}": F.sum(f"_val_{name}").over(local_w)
                                      for name in sums})
 
     # Totals per (bucket, group): aggregated map-side from the input, so only
     # one small row per task and pair is shuffled.
-    totals = keyed.groupBy("_bucket", "_g").agg(
+    totals = keyed.groupBy(*keys).agg(
         *[F.sum(f"_val_{name}").alias(f"_tot_{name}") for name in sums])
-    before_w = (Window.partitionBy("_g").orderBy("_bucket")
-                .rowsBetween(Window.unboundedPreceding, -1))
     # At most one row per (bucket, group): the window over a group spans its
-    # buckets only.
+    # buckets only (for global numbering, the bucket count).
+    before_w = (Window.partitionBy(*keys[1:]).orderBy("_bucket")
+                .rowsBetween(Window.unboundedPreceding, -1))
     offsets = totals.select(
-        "_bucket", "_g",
+        *keys,
         *[F.coalesce(F.sum(f"_tot_{name}").over(before_w), F.lit(0)).alias(f"_off_{name}")
           for name in sums])
-    joined = local.join(offsets, ["_bucket", "_g"], "inner")
+    joined = local.join(offsets, keys, "inner")
     out = joined.withColumns({name: F.col(f"_off_{name}") + F.col(f"_run_{name}")
                               for name in sums})
-    helper = (["_bucket", "_g"] + [f"_val_{n}" for n in sums] + [f"_run_{n}" for n in sums]
+    helper = (keys + [f"_val_{n}" for n in sums] + [f"_run_{n}" for n in sums]
               + [f"_off_{n}" for n in sums])
     return out.drop(*helper)
 

@@ -91,46 +91,57 @@ def strict_validated(decoded: DataFrame) -> DataFrame:
     return decoded.filter(good).withColumn("attempts", F.col("intentos_realizados"))
 
 
-def upsert_validated(store: DataFrame, messages: DataFrame, now, order: str = "msg_id") -> DataFrame:
-    """Upsert validated messages into the store on the exact question.
-
-    ``messages`` needs ``question, reference_answer, generated_answer, score,
-    attempts`` and the ``order`` column.  Returns the complete new store with
-    an ``updated`` flag; new questions get ids above the stored maximum,
-    numbered by their first message.
-    """
-    latest = (messages.groupBy("question").agg(
+def latest_per_question(messages: DataFrame, order: str = "msg_id") -> DataFrame:
+    """First message, first reference answer and last answer, score and
+    attempts of each question, by ``order``.  A partial aggregate, so a hot
+    question collapses map-side."""
+    return messages.groupBy("question").agg(
         F.min(order).alias("_first_seq"),
         F.min_by("reference_answer", F.col(order)).alias("_first_ref"),
-        F.max_by(F.struct("generated_answer", "score", "attempts"), F.col(order)).alias("_last")))
+        F.max_by(F.struct("generated_answer", "score", "attempts"), F.col(order)).alias("_last"))
+
+
+def merge_latest(store: DataFrame, latest: DataFrame, now) -> DataFrame:
+    """Merge per-question results (:func:`latest_per_question`) into the store.
+
+    Stored questions keep their id and reference answer and take the latest
+    answer, score and attempts; new questions get ids above the stored
+    maximum, numbered by their first message.  ``updated`` marks questions
+    with a new result (kept true once set, when the store carries it).
+    """
     old = store.alias("s")
     new = latest.alias("m")
-    merged = old.join(new, F.col("s.question") == F.col("m.question"), "full_outer")
-    is_new = F.col("s.id").isNull()
-    updated = F.col("m.question").isNotNull()
-    rows = merged.select(
-        F.coalesce(F.col("s.question"), F.col("m.question")).alias("question"),
-        F.col("s.id").alias("_old_id"),
-        F.col("m._first_seq").alias("_first_seq"),
-        F.coalesce(F.col("s.reference_answer"), F.col("m._first_ref")).alias("reference_answer"),
-        F.when(updated, F.col("m._last.generated_answer")).otherwise(F.col("s.generated_answer"))
+    hit = F.col("m.question").isNotNull()
+    was = F.coalesce(F.col("s.updated"), F.lit(False)) if "updated" in store.columns else F.lit(False)
+    kept = old.join(new, F.col("s.question") == F.col("m.question"), "left").select(
+        F.col("s.id").alias("id"), F.col("s.question").alias("question"),
+        F.col("s.reference_answer").alias("reference_answer"),
+        F.when(hit, F.col("m._last.generated_answer")).otherwise(F.col("s.generated_answer"))
         .alias("generated_answer"),
-        F.when(updated, F.col("m._last.score")).otherwise(F.col("s.score")).alias("score"),
-        F.when(updated, F.col("m._last.attempts")).otherwise(F.col("s.attempts")).cast("int")
-        .alias("attempts"),
-        F.when(updated, F.lit(now).cast("timestamp")).otherwise(F.col("s.created_at"))
-        .alias("created_at"),
-        (updated | F.coalesce(F.col("s.updated"), F.lit(False)) if "updated" in store.columns
-         else updated).alias("updated"),
-        is_new.alias("_is_new"),
-    )
+        F.when(hit, F.col("m._last.score")).otherwise(F.col("s.score")).alias("score"),
+        F.when(hit, F.col("m._last.attempts")).otherwise(F.col("s.attempts")).cast("int").alias("attempts"),
+        F.when(hit, F.lit(now).cast("timestamp")).otherwise(F.col("s.created_at")).alias("created_at"),
+        (hit | was).alias("updated"))
+    fresh = latest.join(store.select("question"), "question", "left_anti")
     max_id = F.coalesce(store.agg(F.max("id")).scalar(), F.lit(0))
-    inserted = with_positions(rows.filter(F.col("_is_new")), ["_first_seq", "question"], name="_pos") \
-        .withColumn("id", max_id + F.col("_pos")).drop("_pos")
-    kept = rows.filter(~F.col("_is_new")).withColumn("id", F.col("_old_id"))
-    cols = ["id", "question", "reference_answer", "generated_answer", "score", "attempts",
-            "created_at", "updated"]
-    return kept.select(*cols).unionByName(inserted.select(*cols))
+    inserted = with_positions(fresh, ["_first_seq", "question"], name="_pos").select(
+        (max_id + F.col("_pos")).alias("id"), "question", F.col("_first_ref").alias("reference_answer"),
+        F.col("_last.generated_answer").alias("generated_answer"), F.col("_last.score").alias("score"),
+        F.col("_last.attempts").cast("int").alias("attempts"),
+        F.lit(now).cast("timestamp").alias("created_at"), F.lit(True).alias("updated"))
+    return kept.unionByName(inserted)
+
+
+def upsert_validated(store: DataFrame, messages: DataFrame, now, order: str = "msg_id") -> DataFrame:
+    """Upsert validated messages into the store on the exact question.
+
+    ``messages`` needs ``question, reference_answer, generated_answer, score,
+    attempts`` and the ``order`` column.  Returns the complete new store with
+    an ``updated`` flag.  Jobs over large inputs should write
+    :func:`latest_per_question` once and call :func:`merge_latest`, since the
+    merge reads the per-question table more than once.
+    """
+    return merge_latest(store, latest_per_question(messages, order), now)
 
 
 def append_results(log: DataFrame, rows: DataFrame, now, order: str) -> DataFrame:

@@ -115,8 +115,10 @@ def validated_stream_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_validated(spark: SparkSession, data_dir: str, now=None, output: str | None = None) -> DataFrame:
     """Upsert well-formed validated messages into a new answer-store snapshot."""
     good = s.strict_validated(validated_stream_rows(spark, data_dir))
-    merged = s.upsert_validated(table(spark, data_dir, "answer_store"), good, run_time(now))
-    path = write_snapshot(merged.drop("updated"), f"{output or run_dir(spark, 'answer_store')}/answer_store")
+    target = output or run_dir(spark, "answer_store")
+    latest = spark.read.parquet(write_snapshot(s.latest_per_question(good), f"{target}/latest"))
+    merged = s.merge_latest(table(spark, data_dir, "answer_store"), latest, run_time(now))
+    path = write_snapshot(merged.drop("updated"), f"{target}/answer_store")
     return spark.read.parquet(path).select("id", "question", "reference_answer", "generated_answer",
                                            "score", "attempts")
 

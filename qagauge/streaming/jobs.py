@@ -23,7 +23,8 @@ from ..functions.json_fields import is_json_object, parse_payload
 from ..functions.scores import DEFAULT_THRESHOLD, LOW_SCORE_REASON
 from ..operators import gating, generation, retry, scoring
 from ..operators.messages import decode, dead_letters, generation_attempt, readable, requests_with_question
-from ..operators.store import bump_access_counts, split_known, store_schema_check, upsert_validated
+from ..operators.store import (bump_access_counts, latest_per_question, merge_latest, split_known,
+                               store_schema_check)
 from ..sources.topics import ANSWERS, ERROR_TOPICS, REQUESTS, VALIDATED, topic_stream
 from .commits import BatchCommits
 
@@ -263,7 +264,9 @@ def upsert_validated_stream(spark: SparkSession, source: str, store: DataFrame,
                 "score", "attempts"), "checked", attempt))
         previous = commits.latest("store")
         base = spark.read.schema(STORE_SCHEMA).parquet(previous) if previous else initial
-        merged = upsert_validated(base, checked.filter(F.col("ok")), clock())
+        latest = spark.read.parquet(commits.write(latest_per_question(checked.filter(F.col("ok"))),
+                                                  "latest", attempt))
+        merged = merge_latest(base, latest, clock())
         commits.write(merged, "store", attempt)
         commits.write(checked.filter(~F.col("ok")).select("msg_id", "topic", "reason"), "dead_letters", attempt)
         commits.write(checked.agg(F.count_if(F.col("ok")).alias("saved"),
