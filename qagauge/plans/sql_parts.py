@@ -1,6 +1,6 @@
-"""DuckDB SQL fragments shared by the reference queries of the jobs.
+"""DuckDB SQL fragments shared by the result statements of the jobs.
 
-The reference queries state what a job returns in plain SQL over the same
+A result statement says what a job returns in plain SQL over the same
 tables, registered as views under the table names.  Tests run them in DuckDB
 and compare with the Spark job.
 """

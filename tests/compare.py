@@ -1,4 +1,4 @@
-"""Row-set comparison with float tolerance, for checks against reference SQL."""
+"""Row-set comparison with float tolerance, for checks against result SQL."""
 
 import datetime as dt
 import math

@@ -1,4 +1,4 @@
-"""Every job that has a reference SQL query returns the same rows as DuckDB,
+"""Every job that has a result SQL statement returns the same rows as DuckDB,
 on the regular tables and on the small copy with nulls and repeated keys."""
 
 import importlib
@@ -26,7 +26,7 @@ CASES = list(_cases())
 
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
 @pytest.mark.parametrize("module,job,attr", CASES)
-def test_job_matches_reference_sql(spark, module, job, attr, folder_name, request):
+def test_job_matches_result_sql(spark, module, job, attr, folder_name, request):
     folder = request.getfixturevalue("sf001" if folder_name == "sf0.01" else "odd")
     sql = getattr(module, attr)
     df = getattr(module, job)(spark, folder)
