@@ -149,6 +149,15 @@ def union_requests(decoded: DataFrame) -> DataFrame:
                     generation_attempt().alias("attempt"), quality.alias("quality_attempt")))
 
 
+def union_errors(quota: DataFrame, overload: DataFrame) -> DataFrame:
+    """Both generation-error topics as one frame, each row keeping its topic.
+
+    Reading the two topics in one scan (``topic IN (...)``) gives the same
+    rows; this form joins two separately read sources.
+    """
+    return quota.unionByName(overload, allowMissingColumns=True)
+
+
 def encode_validated(decoded: DataFrame) -> DataFrame:
     """Serialise validated results back to JSON, writing null fields explicitly."""
     record = F.struct(
@@ -188,6 +197,6 @@ def topic_counts(topic_log: DataFrame) -> DataFrame:
 
 __all__ = [
     "PAYLOAD_KEYS", "decode", "readable", "requests_with_question", "dead_letters",
-    "union_requests", "encode_validated", "message_times", "repeated_payloads",
+    "union_requests", "union_errors", "encode_validated", "message_times", "repeated_payloads",
     "topic_counts", "generation_attempt", "error_attempt", "request_kind", "kind_col", "get_as",
 ]
