@@ -43,11 +43,12 @@ def cache_lookup(requests: DataFrame, cache: DataFrame, question: str = "questio
     if not count_hits:
         return out.withColumn("counter_after", F.lit(None).cast("long")).drop(
             "_val", "_counter", "_hit", "_key")
-    hits = running_totals(out.filter(F.col("hit")), [order], by=["_key"], position="_rank")
-    hits = hits.withColumn("counter_after", F.coalesce(F.col("_counter"), F.lit(1)) + F.col("_rank")) \
-               .drop("_rank")
-    misses = out.filter(~F.col("hit")).withColumn("counter_after", F.lit(None).cast("long"))
-    return hits.unionByName(misses).drop("_val", "_counter", "_hit", "_key")
+    # Whether a request hits depends only on its key, so numbering every
+    # request within its key numbers the hits among the hits of that key.
+    ranked = running_totals(out, [order], by=["_key"], position="_rank")
+    return (ranked.withColumn("counter_after", F.when(
+        F.col("hit"), F.coalesce(F.col("_counter"), F.lit(1)) + F.col("_rank")).cast("long"))
+        .drop("_rank", "_val", "_counter", "_hit", "_key"))
 
 
 def cache_put(cache: DataFrame, puts: DataFrame, question: str = "question",

@@ -116,11 +116,11 @@ def progress_snapshots(decoded: DataFrame, every: int = 10) -> DataFrame:
     Positions and running counts come from range-partitioned running totals,
     so a topic holding most messages is numbered by many tasks.
     """
-    numbered = running_totals(
-        decoded.select("topic", "received_at", "msg_id", F.col("parsed").cast("long").alias("_ok")),
-        order=["received_at", "msg_id"], by=["topic"],
-        sums={"readable": F.col("_ok")}, position="upto")
-    last = numbered.groupBy("topic").agg(F.max("upto").alias("_end"))
+    rows = decoded.select("topic", "received_at", "msg_id", F.col("parsed").cast("long").alias("_ok"))
+    numbered = running_totals(rows, order=["received_at", "msg_id"], by=["topic"],
+                              sums={"readable": F.col("_ok")}, position="upto")
+    # Rows per topic, counted map-side from the input: the last position.
+    last = rows.groupBy("topic").agg(F.count("*").alias("_end"))
     marked = numbered.join(last, "topic")
     return (marked.filter((F.col("upto") % every == 0) | (F.col("upto") == F.col("_end")))
             .select("topic", "upto", F.col("upto").alias("processed"), "readable",
