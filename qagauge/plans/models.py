@@ -52,7 +52,7 @@ def semantic_scores(spark: SparkSession, data_dir: str,
 
 
 def generate_answers_live(spark: SparkSession, data_dir: str, client_factory: Callable | None = None,
-                          output: str | None = None) -> DataFrame:
+                          output: str | None = None, parallelism: int | None = None) -> DataFrame:
     """Call the hosted model once per distinct question not yet stored.
 
     The prompts go through ``mapInPandas`` in Arrow batches with one client
@@ -65,7 +65,7 @@ def generate_answers_live(spark: SparkSession, data_dir: str, client_factory: Ca
     requests = requests_with_question(decoded_topics(spark, data_dir, [REQUESTS]))
     unknown = split_known(requests, table(spark, data_dir, "answer_store")).filter(~F.col("known"))
     questions = unknown.select("question").distinct().withColumn("prompt", build_prompt("question"))
-    called = g.generate_with_client(questions, factory)
+    called = g.generate_with_client(questions, factory, parallelism=parallelism)
     outcome = called.select(
         "question", "status_code", g.classify_outcome().alias("outcome"),
         normalize_answer("response_text", F.col("status_code") == 200).alias("answer"), "error_message")
