@@ -13,11 +13,10 @@ from qagauge.plans import streams
 from qagauge.sources.tables import read_table
 
 
-@pytest.fixture(scope="module")
-def split_log(spark, sf001):
+def _split(spark, data_dir):
     """The topic log cut by msg_id range into five files, in arrival order."""
     folder = tempfile.mkdtemp(prefix="split-log-")
-    log = spark.read.parquet(f"{sf001}/topic_log.parquet")
+    log = spark.read.parquet(f"{data_dir}/topic_log.parquet")
     bounds = log.agg(F.min("msg_id"), F.max("msg_id")).first()
     step = (bounds[1] - bounds[0]) // 5 + 1
     for i in range(5):
@@ -29,6 +28,16 @@ def split_log(spark, sf001):
     return folder
 
 
+@pytest.fixture(scope="module")
+def split_log(spark, sf001):
+    return _split(spark, sf001)
+
+
+@pytest.fixture(scope="module")
+def split_odd(spark, odd):
+    return _split(spark, odd)
+
+
 def _only_parts(folder):
     """A folder holding only the chunk files, as a stream source."""
     target = tempfile.mkdtemp(prefix="stream-src-")
@@ -41,13 +50,15 @@ def _only_parts(folder):
 @pytest.mark.parametrize("job", ["running_metrics", "quality_stream", "score_gate_stream",
                                  "error_retry_stream", "upsert_validated_stream", "generate_answers",
                                  "route_requests"])
-def test_stream_over_batches_matches_reference(spark, sf001, split_log, job):
-    source = _only_parts(split_log)
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_stream_over_batches_matches_result_sql(spark, sf001, odd, split_log, split_odd, job, tables):
+    data_dir, parts = (sf001, split_log) if tables == "sf0.01" else (odd, split_odd)
+    source = _only_parts(parts)
     output = tempfile.mkdtemp(prefix=f"{job}-")
-    result = getattr(streams, job)(spark, sf001, output=output, source=source, files_per_batch=1)
+    result = getattr(streams, job)(spark, data_dir, output=output, source=source, files_per_batch=1)
     commits = [n for n in os.listdir(f"{output}/out/_commits") if not n.startswith(".")]
     assert len(commits) == 5
-    expected = duck_for(sf001).execute(getattr(streams, job.upper() + "_SQL"))
+    expected = duck_for(data_dir).execute(getattr(streams, job.upper() + "_SQL"))
     names = [d[0] for d in expected.description]
     assert_same_rows(result.select(*names).collect(), expected.fetchall())
 
