@@ -1,7 +1,7 @@
 """Run one job from the command line and write its result as Parquet.
 
     python -m qagauge quality.answer_quality_report /data/tables /data/out/report
-    spark-submit --py-files qagauge.zip -m qagauge stores.upsert_validated /data/tables /data/out/store
+    spark-submit --py-files qagauge.zip qagauge/__main__.py stores.upsert_validated /data/tables /data/out/store
 
 The job is ``module.function`` of :mod:`qagauge.plans`.  Options after the
 output path are ``name=value`` pairs passed to the job (integers and floats
@@ -14,7 +14,7 @@ from __future__ import annotations
 import argparse
 import importlib
 
-from .session import build_session, prepare
+from qagauge.session import build_session, prepare
 
 
 def _value(text: str):
