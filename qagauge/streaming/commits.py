@@ -102,5 +102,13 @@ class BatchCommits:
         return self.spark.read.schema(schema).parquet(*paths)
 
     def latest(self, name: str) -> str | None:
-        paths = self.paths(name)
-        return paths[-1] if paths else None
+        """Output ``name`` of the newest committed batch that wrote one.
+
+        Markers are read newest first, so a running job reads one marker per
+        micro-batch however many batches it has committed.
+        """
+        for marker in reversed(list_names(self.spark, f"{self.root}/_commits")):
+            path = self.output_path(name, read_text(self.spark, f"{self.root}/_commits/{marker}"))
+            if exists(self.spark, path):
+                return path
+        return None
