@@ -14,12 +14,15 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC for all timestamp arithmetic, adaptive
-# execution to coalesce small shuffles, and skew-join splitting for hot keys.
+# execution to coalesce small shuffles, and skew-join splitting for hot keys,
+# applied even when splitting costs an extra shuffle (a question holding a
+# third of the messages must not land in one task).
 JOB_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
 
