@@ -44,7 +44,7 @@ def test_hot_reference_answer_is_split_and_scores_stay_exact(spark, small_partit
                            F.array(F.lit(1.0), (F.length("t") % 7).cast("float")).cast("array<float>")
                            .alias("vector"))
     scored = vector_scores(msgs, vectors)
-    got = {r.msg_id: r.score for r in scored.select("msg_id", "score").collect()}
+    got = {r.msg_id: r.score for r in scored.collect()}
     plan = scored._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin(skew=true)" in plan
     exact = vector_scores(msgs, F.broadcast(vectors)).select("msg_id", "score").collect()
