@@ -58,6 +58,17 @@ def read_snapshot(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
 
 
+def open_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Scan a table snapshot at ``path``, or an empty frame of the table's
+    schema when nothing has been written there yet."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hpath):
+        return read_snapshot(spark, path, name)
+    return empty_table(spark, name)
+
+
 def empty_table(spark: SparkSession, name: str) -> DataFrame:
     """A typed, empty frame for a table that does not exist yet."""
     return spark.createDataFrame([], TABLE_SCHEMAS[name])

@@ -81,3 +81,28 @@ def test_live_generation_turns_failures_into_rows(spark, sf001):
 
 def test_http_generator_without_endpoint_reports_failure():
     assert HttpGenerator(None)(["hola"]) == [(503, None, "no model endpoint configured")]
+
+
+class CountingClient:
+    """A made-up model for the test that appends each prompt it gets to a file."""
+
+    def __init__(self, path):
+        self.path = path
+
+    def __call__(self, prompts):
+        with open(self.path, "a", encoding="utf-8") as f:
+            for p in prompts:
+                f.write(p.replace("\n", " ") + "\n")
+        return [(200, "ok", None) for _ in prompts]
+
+
+def test_live_generation_calls_once_per_distinct_question(spark, sf001):
+    import os
+    import tempfile
+
+    log = os.path.join(tempfile.mkdtemp(prefix="calls-"), "calls.txt")
+    got = models.generate_answers_live(spark, sf001, client_factory=lambda: CountingClient(log),
+                                       parallelism=3).collect()
+    with open(log, encoding="utf-8") as f:
+        calls = f.read().splitlines()
+    assert len(calls) == len(got) == len({r.question for r in got})
