@@ -1,4 +1,4 @@
-"""Running a function over Arrow batches of a DataFrame."""
+"""Running a function over Arrow batches of a DataFrame, and writing steps."""
 
 from __future__ import annotations
 
@@ -57,3 +57,19 @@ def chunk_numbers() -> Iterator[int]:
     while True:
         yield number
         number += 1
+
+
+def written(df: DataFrame, path: str) -> DataFrame:
+    """Write a step to the shared folder and read it again.
+
+    The step's shuffle files are deleted once it is written, so the steps of a
+    job don't add up on the executors' disks.
+    """
+    conf, key = df.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = conf.get(key)
+    conf.set(key, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(key, before)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -16,6 +16,8 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
+import struct
+from collections.abc import Iterator
 
 import numpy as np
 import regex
@@ -27,6 +29,7 @@ from .arrow import map_batches, shared_value
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CACHED_PIECES = 400_000
 OUTPUT_BYTES = 8 << 20
+RUN_CHARS = 1 << 20
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -49,30 +52,57 @@ class PrefixCoder:
         self.bytes_of = [b""] * self.size
         for token, rank in ranks.items():
             self.bytes_of[rank] = token
-        self._fits: dict[tuple[int, int], bool] = {}
+        # Every ending of a token, with the token's rank where it is one itself.
+        self._endings = {token[k:]: -1 for token in ranks for k in range(1, len(token))} | ranks
+        self._fits: dict[int, bool] = {}
         self._whole: dict[int, bool] = {}
+        self._made_of: dict[int, tuple[int, int] | None] = {}
 
-    def _merge(self, data: bytes) -> list[bytes]:
-        """Join the adjacent pair of lowest rank until none is left; for short data."""
+    def _merge(self, data: bytes, left: int = 1) -> list[bytes]:
+        """Join the adjacent pair of lowest rank until ``left`` parts or no pair is left."""
         parts = [data[k:k + 1] for k in range(len(data))]
-        while len(parts) > 1:
+        while len(parts) > left:
             rank, k = min((self.ranks.get(a + b, self.size), k) for k, (a, b) in enumerate(zip(parts, parts[1:])))
             if rank == self.size:
                 break
             parts[k:k + 2] = [parts[k] + parts[k + 1]]
         return parts
 
+    def _halves(self, token: int) -> tuple[int, int] | None:
+        """The two tokens whose merge makes this one; None for a single byte."""
+        if token not in self._made_of:
+            parts = self._merge(self.bytes_of[token], 2)
+            self._made_of[token] = tuple(self.ranks[p] for p in parts) if len(parts) == 2 else None
+        return self._made_of[token]
+
     def fits(self, left: int, right: int) -> bool:
-        """Whether two tokens side by side stay these two tokens."""
-        key = (left, right)
+        """Whether two tokens side by side stay these two tokens.
+
+        Merges run by ascending rank, leftmost first.  Undoing them from the last
+        one shows each pair of parts that ever met at the border; the tokens stay
+        apart if no such pair had its turn before one of its parts was used up.
+        """
+        key = left * self.size + right
         known = self._fits.get(key)
         if known is None:
             if len(self._fits) >= 4 * CACHED_PIECES:
                 self._fits.clear()
-            a, b = self.bytes_of[left], self.bytes_of[right]
-            known = self._fits[key] = self._merge(a + b) == [a, b]
+            known = self._fits[key] = self._stay_apart(left, right)
         return known
 
+    def _stay_apart(self, left: int, right: int) -> bool:
+        used_up = self.size
+        while True:
+            if self.ranks.get(self.bytes_of[left] + self.bytes_of[right], self.size) < used_up:
+                return False
+            of_left, of_right = self._halves(left), self._halves(right)
+            if of_left is None and of_right is None:
+                return True
+            if of_right is None or (of_left is not None and left > right):
+                used_up, left = left, of_left[1]
+            else:
+                used_up, right = right + 1, of_right[0]
+
     def reachable(self, token: int) -> bool:
         known = self._whole.get(token)
         if known is None:
@@ -81,13 +111,21 @@ class PrefixCoder:
 
     def extend(self, data: bytes, last: list[int], stop: int | None = None) -> None:
         """Append the last tokens of the prefixes up to ``stop`` bytes to ``last``."""
-        ranks, bytes_of = self.ranks, self.bytes_of
+        endings, fits, known = self._endings.get, self.fits, self._fits.get
         for end in range(len(last) + 1, (len(data) if stop is None else stop) + 1):
-            for start in range(max(0, end - self.longest), end):
-                token = ranks.get(data[start:end])
+            for start in range(end - 1, -1, -1):
+                token = endings(data[start:end])
                 if token is None:
+                    raise ValueError(f"no token ends at byte {end}: the vocabulary lacks a single byte")
+                if token < 0:
                     continue
-                if self.fits(last[start - 1], token) if start else self.reachable(token):
+                if not start:
+                    good = self.reachable(token)
+                else:
+                    good = known(last[start - 1] * self.size + token)
+                    if good is None:
+                        good = fits(last[start - 1], token)
+                if good:
                     last.append(token)
                     break
             else:
@@ -138,13 +176,33 @@ class PieceIds(dict):
         super().__init__()
         self.coder = coder
 
-    def __missing__(self, piece: str) -> bytes:
-        ids = np.array(self.coder.encode(piece.encode("utf-8")), dtype="<u4").tobytes()
-        if len(piece) <= 64:
-            if len(self) >= CACHED_PIECES:
-                self.clear()
-            self[piece] = ids
-        return ids
+    def learn(self, pieces: set[str]) -> None:
+        """Work out the pieces not yet known, in order, so that each starts from
+        the last tokens of the prefix it shares with the one before it."""
+        if len(self) > CACHED_PIECES:
+            self.clear()
+        before, last, coder = b"", [], self.coder
+        for data, piece in sorted((p.encode("utf-8"), p) for p in pieces.difference(self)):
+            if data in coder.ranks:
+                ids = [coder.ranks[data]]
+            else:
+                del last[len(os.path.commonprefix((before, data))):]
+                coder.extend(data, last)
+                before, ids = data, coder.tokens(last)
+            self[piece] = struct.pack(f"<{len(ids)}I", *ids)
+
+
+def text_runs(column) -> Iterator[list[str]]:
+    """Whole texts of a column in lists of about ``RUN_CHARS`` characters; null is empty."""
+    run, size = [], 0
+    for text in column:
+        run.append(text.as_py() or "")
+        size += len(run[-1])
+        if size >= RUN_CHARS:
+            yield run
+            run, size = [], 0
+    if run:
+        yield run
 
 
 def encode_documents(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN,
@@ -171,13 +229,15 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SP
                     del columns["ids"]
                 return {"doc_id": names.slice(first, len(rows))} | {k: list(v) for k, v in columns.items()}
 
-            for text in batch.column("text"):
-                text = text.as_py() or ""
-                ids = b"".join(map(pieces.__getitem__, split(text)))
-                decoded = coder.decode(np.frombuffer(ids, dtype="<u4").tolist())
-                rows.append((len(ids) // 4, hashlib.sha256(ids).hexdigest(), hashlib.sha256(decoded).hexdigest(),
-                             decoded == text.encode("utf-8"), ids if with_ids else None))
-                held += len(ids)
+            for texts in text_runs(batch.column("text")):
+                split_texts = [split(text) for text in texts]
+                pieces.learn(set().union(*split_texts))
+                for text, own in zip(texts, split_texts):
+                    ids = b"".join(map(pieces.__getitem__, own))
+                    decoded = coder.decode(np.frombuffer(ids, dtype="<u4").tolist())
+                    rows.append((len(ids) // 4, hashlib.sha256(ids).hexdigest(), hashlib.sha256(decoded).hexdigest(),
+                                 decoded == text.encode("utf-8"), ids if with_ids else None))
+                    held += len(ids)
                 if held > OUTPUT_BYTES:
                     yield done()
                     first, held, rows = first + len(rows), 0, []

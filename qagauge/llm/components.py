@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import run_dir
+from .arrow import written
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -16,26 +17,21 @@ def connected_components(links: DataFrame) -> DataFrame:
     to the shared folder, so a lost executor costs one round at most.  Links
     with a null end are ignored.
     """
-    spark = links.sparkSession
-    folder = run_dir(spark, "components")
-
-    def written(df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(f"{folder}/{name}")
-        return spark.read.parquet(f"{folder}/{name}")
+    folder = run_dir(links.sparkSession, "components")
 
     def tidy(df: DataFrame) -> DataFrame:
         return df.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
-    left, nodes, number = written(tidy(links), "links-0"), None, 0
+    left, nodes, number = written(tidy(links), f"{folder}/links-0"), None, 0
     while not left.isEmpty():
         number += 1
         both = left.unionByName(left.select(F.col("b").alias("a"), F.col("a").alias("b")))
         to = both.groupBy("a").agg(F.min("b").alias("b")).select(F.col("a").alias("node"), F.least("a", "b").alias("to"))
         onward = to.select(F.col("node").alias("to"), F.col("to").alias("next"))
-        pointers = written(to.join(onward, "to").select("node", F.col("next").alias("to")), f"pointers-{number}")
+        pointers = written(to.join(onward, "to").select("node", F.col("next").alias("to")), f"{folder}/pointers-{number}")
         for end in ("a", "b"):
             left = left.join(pointers.select(F.col("node").alias(end), "to"), end).drop(end).withColumnRenamed("to", end)
-        left = written(tidy(left), f"links-{number}")
+        left = written(tidy(left), f"{folder}/links-{number}")
         if nodes is None:
             nodes = pointers.select("node", F.col("to").alias("component"))
         else:

@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import run_dir, shuffle_partitions
-from .arrow import chunk_numbers, map_batches, map_groups
+from .arrow import chunk_numbers, map_batches, map_groups, written
 from .components import connected_components
 from .words import Block, blocks, mix64, scan, sequences
 
@@ -229,9 +229,8 @@ def tree_links(sets: list[tuple[int, ...]], sizes: list[int], percent: int = PER
 def similar_texts(docs: DataFrame, length: int = LENGTH, percent: int = PERCENT) -> DataFrame:
     """doc_id, n_shingles and component_id of every row of ``docs(doc_id, text)``."""
     spark = docs.sparkSession
-    path = run_dir(spark, "ngram-sets")
-    shared_sets(docs, length, percent).write.parquet(path)
-    sets = spark.read.parquet(path)
+    folder = run_dir(spark, "ngram-join")
+    sets = written(shared_sets(docs, length, percent), f"{folder}/sets")
     kind = ["n_shingles", "signature", "signature_2"]
     classes = sets.where("n_shingles > 0").groupBy(*kind).agg(F.min("doc_id").alias("first_id"))
 
@@ -248,25 +247,18 @@ def similar_texts(docs: DataFrame, length: int = LENGTH, percent: int = PERCENT)
                 yield {"doc_id": np.concatenate(ids), "key": np.concatenate(keys)}
         return work
 
-    able = sets.where("shared IS NOT NULL")
-    firsts = able.join(classes.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
-    member_path = run_dir(spark, "ngram-meetings")
-    map_batches(firsts.select("doc_id", "n_shingles", "shared"), first_keys, "doc_id long, key long").write.parquet(member_path)
-    members = spark.read.parquet(member_path)
-    meetings = (members.groupBy("key").agg(F.count("*").alias("n"), F.min("doc_id").alias("lowest"),
-                                           F.sum(F.xxhash64("doc_id").cast("decimal(38,0)")).alias("who"))
-                .where("n > 1").groupBy("n", "lowest", "who").agg(F.min("key").alias("key")))
-    parts = F.ceil(F.col("n") / TREE_SETS).cast("int")
-    own_part = F.pmod(F.xxhash64("doc_id"), F.col("parts"))
-    pair = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    able = sets.where("shared IS NOT NULL").select("doc_id", "n_shingles", "shared")
+    members = written(map_batches(able, first_keys, "doc_id long, key long").join(
+        classes.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi"), f"{folder}/members")
+    lowest = members.groupBy("key").agg(F.min("doc_id").alias("a"), F.count("*").alias("n")).where("n > 1")
+    groups = connected_components(members.join(lowest, "key").select("a", F.col("doc_id").alias("b")))
+    sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / TREE_SETS).cast("int").alias("blocks"))
     tasks = 4 * shuffle_partitions(spark)
-    meeting = (members.join(meetings.select("key", parts.alias("parts")), "key")
-               .withColumn("own", own_part).withColumn("other", pair)
-               .select("doc_id", F.struct("key", F.least("own", "other").alias("a"),
-                                          F.greatest("own", "other").alias("b")).alias("meeting")))
-    grouped = (meeting.join(able.select("doc_id", "n_shingles", "shared"), "doc_id")
-               .select(F.pmod(F.xxhash64("meeting"), F.lit(tasks)).cast("int").alias("task"),
-                       F.xxhash64("meeting").alias("meeting"), "doc_id", "n_shingles", "shared"))
+    meeting = F.xxhash64("component", F.least("own", "other"), F.greatest("own", "other"))
+    placed = (groups.join(sizes, "component").withColumn("own", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
+              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+              .select(F.col("node").alias("doc_id"), meeting.alias("meeting")))
+    grouped = placed.join(able, "doc_id").withColumn("task", F.pmod("meeting", F.lit(tasks)).cast("int"))
 
     def join(table):
         meeting = table.column("meeting").to_numpy()
@@ -281,7 +273,8 @@ def similar_texts(docs: DataFrame, length: int = LENGTH, percent: int = PERCENT)
                 a, b = np.array(found).T
                 yield {"a": ids[group[a]], "b": ids[group[b]]}
 
-    components = connected_components(map_groups(grouped, "task", join, "a long, b long"))
+    links = written(map_groups(grouped, "task", join, "a long, b long"), f"{folder}/links")
+    components = connected_components(links)
     joined = classes.join(components.withColumnRenamed("node", "first_id"), "first_id", "left")
     named = joined.select(*kind, F.coalesce("component", "first_id").alias("class_id"))
     return sets.join(named, kind, "left").select("doc_id", "n_shingles", F.coalesce("class_id", "doc_id").alias("component_id"))

@@ -18,8 +18,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import shuffle_partitions
-from .arrow import map_batches, map_groups
+from ..session import run_dir, shuffle_partitions
+from .arrow import map_batches, map_groups, written
 from .words import Block, Words, blocks, mix64, scan
 
 MIN_WORDS = 25
@@ -92,7 +92,8 @@ def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS, keep_columns: bo
     ranges as byte offsets [start, stop) into the original UTF-8 text; with
     ``keep_columns`` the other columns of ``docs`` instead of the last two.
     """
-    found = later_units(docs).groupBy("doc_id").agg(F.collect_set("unit").alias("later"))
+    found = written(later_units(docs).groupBy("doc_id").agg(F.collect_set("unit").alias("later")),
+                    run_dir(docs.sparkSession, "later-units"))
     others = [c for c in docs.columns if c not in ("doc_id", "text")] if keep_columns else []
     texts = (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.struct(F.lit(0), *others).alias("others"))
              .join(found, "doc_id", "left"))

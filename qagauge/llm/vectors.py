@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import run_dir, shuffle_partitions
-from .arrow import map_batches, map_groups, shared_value
+from .arrow import map_batches, map_groups, shared_value, written
 from .components import connected_components
 
 MIN_COSINE = 0.95
@@ -168,10 +168,6 @@ def near_vectors(embeddings: DataFrame, min_cosine: float = MIN_COSINE, recall:
     spark = embeddings.sparkSession
     folder = run_dir(spark, "vectors")
 
-    def written(df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(f"{folder}/{name}")
-        return spark.read.parquet(f"{folder}/{name}")
-
     def clean():
         def work(batch):
             digests, units = [], []
@@ -186,16 +182,16 @@ def near_vectors(embeddings: DataFrame, min_cosine: float = MIN_COSINE, recall:
         return work
 
     rows = written(map_batches(embeddings.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>")),
-                               clean, "vec_id long, digest binary, vector binary"), "rows")
+                               clean, "vec_id long, digest binary, vector binary"), f"{folder}/rows")
     classes = written(rows.where("digest IS NOT NULL").groupBy("digest").agg(
-        F.min("vec_id").alias("id"), F.count("*").alias("copies")), "classes")
+        F.min("vec_id").alias("id"), F.count("*").alias("copies")), f"{folder}/classes")
     unique = rows.drop("digest").join(classes.select(F.col("id").alias("vec_id"), "copies"), "vec_id")
     lengths = [r.length for r in classes.join(rows.where("vector IS NOT NULL"), F.col("id") == F.col("vec_id"))
                .groupBy(F.length("vector").alias("length")).count().orderBy(F.desc("count"), "length").collect()]
     found = None
     for length in lengths:
         own = _links_of_length(unique.where(F.length("vector") == length), length // 8, min_cosine, recall, fit_vectors,
-                               lambda df, name, n=length: written(df, f"{name}-{n}"))
+                               f"{folder}/{length}")
         found = own if found is None else found.unionByName(own)
     if found is None:
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"),
@@ -211,7 +207,8 @@ def near_vectors(embeddings: DataFrame, min_cosine: float = MIN_COSINE, recall:
         "kept", F.col("vec_id") == F.col("component_id"))
 
 
-def _links_of_length(unique: DataFrame, dims: int, min_cosine: float, recall: float, fit_vectors: int, written) -> DataFrame:
+def _links_of_length(unique: DataFrame, dims: int, min_cosine: float, recall: float, fit_vectors: int,
+                     folder: str) -> DataFrame:
     """(id, linked, root) for distinct unit vectors of one length."""
     spark = unique.sparkSession
     sample = unique.select("vector").orderBy(F.xxhash64("vec_id"), "vec_id").limit(fit_vectors).collect()
@@ -231,7 +228,7 @@ def _links_of_length(unique: DataFrame, dims: int, min_cosine: float, recall: fl
         return work
 
     placed = written(map_batches(unique.select("vec_id", "copies", "vector"), visit,
-                                 "vec_id long, copies long, vector binary, home int, visits array<int>"), "placed")
+                                 "vec_id long, copies long, vector binary, home int, visits array<int>"), f"{folder}/placed")
     share = F.xxhash64("vec_id")
     probes = placed.select("*", F.explode("visits").alias("cell"), F.lit(True).alias("probe"))
     members = placed.select("*", F.col("home").alias("cell"), F.lit(False).alias("probe"))
@@ -262,4 +259,4 @@ def _links_of_length(unique: DataFrame, dims: int, min_cosine: float, recall: fl
 
     return written(map_groups(dealt.select(F.pmod(place, F.lit(tasks)).cast("int").alias("task"), place.alias("place"), "vec_id",
                                            "copies", "vector", "home", "visits", "probe"),
-                              "task", compare, "id long, linked long, root long"), "links")
+                              "task", compare, "id long, linked long, root long"), f"{folder}/links")
