@@ -67,7 +67,7 @@ def later_units(docs: DataFrame) -> DataFrame:
                 used, start = np.unique(bucket, return_index=True)
                 if len(used):
                     yield {"bucket": used, "places": [p.tobytes() for p in np.split(places, start[1:])],
-                           "known": [here.tobytes()] + [None] * (len(used) - 1)}
+                           "known": [x.tobytes() for x in np.array_split(here, len(used))]}
         return work
 
     def compare(table):
@@ -76,7 +76,7 @@ def later_units(docs: DataFrame) -> DataFrame:
         start = np.flatnonzero(np.concatenate([[True], places["key"][1:] != places["key"][:-1]]))
         lowest = places[np.repeat(start, np.diff(np.append(start, len(places))))]
         later = places[(places["doc"] != lowest["doc"]) | (places["unit"] != lowest["unit"])]
-        known = [np.frombuffer(x.as_buffer(), _PLACE) for x in table.column("known") if x.is_valid]
+        known = [np.frombuffer(x.as_buffer(), _PLACE) for x in table.column("known")]
         later = np.concatenate([later, *known])
         yield {"doc_id": np.ascontiguousarray(later["doc"]), "unit": np.ascontiguousarray(later["unit"])}
 
