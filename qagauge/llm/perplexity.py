@@ -138,7 +138,8 @@ def count_pairs(docs: DataFrame, folder: str | None = None) -> PairModel:
     spark = docs.sparkSession
     folder = mounted(folder or run_dir(spark, "pair-model"))
     os.makedirs(folder, exist_ok=True)
-    parts = 4 * shuffle_partitions(spark)
+    # Every part sends a packet to every other, so there are no more parts than tasks.
+    parts = shuffle_partitions(spark)
 
     def deal():
         def work(batch):
