@@ -114,7 +114,7 @@ def line_features(block: Block, words: Words) -> tuple[np.ndarray, np.ndarray, n
 
 
 def fit_line_field(docs: DataFrame, labels: DataFrame, documents: int = FIT_DOCUMENTS,
-                   lines: int = FIT_LINES, rounds: int = 300) -> LineField:
+                   lines: int = FIT_LINES, rounds: int = 150) -> LineField:
     """Train the field on at most ``documents`` labelled documents.
 
     The sample is the labelled ids of lowest hash; each text gives sequences of
@@ -153,45 +153,42 @@ def fit_line_field(docs: DataFrame, labels: DataFrame, documents: int = FIT_DOCU
                  [quality[p.doc_id] for p in parts], rounds)
 
 
-def train(sequences_: list[np.ndarray], labels: list[int], rounds: int = 300, rate: float = 0.1,
+def train(sequences_: list[np.ndarray], labels: list[int], rounds: int = 150, rate: float = 0.1,
           decay: float = 1e-3) -> LineField:
     """Maximise the conditional likelihood of the labels by gradient ascent.
 
     The classes weigh the same however many sequences each has.
     """
-    n, longest = len(sequences_), max(map(len, sequences_))
-    x = np.zeros((longest, n, len(FEATURES)))
-    live = np.zeros((longest, n))
-    for k, s in enumerate(sequences_):
-        x[:len(s), k], live[:len(s), k] = s, 1
-    y = np.array(labels)
+    order = sorted(range(len(labels)), key=lambda k: -len(sequences_[k]))
+    y, size = np.array(labels)[order], np.array([len(sequences_[k]) for k in order])
+    n, longest = len(y), size[0]
+    live = [int((size > k).sum()) for k in range(longest)]  # sequences that have a line k; they come first
+    x = [np.array([sequences_[k][line] for k in order[:live[line]]]) for line in range(longest)]
     share = np.bincount(y, minlength=2) / n
-    weight = (0.5 / np.maximum(share, 1e-9))[y] / live.sum(0)
+    weight = (0.5 / np.maximum(share, 1e-9))[y] / size
     weights = np.zeros(len(FEATURES) + 4)
     moment, spread = np.zeros_like(weights), np.zeros_like(weights)
     for t in range(1, rounds + 1):
         steps = weights[-4:].reshape(2, 2)
-        score = np.zeros((longest, n, 2))
-        score[:, :, 1] = x @ weights[:-4]
-        ahead = np.zeros_like(score)
-        ahead[0] = score[0]
+        score = [np.stack([np.zeros(len(lines)), lines @ weights[:-4]], axis=1) for lines in x]
+        ahead, end = [score[0]], score[0].copy()
         for k in range(1, longest):
-            new = np.logaddexp.reduce(ahead[k - 1][:, :, None] + steps, axis=1) + score[k]
-            ahead[k] = np.where(live[k][:, None] > 0, new, ahead[k - 1])
-        total = np.logaddexp.reduce(ahead[-1], axis=1)
+            before = ahead[-1][:live[k], :, None] + steps
+            ahead.append(np.logaddexp(before[:, 0], before[:, 1]) + score[k])
+            end[:live[k]] = ahead[-1]
+        total = np.logaddexp(end[:, 0], end[:, 1])
         behind = np.zeros((n, 2))
         line_gradient, step_gradient = np.zeros(len(FEATURES)), np.zeros((2, 2))
         for k in range(longest - 1, -1, -1):
-            here = np.exp(ahead[k] + behind - total[:, None])[:, 1]
-            line_gradient += ((y - here) * live[k] * weight) @ x[k]
+            m = live[k]
+            here = np.exp(ahead[k][:, 1] + behind[:m, 1] - total[:m])
+            line_gradient += ((y[:m] - here) * weight[:m]) @ x[k]
             if k:
-                pair = np.exp(ahead[k - 1][:, :, None] + steps + (score[k] + behind)[:, None, :]
-                              - total[:, None, None])
-                use = live[k] * weight
-                step_gradient -= np.einsum("n,nab->ab", use, pair)
-                np.add.at(step_gradient, (y, y), use)
-                back = np.logaddexp.reduce(steps + (score[k] + behind)[:, None, :], axis=2)
-                behind = np.where(live[k][:, None] > 0, back, behind)
+                onward = steps + (score[k] + behind[:m])[:, None, :]
+                pair = np.exp(ahead[k - 1][:m, :, None] + onward - total[:m, None, None])
+                step_gradient += np.diag(np.bincount(y[:m], weights=weight[:m], minlength=2))
+                step_gradient -= (weight[:m] @ pair.reshape(m, 4)).reshape(2, 2)
+                behind[:m] = np.logaddexp(onward[:, :, 0], onward[:, :, 1])
         gradient = np.concatenate([line_gradient, step_gradient.ravel()]) / n - decay * weights
         moment = 0.9 * moment + 0.1 * gradient
         spread = 0.99 * spread + 0.01 * gradient ** 2
