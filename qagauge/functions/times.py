@@ -53,7 +53,7 @@ def add_seconds(ts, seconds) -> Column:
     """Timestamp plus a (fractional) number of seconds, to the microsecond."""
     ts = F.col(ts) if isinstance(ts, str) else ts
     seconds = F.col(seconds) if isinstance(seconds, str) else seconds
-    return F.timestamp_micros(F.unix_micros(ts) + F.round(seconds * 1000000).cast("bigint"))
+    return F.timestamp_micros(F.unix_micros(ts) + F.round(seconds * 1000000).try_cast("bigint"))
 
 
 def seconds_between(later, earlier) -> Column:
@@ -65,9 +65,10 @@ def seconds_between(later, earlier) -> Column:
 def event_time_sql(v: str, kind: str, key: str = "timestamp") -> str:
     """SQL form of :func:`event_time`, given the field's kind column."""
     p = _path(key)
-    return (f"CASE WHEN {kind} IN ({_in(NUMBER_KINDS)}) THEN timestamp_micros(CAST("
+    return (f"CASE WHEN {kind} IN ({_in(NUMBER_KINDS)}) THEN timestamp_micros(TRY_CAST("
             f"try_variant_get({v}, '{p}', 'decimal(24,6)') * 1000000 AS BIGINT)) "
-            f"WHEN {kind} = '{STRING}' THEN try_to_timestamp(try_variant_get({v}, '{p}', 'string')) END")
+            f"WHEN {kind} = '{STRING}' AND try_variant_get({v}, '{p}', 'string') LIKE '%____-__-__%' "
+            f"THEN try_to_timestamp(try_variant_get({v}, '{p}', 'string')) END")
 
 
 def delay_sql(v: str, kind: str, key: str = "retry_delay", default: float = DEFAULT_RETRY_DELAY) -> str:

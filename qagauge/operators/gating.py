@@ -53,12 +53,12 @@ def consumer_gate(score: Column, quality_attempt: Column, threshold: float = DEF
 
 def stream_retries() -> Column:
     """Stream-job retry count of a message: ``reintentos`` if a number, else 0."""
-    return F.coalesce(F.col("n_reintentos"), F.lit(0.0)).cast("int")
+    return F.coalesce(F.col("n_reintentos"), F.lit(0.0)).try_cast("int")
 
 
 def consumer_quality_attempt() -> Column:
     """Consumer quality attempt: ``intento`` if a number, else 1."""
-    return F.coalesce(F.col("n_intento"), F.lit(1.0)).cast("int")
+    return F.coalesce(F.col("n_intento"), F.lit(1.0)).try_cast("int")
 
 
 def quality_gate(scored: DataFrame, score_col: str = "score", threshold: float = DEFAULT_THRESHOLD,

@@ -46,7 +46,11 @@ def decode(df: DataFrame) -> DataFrame:
     The projection is written as SQL text so that the whole envelope is
     parsed and analysed in a few steps; unused columns are pruned.
     """
-    parsed = df.selectExpr("*", "try_parse_json(payload) AS _json")
+    # The parser stops after the first value; inside brackets and braces, text after it shows.
+    parsed = df.selectExpr("*", """CASE WHEN try_parse_json(concat('{"v":', payload, '}')) IS NOT NULL
+        AND try_parse_json(concat('[', payload, ']')) IS NOT NULL
+        AND try_variant_get(try_parse_json(concat('[', payload, ']')), '$[1]', 'variant') IS NULL
+        THEN try_parse_json(payload) END AS _json""")
     parsed = parsed.selectExpr(
         "*", f"coalesce(_json IS NOT NULL AND {object_start_sql('payload')}, false) AS parsed",
         "_json IS NOT NULL AS json_ok").selectExpr(
@@ -125,21 +129,21 @@ def request_kind() -> F.Column:
 def generation_attempt() -> F.Column:
     """Generator call number of a request: ``intentos + 1`` when ``intentos``
     is a number; ``intento`` when a number on an error retry; else 1."""
-    return (F.when(F.col("n_intentos").isNotNull(), (F.col("n_intentos") + 1).cast("int"))
+    return (F.when(F.col("n_intentos").isNotNull(), (F.col("n_intentos") + 1).try_cast("int"))
             .when(F.col("n_intento").isNotNull() & is_absent(F.col(kind_col("motivo_reintento"))),
-                  F.col("n_intento").cast("int"))
+                  F.col("n_intento").try_cast("int"))
             .otherwise(F.lit(1)))
 
 
 def error_attempt() -> F.Column:
     """Attempt of an error message: ``intento``, else ``intentos``, else 1."""
-    return F.coalesce(F.col("n_intento"), F.col("n_intentos"), F.lit(1.0)).cast("int")
+    return F.coalesce(F.col("n_intento"), F.col("n_intentos"), F.lit(1.0)).try_cast("int")
 
 
 def union_requests(decoded: DataFrame) -> DataFrame:
     """One request envelope for the four kinds of request message."""
     kind = request_kind()
-    quality = (F.when(F.col("_kind") == "score_retry", F.col("n_intento").cast("int"))
+    quality = (F.when(F.col("_kind") == "score_retry", F.col("n_intento").try_cast("int"))
                .when(F.col("_kind") == "stream_retry",
                      (F.coalesce(F.col("n_reintentos"), F.lit(0.0)) + 1).cast("int"))
                .otherwise(F.lit(1)))

@@ -66,29 +66,48 @@ class HashingEncoder:
 
 
 class OnnxEncoder:
-    """Mean-pooled sentence embeddings from an ONNX model and its tokenizer."""
+    """Mean-pooled sentence embeddings from an ONNX model and its tokenizer.
 
-    def __init__(self, model_path: str, tokenizer_path: str, max_length: int = 256):
+    A text longer than ``max_length`` tokens is encoded in windows of that
+    length, and the mean runs over the tokens of all its windows.
+    """
+
+    def __init__(self, model_path: str, tokenizer_path: str, max_length: int = 256, batch: int = 64):
         import onnxruntime
         from tokenizers import Tokenizer
 
         self.session = onnxruntime.InferenceSession(model_path, providers=["CPUExecutionProvider"])
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
         self.tokenizer.enable_truncation(max_length)
+        self.batch = batch
         self.tokenizer.enable_padding()
         self.inputs = {i.name for i in self.session.get_inputs()}
 
     def __call__(self, texts: list[str]) -> np.ndarray:
-        encoded = self.tokenizer.encode_batch(texts)
-        ids = np.array([e.ids for e in encoded], dtype=np.int64)
-        mask = np.array([e.attention_mask for e in encoded], dtype=np.int64)
+        total, tokens = None, np.zeros((len(texts), 1), dtype=np.float32)
+        windows = [(row, window) for row, e in enumerate(self.tokenizer.encode_batch(texts))
+                   for window in (e, *e.overflowing)]
+        for start in range(0, len(windows), self.batch):
+            rows, part = zip(*windows[start:start + self.batch])
+            summed, count = self._sums(part)
+            if total is None:
+                total = np.zeros((len(texts), summed.shape[1]), dtype=np.float32)
+            np.add.at(total, list(rows), summed)
+            np.add.at(tokens, list(rows), count)
+        return total / np.maximum(tokens, 1e-9) if total is not None else np.zeros((0, 0), dtype=np.float32)
+
+    def _sums(self, windows) -> tuple[np.ndarray, np.ndarray]:
+        """Summed token vectors and number of tokens of each window."""
+        longest = max(len(w.ids) for w in windows)
+        ids, mask = np.zeros((2, len(windows), longest), dtype=np.int64)
+        for row, w in enumerate(windows):
+            ids[row, :len(w.ids)], mask[row, :len(w.ids)] = w.ids, w.attention_mask
         feeds = {"input_ids": ids, "attention_mask": mask}
         if "token_type_ids" in self.inputs:
             feeds["token_type_ids"] = np.zeros_like(ids)
         hidden = self.session.run(None, {k: v for k, v in feeds.items() if k in self.inputs})[0]
         weights = mask[..., None].astype(np.float32)
-        pooled = (hidden * weights).sum(axis=1) / np.maximum(weights.sum(axis=1), 1e-9)
-        return pooled.astype(np.float32)
+        return (hidden * weights).sum(axis=1).astype(np.float32), weights.sum(axis=1)
 
 
 class HttpGenerator:

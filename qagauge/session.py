@@ -23,6 +23,7 @@ JOB_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 
@@ -50,12 +51,15 @@ def prepare(spark: SparkSession) -> SparkSession:
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for snapshots and checkpoints.
 
-    Read from ``spark.checkpoint.dir``; when unset, a folder is created and
-    recorded in the session so later calls and RDD checkpoints agree.
+    Read from ``spark.checkpoint.dir``; when unset in a local session, a folder
+    is created and recorded in the session so later calls and RDD checkpoints
+    agree.  On a cluster, where executors share no temporary folder, it must be set.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
+    if not spark.sparkContext.master.startswith("local[") and spark.sparkContext.master != "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     folder = tempfile.mkdtemp(prefix="qagauge-")
     spark.conf.set("spark.checkpoint.dir", folder)
     spark.sparkContext.setCheckpointDir(folder)
