@@ -73,24 +73,6 @@ def is_object(kind: Column) -> Column:
     return kind == OBJECT
 
 
-def string_field(v: str, key: str, kind: Column | None = None) -> Column:
-    """The field when it is a JSON string, else null."""
-    kind = field_kind(v, key) if kind is None else kind
-    return F.when(is_string(kind), get_as(v, key, "string"))
-
-
-def number_field(v: str, key: str, kind: Column | None = None) -> Column:
-    """The field as double when it is a JSON number (integer or not), else null."""
-    kind = field_kind(v, key) if kind is None else kind
-    return F.when(is_number(kind), get_as(v, key, "double"))
-
-
-def integer_field(v: str, key: str, kind: Column | None = None) -> Column:
-    """The field as int when it is a JSON integer, else null."""
-    kind = field_kind(v, key) if kind is None else kind
-    return F.when(is_integer(kind), get_as(v, key, "int"))
-
-
 # SQL-text forms of the same rules, used to build wide projections in one
 # parse (one analysis) instead of one JVM round trip per expression.
 

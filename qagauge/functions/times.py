@@ -5,37 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from .json_fields import (NUMBER_KINDS, OBJECT, STRING, _in, _path, field_kind, get_as, is_number,
-                          is_object, is_string, kind_sql)
+from .json_fields import NUMBER_KINDS, OBJECT, STRING, _in, _path, kind_sql
 
 DEFAULT_RETRY_DELAY = 60.0
 
 
-def event_time(v: str, key: str = "timestamp") -> Column:
-    """The message time: a JSON number is epoch seconds (to the microsecond);
-    a string is an ISO date-time, read as UTC when it has no zone."""
-    kind = field_kind(v, key)
-    seconds = get_as(v, key, "decimal(24,6)")
-    text = get_as(v, key, "string")
-    return (F.when(is_number(kind), F.timestamp_micros((seconds * 1000000).cast("bigint")))
-            .when(is_string(kind), F.try_to_timestamp(text)))
-
-
-def retry_delay(v: str, key: str = "retry_delay", default: float = DEFAULT_RETRY_DELAY) -> Column:
-    """Seconds to wait: the field if a number, its ``seconds`` if an object
-    holding a number, else the default."""
-    kind = field_kind(v, key)
-    inner = field_kind(v, f"{key}.seconds")
-    return (F.when(is_number(kind), get_as(v, key, "double"))
-            .when(is_object(kind) & is_number(inner),
-                  get_as(v, f"{key}.seconds", "double"))
-            .otherwise(F.lit(float(default))))
-
-
-def fixed_backoff(base) -> Column:
-    return (F.col(base) if isinstance(base, str) else base).cast("double")
-
-
 def linear_backoff(attempt, step: float = 5.0, cap: float = 20.0) -> Column:
     """``min(step * attempt, cap)`` seconds."""
     a = F.col(attempt) if isinstance(attempt, str) else attempt
@@ -56,14 +30,9 @@ def add_seconds(ts, seconds) -> Column:
     return F.timestamp_micros(F.unix_micros(ts) + F.round(seconds * 1000000).try_cast("bigint"))
 
 
-def seconds_between(later, earlier) -> Column:
-    later = F.col(later) if isinstance(later, str) else later
-    earlier = F.col(earlier) if isinstance(earlier, str) else earlier
-    return (F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(1000000.0)
-
-
 def event_time_sql(v: str, kind: str, key: str = "timestamp") -> str:
-    """SQL form of :func:`event_time`, given the field's kind column."""
+    """SQL for the message time, given the field's kind column: a JSON number is
+    epoch seconds, a string an ISO date-time, read as UTC when it has no zone."""
     p = _path(key)
     return (f"CASE WHEN {kind} IN ({_in(NUMBER_KINDS)}) THEN timestamp_micros(TRY_CAST("
             f"try_variant_get({v}, '{p}', 'decimal(24,6)') * 1000000 AS BIGINT)) "
@@ -72,7 +41,8 @@ def event_time_sql(v: str, kind: str, key: str = "timestamp") -> str:
 
 
 def delay_sql(v: str, kind: str, key: str = "retry_delay", default: float = DEFAULT_RETRY_DELAY) -> str:
-    """SQL form of :func:`retry_delay`, given the field's kind column."""
+    """SQL for the seconds to wait, given the field's kind column: the field if a
+    number, its ``seconds`` if an object holding a number, else the default."""
     p, inner = _path(key), _path(f"{key}.seconds")
     inner_kind = kind_sql(v, f"{key}.seconds")
     return (f"CASE WHEN {v} IS NULL THEN NULL "

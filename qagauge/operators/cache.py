@@ -34,6 +34,10 @@ def cache_lookup(requests: DataFrame, cache: DataFrame, question: str = "questio
     entries = cache.select(F.col("key_md5").alias("_key"), parse_value().alias("_val"),
                            F.col("counter").alias("_counter"), F.lit(True).alias("_hit"))
     keyed = requests.withColumn("_key", question_key(question))
+    if count_hits:
+        # Whether a request hits depends only on its key, so numbering every
+        # request within its key numbers the hits among the hits of that key.
+        keyed = running_totals(keyed, [order], by=["_key"], position="_rank")
     joined = keyed.join(entries, "_key", "left").withColumn(
         "hit", F.coalesce(F.col("_hit"), F.lit(False)))
     out = joined.withColumns({
@@ -43,10 +47,7 @@ def cache_lookup(requests: DataFrame, cache: DataFrame, question: str = "questio
     if not count_hits:
         return out.withColumn("counter_after", F.lit(None).cast("long")).drop(
             "_val", "_counter", "_hit", "_key")
-    # Whether a request hits depends only on its key, so numbering every
-    # request within its key numbers the hits among the hits of that key.
-    ranked = running_totals(out, [order], by=["_key"], position="_rank")
-    return (ranked.withColumn("counter_after", F.when(
+    return (out.withColumn("counter_after", F.when(
         F.col("hit"), F.coalesce(F.col("_counter"), F.lit(1)) + F.col("_rank")).cast("long"))
         .drop("_rank", "_val", "_counter", "_hit", "_key"))
 

@@ -19,7 +19,7 @@ from ..functions.scores import DEFAULT_THRESHOLD, LOW_SCORE_REASON, retry_reason
 from .messages import kind_col
 
 DEFAULT_QUALITY_LIMIT = 2
-VALIDATED, RETRY, REJECTED, DROPPED = "validated", "retry", "rejected", "dropped"
+VALIDATED, RETRY, REJECTED, DROPPED, EXHAUSTED = "validated", "retry", "rejected", "dropped", "exhausted"
 
 
 def split_score() -> Column:
@@ -52,13 +52,14 @@ def consumer_gate(score: Column, quality_attempt: Column, threshold: float = DEF
 
 
 def stream_retries() -> Column:
-    """Stream-job retry count of a message: ``reintentos`` if a number, else 0."""
-    return F.coalesce(F.col("n_reintentos"), F.lit(0.0)).try_cast("int")
+    """Stream-job retry count of a message: ``reintentos`` if a number, else
+    what the carried quality attempt says, else 0."""
+    return F.coalesce(F.col("n_reintentos"), F.col("n_intentos_calidad") - 1, F.lit(0.0)).try_cast("int")
 
 
 def consumer_quality_attempt() -> Column:
-    """Consumer quality attempt: ``intento`` if a number, else 1."""
-    return F.coalesce(F.col("n_intento"), F.lit(1.0)).try_cast("int")
+    """Consumer quality attempt: the carried one, else ``intento`` if a number, else 1."""
+    return F.coalesce(F.col("n_intentos_calidad"), F.col("n_intento"), F.lit(1.0)).try_cast("int")
 
 
 def quality_gate(scored: DataFrame, score_col: str = "score", threshold: float = DEFAULT_THRESHOLD,

@@ -21,7 +21,7 @@ PAYLOAD_KEYS = (
     "pregunta", "respuesta_original", "respuesta_yahoo", "respuesta_llm", "score",
     "intentos", "intento", "intentos_realizados", "reintentos", "error_tipo",
     "error_mensaje", "motivo_reintento", "retry_delay", "timestamp",
-    "timestamp_score", "timestamp_reintento",
+    "timestamp_score", "timestamp_reintento", "intentos_calidad",
 )
 
 
@@ -39,7 +39,7 @@ def decode(df: DataFrame) -> DataFrame:
     ``respuesta_yahoo``), ``original_answer``, ``generated_answer``,
     ``score``, ``intentos``, ``intento``, ``intentos_realizados``,
     ``reintentos`` (integers), ``n_intentos``, ``n_intento``,
-    ``n_reintentos`` (any number), ``error_type``, ``error_message``,
+    ``n_reintentos``, ``n_intentos_calidad`` (any number), ``error_type``, ``error_message``,
     ``retry_reason``, ``delay_seconds`` and ``event_time`` (null when absent
     or unreadable).
 
@@ -77,6 +77,7 @@ def decode(df: DataFrame) -> DataFrame:
         "n_intentos": number_sql("_v", "intentos", k("intentos")),
         "n_intento": number_sql("_v", "intento", k("intento")),
         "n_reintentos": number_sql("_v", "reintentos", k("reintentos")),
+        "n_intentos_calidad": number_sql("_v", "intentos_calidad", k("intentos_calidad")),
         "n_intentos_realizados": number_sql("_v", "intentos_realizados", k("intentos_realizados")),
         "error_type": string_sql("_v", "error_tipo", k("error_tipo")),
         "error_message": string_sql("_v", "error_mensaje", k("error_mensaje")),
@@ -135,6 +136,17 @@ def generation_attempt() -> F.Column:
             .otherwise(F.lit(1)))
 
 
+def quality_attempt() -> F.Column:
+    """Which quality attempt a message belongs to, counted from 1.
+
+    Messages between the stages carry it as ``intentos_calidad``; low-score
+    retries by other producers as ``intento`` or as retries made, ``reintentos``.
+    """
+    low_score = ~is_absent(F.col(kind_col("motivo_reintento")))
+    return F.coalesce(F.col("n_intentos_calidad"), F.col("n_reintentos") + 1,
+                      F.when(low_score, F.col("n_intento")), F.lit(1.0)).try_cast("int")
+
+
 def error_attempt() -> F.Column:
     """Attempt of an error message: ``intento``, else ``intentos``, else 1."""
     return F.coalesce(F.col("n_intento"), F.col("n_intentos"), F.lit(1.0)).try_cast("int")
@@ -202,5 +214,5 @@ def topic_counts(topic_log: DataFrame) -> DataFrame:
 __all__ = [
     "PAYLOAD_KEYS", "decode", "readable", "requests_with_question", "dead_letters",
     "union_requests", "union_errors", "encode_validated", "message_times", "repeated_payloads",
-    "topic_counts", "generation_attempt", "error_attempt", "request_kind", "kind_col", "get_as",
+    "topic_counts", "generation_attempt", "quality_attempt", "error_attempt", "request_kind", "kind_col", "get_as",
 ]

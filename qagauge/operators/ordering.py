@@ -16,15 +16,15 @@ a bucket is a non-decreasing function of the leading key, so the buckets of
 a group follow its order.
 
 ``order`` must be a total order within each group (end it with a unique key)
-so that the numbering is deterministic and survives task retries.  When the
-leading order key is not numeric (or a timestamp), rows are range-partitioned
-instead, at the cost of one more shuffle.
+so that the numbering is deterministic and survives task retries.  A text key is
+bucketed by the six bytes after the prefix that all its values share.
 """
 
 from __future__ import annotations
 
 import json
 import math
+import os
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -37,13 +37,25 @@ _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.D
             T.DecimalType, T.TimestampType, T.TimestampNTZType, T.DateType)
 
 
-def _leading_key(df: DataFrame, first) -> Column | None:
+def _text_key(df: DataFrame, first: str) -> Column:
+    """Six bytes of a text as a number, after the prefix shared by all rows.
+
+    Texts sort by their bytes, so what the smallest and the largest one share,
+    every text between them shares too.
+    """
+    data = F.col(first).cast("binary")
+    ends = df.agg(F.substring(F.min(data), 1, 256), F.substring(F.max(data), 1, 256)).first()
+    shared = len(os.path.commonprefix([bytes(end or b"") for end in ends]))
+    return F.conv(F.rpad(F.hex(F.substring(data, shared + 1, 6)), 12, "0"), 16, 10).cast("double")
+
+
+def _leading_key(df: DataFrame, first: str) -> Column:
     """The leading order key as a double that never decreases with it."""
-    if not isinstance(first, str):
-        return None
     dtype = df.schema[first].dataType
+    if isinstance(dtype, (T.StringType, T.BinaryType)):
+        return _text_key(df, first)
     if not isinstance(dtype, _NUMERIC):
-        return None
+        raise TypeError(f"cannot number rows by {first}: {dtype.simpleString()}")
     c = F.col(first)
     if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
         return F.unix_micros(c.cast("timestamp")).cast("double")
@@ -70,11 +82,13 @@ def _bucket_of(key: Column, bounds: Column, count: int) -> Column:
 
 def running_totals(df: DataFrame, order: Sequence, by: Sequence[str] = (),
                    sums: Mapping[str, Column] | None = None, position: str | None = "position",
-                   num_partitions: int | None = None) -> DataFrame:
+                   num_partitions: int | None = None, size: str | None = None) -> DataFrame:
     """Add a 1-based ``position`` and running ``sums`` within each ``by`` group.
 
-    ``sums`` maps output names to numeric expressions; each output is the sum
-    of its expression over the rows up to and including the current one.
+    ``order`` starts with a column name, sorted ascending.  ``sums`` maps output
+    names to numeric expressions; each output is the sum of its expression over
+    the rows up to and including the current one.  ``size`` names an output for
+    the number of rows in the group (needs ``position``).
     """
     sums = dict(sums or {})
     if position:
@@ -89,23 +103,17 @@ def running_totals(df: DataFrame, order: Sequence, by: Sequence[str] = (),
         keyed = keyed.withColumn("_g", F.struct(*[F.col(c) for c in by]))
     keys = ["_bucket", "_g"] if by else ["_bucket"]
 
-    key = _leading_key(df, order[0])
-    if key is None:
-        keyed = keyed.repartitionByRange(parts, *[F.col(c) for c in by], *order_cols) \
-                     .withColumn("_bucket", F.spark_partition_id())
-        partitioned = keyed
+    if parts > 1:
+        key = _leading_key(df, order[0])
+        probs = [i / parts for i in range(1, parts)]
+        # At most one bound per partition: a bounded list, like the
+        # sample a range partitioner takes.
+        found = df.select(F.percentile_approx(key, probs, 10000).alias("b")).first()[0] or []
+        bounds = F.from_json(F.lit(json.dumps([float(b) for b in found])), "array<double>")
+        keyed = keyed.withColumn("_bucket", _bucket_of(key, bounds, len(found)))
     else:
-        buckets = max(1, parts)
-        if buckets > 1:
-            probs = [i / buckets for i in range(1, buckets)]
-            # At most one bound per partition: a bounded list, like the
-            # sample a range partitioner takes.
-            found = df.select(F.percentile_approx(key, probs, 10000).alias("b")).first()[0] or []
-            bounds = F.from_json(F.lit(json.dumps([float(b) for b in found])), "array<double>")
-            keyed = keyed.withColumn("_bucket", _bucket_of(key, bounds, len(found)))
-        else:
-            keyed = keyed.withColumn("_bucket", F.lit(0))
-        partitioned = keyed.repartition(parts, *keys)
+        keyed = keyed.withColumn("_bucket", F.lit(0))
+    partitioned = keyed.repartition(parts, *keys)
 
     local_w = (Window.partitionBy(*keys).orderBy(*order_cols)
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
@@ -123,7 +131,8 @@ def running_totals(df: DataFrame, order: Sequence, by: Sequence[str] = (),
     offsets = totals.select(
         *keys,
         *[F.coalesce(F.sum(f"_tot_{name}").over(before_w), F.lit(0)).alias(f"_off_{name}")
-          for name in sums])
+          for name in sums],
+        *([F.sum(f"_tot_{position}").over(Window.partitionBy(*keys[1:])).alias(size)] if size else []))
     joined = local.join(offsets, keys, "inner")
     out = joined.withColumns({name: F.col(f"_off_{name}") + F.col(f"_run_{name}")
                               for name in sums})

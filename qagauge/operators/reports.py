@@ -1,6 +1,7 @@
 """Reports over the stores and topics: quality, traffic, stage counters and
 capacity planning.  Totals that a report divides by are scalar subqueries of
-the same plan, so no report collects data to the driver."""
+the same plan, or sums over the few result rows, so no report collects data to
+the driver."""
 
 from __future__ import annotations
 
@@ -11,6 +12,11 @@ from ..functions.scores import DEFAULT_THRESHOLD, band_rank, round_decimal, scor
 from .ordering import running_totals
 
 
+def over_bands(count: str) -> F.Column:
+    """Sum over all rows of a band report, which has at most one for each band."""
+    return F.sum(count).over(Window.partitionBy())
+
+
 def percent(part, whole, digits: int = 2) -> F.Column:
     """``100 * part / whole`` rounded half up in decimal; 0.0 when whole is 0."""
     part = F.col(part) if isinstance(part, str) else part
@@ -35,20 +41,18 @@ def score_summary(store: DataFrame) -> DataFrame:
 
 def score_distribution(store: DataFrame) -> DataFrame:
     """Rows and percent of the store per report band; empty bands are absent."""
-    total = store.agg(F.count("*")).scalar()
     return (store.groupBy(score_band("score").alias("band"), band_rank("score").alias("band_rank"))
             .agg(F.count("*").alias("rows"))
-            .withColumn("percent", percent("rows", total))
+            .withColumn("percent", percent("rows", over_bands("rows")))
             .select("band", F.col("band_rank").cast("int").alias("band_rank"), "rows", "percent"))
 
 
 def band_report(scored: DataFrame, count_name: str = "pairs") -> DataFrame:
     """Rows, share and mean score per report band of a scored frame."""
-    total = scored.agg(F.count("*")).scalar()
     return (scored.groupBy(score_band("score").alias("band"))
             .agg(F.count("*").alias(count_name),
                  F.avg(F.col("score").cast("decimal(38,18)")).alias("_mean"))
-            .select("band", count_name, percent(count_name, total).alias("percent"),
+            .select("band", count_name, percent(count_name, over_bands(count_name)).alias("percent"),
                     F.round("_mean", 4).cast("double").alias("mean_score")))
 
 
@@ -118,10 +122,7 @@ def progress_snapshots(decoded: DataFrame, every: int = 10) -> DataFrame:
     """
     rows = decoded.select("topic", "received_at", "msg_id", F.col("parsed").cast("long").alias("_ok"))
     numbered = running_totals(rows, order=["received_at", "msg_id"], by=["topic"],
-                              sums={"readable": F.col("_ok")}, position="upto")
-    # Rows per topic, counted map-side from the input: the last position.
-    last = rows.groupBy("topic").agg(F.count("*").alias("_end"))
-    marked = numbered.join(last, "topic")
-    return (marked.filter((F.col("upto") % every == 0) | (F.col("upto") == F.col("_end")))
+                              sums={"readable": F.col("_ok")}, position="upto", size="_end")
+    return (numbered.filter((F.col("upto") % every == 0) | (F.col("upto") == F.col("_end")))
             .select("topic", "upto", F.col("upto").alias("processed"), "readable",
                     (F.col("upto") - F.col("readable")).alias("unreadable")))

@@ -51,10 +51,10 @@ def stratified_sample(df: DataFrame, class_col: str, id_col: str, cap: int, seed
                               F.col("_b")).alias("_cut"))
                 .select(class_col, F.col("_cut._b").alias("_cut_b"),
                         (F.lit(cap) - F.col("_cut._below")).alias("_need")))
-    # One row per class that reaches the cap: bounded by the class list when
-    # given, else by the number of classes; adaptive execution decides the
-    # join strategy from its measured size.
-    marked = hashed.join(boundary, class_col, "left")
+    # One row per class that reaches the cap.  A given class list bounds them, so
+    # they are broadcast and the rows stay where they are; else adaptive execution
+    # decides from the measured size.
+    marked = hashed.join(F.broadcast(boundary) if classes is not None else boundary, class_col, "left")
     below = marked.filter(F.col("_cut_b").isNull() | (F.col("_b") < F.col("_cut_b")))
     edge = marked.filter(F.col("_b") == F.col("_cut_b"))
     rank_w = Window.partitionBy(class_col).orderBy("_h", id_col)

@@ -105,24 +105,3 @@ def embed_texts(df: DataFrame, text_col: str, encoder_factory: Callable[[], Enco
             yield pd.Series(values, index=texts.index, dtype=object)
 
     return df.withColumn(out_col, encode(F.col(text_col)))
-
-
-def semantic_scores(df: DataFrame, encoder_factory: Callable[[], Encoder],
-                    reference: str = "reference_answer", answer: str = "generated_answer",
-                    clamp: bool = True, digits: int | None = 4) -> DataFrame:
-    """Score by cosine of freshly computed embeddings instead of stored ones.
-
-    Null or empty texts are guarded to 0.0 without calling the encoder on
-    them (Python UDFs are evaluated even under ``when``, so the guard lives
-    inside the encoder call: null inputs are skipped there).
-    """
-    texts_ok = _text_given(reference) & _text_given(answer)
-    staged = df.withColumns({
-        "_ref_text": F.when(texts_ok, F.col(reference)),
-        "_ans_text": F.when(texts_ok, F.col(answer)),
-    })
-    staged = embed_texts(staged, "_ref_text", encoder_factory, "_ref_vec")
-    staged = embed_texts(staged, "_ans_text", encoder_factory, "_ans_vec")
-    return (staged.withColumn("raw", cosine("_ref_vec", "_ans_vec"))
-            .withColumn("score", finish_score("raw", clamp, digits))
-            .drop("_ref_text", "_ans_text", "_ref_vec", "_ans_vec"))

@@ -30,21 +30,27 @@ def split_known(requests: DataFrame, store: DataFrame, question: str = "question
                  .drop("_stored_q", "_known")
 
 
+def count_requests(requests: DataFrame, now, question: str = "question") -> DataFrame:
+    """Requests of each question and when they were counted (a partial aggregate,
+    so a hot question collapses map-side)."""
+    return requests.groupBy(F.col(question).alias("_q")).agg(
+        F.count("*").alias("_hits"), F.lit(now).cast("timestamp").alias("_at"))
+
+
 def bump_access_counts(registry: DataFrame, requests: DataFrame, now,
                        question: str = "question") -> DataFrame:
-    """Add one per request to each registry question's counter.
+    """Add one per request to each registry question's counter."""
+    return add_counts(registry, count_requests(requests, now, question))
 
-    Requests are counted per question first (partial aggregation collapses a
-    hot question map-side), so the join sees one row per question.
-    """
-    counts = requests.groupBy(F.col(question).alias("_q")).agg(F.count("*").alias("_hits"))
+
+def add_counts(registry: DataFrame, counts: DataFrame) -> DataFrame:
+    """Add counts of :func:`count_requests` (one row per question) to the registry."""
     joined = registry.join(counts, registry["question_text"] == counts["_q"], "left")
     hits = F.coalesce(F.col("_hits"), F.lit(0))
     return (joined.withColumn("bumped", hits > 0)
             .withColumn("access_count", (F.col("access_count") + hits).cast("int"))
-            .withColumn("updated_at", F.when(F.col("bumped"), F.lit(now).cast("timestamp"))
-                        .otherwise(F.col("updated_at")))
-            .drop("_q", "_hits"))
+            .withColumn("updated_at", F.when(F.col("bumped"), F.col("_at")).otherwise(F.col("updated_at")))
+            .drop("_q", "_hits", "_at"))
 
 
 def store_schema_check(decoded: DataFrame, integer_attempts: bool = True) -> DataFrame:
@@ -98,9 +104,19 @@ def latest_per_question(messages: DataFrame, order: str = "msg_id") -> DataFrame
     return messages.groupBy("question").agg(
         F.min(order).alias("_first_seq"),
         F.min_by("reference_answer", F.col(order)).alias("_first_ref"),
+        F.max(order).alias("_last_seq"),
         F.max_by(F.struct("generated_answer", "score", "attempts"), F.col(order)).alias("_last"))
 
 
+def fold_latest(parts: DataFrame) -> DataFrame:
+    """One row per question from the :func:`latest_per_question` rows of several
+    batches, each with the batch's time ``_at``."""
+    return parts.groupBy("question").agg(
+        F.min("_first_seq").alias("_first_seq"), F.min_by("_first_ref", "_first_seq").alias("_first_ref"),
+        F.max("_last_seq").alias("_last_seq"), F.max_by("_last", "_last_seq").alias("_last"),
+        F.max_by("_at", "_last_seq").alias("_at"))
+
+
 def merge_latest(store: DataFrame, latest: DataFrame, now) -> DataFrame:
     """Merge per-question results (:func:`latest_per_question`) into the store.
 
@@ -144,8 +160,8 @@ def upsert_validated(store: DataFrame, messages: DataFrame, now, order: str = "m
     return merge_latest(store, latest_per_question(messages, order), now)
 
 
-def append_results(log: DataFrame, rows: DataFrame, now, order: str) -> DataFrame:
-    """Append scored rows to the result log with new ids, level and time.
+def new_results(log: DataFrame, rows: DataFrame, now, order: str) -> DataFrame:
+    """The rows to append to the result log, with new ids, level and time.
 
     ``rows`` needs ``question, reference_answer, generated_answer,
     similarity_score`` and the ``order`` column; ids continue from the log's
@@ -154,12 +170,11 @@ def append_results(log: DataFrame, rows: DataFrame, now, order: str) -> DataFram
     """
     max_id = F.coalesce(log.agg(F.max("id")).scalar(), F.lit(0))
     numbered = with_positions(rows, [order], name="_pos")
-    new = numbered.select(
+    return numbered.select(
         (max_id + F.col("_pos")).alias("id"), "question", "reference_answer", "generated_answer",
         F.col("similarity_score").cast("double").alias("similarity_score"),
         similarity_level("similarity_score").alias("level"),
         F.lit(now).cast("timestamp").alias("created_at"))
-    return log.select(*new.columns).unionByName(new)
 
 
 def get_results(log: DataFrame, ids: DataFrame, id_col: str = "id") -> DataFrame:

@@ -4,6 +4,7 @@ envelopes, keys and prompts, error retries and storage checks."""
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,9 +15,9 @@ from ..operators import retry
 from ..operators.reports import percent
 from ..operators.reports import progress_snapshots as snapshots
 from ..operators.store import store_schema_check
-from ..session import run_dir
-from ..sources.tables import write_snapshot
-from ..sources.topics import ERROR_TOPICS, REQUESTS, VALIDATED, read_topic_log, write_topic_files
+from ..session import work_dir
+from ..sources.topics import ERROR_TOPICS, REQUESTS, VALIDATED, TopicLog, read_topic_log
+from ..streaming.jobs import release_retries
 from . import sql_parts as q
 from .common import decoded_topics, start
 
@@ -220,28 +221,20 @@ def error_schedule(spark: SparkSession, data_dir: str, limit: int = retry.DEFAUL
 
 
 def release_due_retries(spark: SparkSession, data_dir: str, now=None,
-                        limit: int = retry.DEFAULT_ERROR_LIMIT, released: str | None = None,
-                        output: str | None = None) -> DataFrame:
-    """Pending error retries whose delay has passed at ``now``.
+                        limit: int = retry.DEFAULT_ERROR_LIMIT, log: str | None = None) -> DataFrame:
+    """Error retries whose delay has passed at ``now``, each published once.
 
-    Retries listed in the ``released`` folder (msg_id) by earlier runs are
-    left out.  The released retries are written to ``{output}/released``
-    and published as request messages to ``{output}/topics``.
+    Returns all retries due by ``now``.  Those that no earlier run released are
+    published as requests to ``{log}/topic_log``.  The release log is in one
+    place for each data folder, so runs with default settings share it.
     """
-    pending = error_schedule(spark, data_dir, limit).filter(F.col("action") == retry.REQUEUE)
-    before = spark.read.schema("msg_id BIGINT").parquet(released) if released else None
     when = now or DEFAULT_RELEASE_TIME
-    due = retry.release_due(pending, when, before).select(
-        "msg_id", "question", "reference_answer", "next_attempt", "due_at")
-    target = output or run_dir(spark, "released_retries")
-    saved = spark.read.parquet(write_snapshot(due, f"{target}/released"))
-    message = F.to_json(F.struct(
-        F.col("question").alias("pregunta"), F.col("reference_answer").alias("respuesta_original"),
-        F.col("next_attempt").alias("intento"),
-        F.date_format(F.lit(when).cast("timestamp"), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").alias("timestamp")),
-        {"ignoreNullFields": "false"})
-    write_topic_files(saved.select(F.lit(REQUESTS).alias("topic"), message.alias("value")), f"{target}/topics")
-    return saved.select("msg_id", "question", "next_attempt", "due_at")
+    log = log or f"{work_dir(spark)}/released-retries/{hashlib.md5(data_dir.encode()).hexdigest()}"
+    schedule = retry.error_schedule(
+        error_messages(spark, data_dir).withColumn("quality_attempt", m.quality_attempt()), limit)
+    release_retries(spark, schedule, log, TopicLog(f"{log}/topic_log"), when)
+    return retry.release_due(schedule.filter(F.col("action") == retry.REQUEUE), when).select(
+        "msg_id", "question", "next_attempt", "due_at")
 
 
 RELEASE_DUE_RETRIES_SQL = _ERRORS + f""",

@@ -51,6 +51,16 @@ def semantic_scores(spark: SparkSession, data_dir: str,
     return scoring.vector_scores(answers, vectors).select("msg_id", "score", F.col("score_error").alias("error_type"))
 
 
+def configured_client(spark: SparkSession) -> Callable[[], HttpGenerator]:
+    """The hosted model that the session names.
+
+    ``qagauge.model.url`` and ``qagauge.model.name`` say which; the API key is in
+    the workers' environment variable that ``qagauge.model.key.env`` names.
+    """
+    url, name, key = (spark.conf.get(f"qagauge.model.{part}", None) for part in ("url", "name", "key.env"))
+    return lambda: HttpGenerator(url, name or "default", key)
+
+
 def generate_answers_live(spark: SparkSession, data_dir: str, client_factory: Callable | None = None,
                           output: str | None = None, parallelism: int | None = None) -> DataFrame:
     """Call the hosted model once per distinct question not yet stored.
@@ -60,8 +70,7 @@ def generate_answers_live(spark: SparkSession, data_dir: str, client_factory: Ca
     model calls cost money and are not repeatable.  Failures are rows with
     a status code and an error message.
     """
-    url = spark.conf.get("qagauge.model.url", None)
-    factory = client_factory or (lambda: HttpGenerator(url))
+    factory = client_factory or configured_client(spark)
     requests = requests_with_question(decoded_topics(spark, data_dir, [REQUESTS]))
     unknown = split_known(requests, table(spark, data_dir, "answer_store")).filter(~F.col("known"))
     questions = unknown.select("question").distinct().withColumn("prompt", build_prompt("question"))

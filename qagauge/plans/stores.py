@@ -16,7 +16,7 @@ from ..operators import messages as m
 from ..operators import reports as r
 from ..operators import store as s
 from ..session import run_dir
-from ..sources.tables import empty_table, write_snapshot
+from ..sources.tables import read_snapshot, write_snapshot
 from ..sources.topics import REQUESTS, VALIDATED, write_topic_files
 from . import sql_parts as q
 from .common import decoded_topics, run_time, table
@@ -91,12 +91,17 @@ FROM (SELECT DISTINCT id FROM answer_store) i LEFT JOIN qa_results r ON r.id = i
 
 
 def append_results(spark: SparkSession, data_dir: str, now=None, output: str | None = None) -> DataFrame:
-    """Append the store's scored pairs to the result log, in store id order."""
+    """Append the store's scored pairs to the result log, in store id order.
+
+    Only the new rows are written; the result reads them together with the log.
+    """
     rows = table(spark, data_dir, "answer_store").select(
         "id", "question", "reference_answer", "generated_answer", F.col("score").alias("similarity_score"))
-    log = s.append_results(table(spark, data_dir, "qa_results"), rows, run_time(now), order="id")
-    path = write_snapshot(log, f"{output or run_dir(spark, 'qa_results')}/qa_results")
-    return spark.read.parquet(path)
+    log = table(spark, data_dir, "qa_results")
+    path = write_snapshot(s.new_results(log, rows, run_time(now), order="id"),
+                          f"{output or run_dir(spark, 'qa_results')}/qa_results")
+    new = read_snapshot(spark, path, "qa_results")
+    return log.select(new.columns).unionByName(new)
 
 
 APPEND_RESULTS_SQL = f"""
@@ -290,17 +295,6 @@ SELECT key_md5, json_extract_string(value, '$.respuesta_llm') AS generated_answe
 FROM cache_entries WHERE key_md5 NOT IN (SELECT key_md5 FROM p)"""
 
 
-def cache_clear(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Replace the cache with an empty snapshot of the same schema."""
-    table(spark, data_dir, "cache_entries")
-    path = write_snapshot(empty_table(spark, "cache_entries"),
-                          f"{output or run_dir(spark, 'cache')}/cache_entries")
-    return spark.read.schema("key_md5 STRING, value STRING, counter BIGINT").parquet(path)
-
-
-CACHE_CLEAR_SQL = "SELECT key_md5, value, counter FROM cache_entries WHERE false"
-
-
 def cache_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys held and hit rate of the cache over the request batch."""
     return c.cache_stats(request_rows(spark, data_dir), table(spark, data_dir, "cache_entries"))

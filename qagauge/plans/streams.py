@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ..session import run_dir
 from ..sources.tables import table_path
+from ..sources.topics import TopicLog
 from ..streaming import jobs
 from ..streaming.commits import BatchCommits
 from . import sql_parts as q
@@ -72,9 +73,10 @@ def error_retry_stream(spark: SparkSession, data_dir: str, output: str | None =
     out, ckpt = _folders(spark, "error_retry_stream", output)
     clock_time = run_time(now)
     jobs.error_retry_stream(spark, source or table_path(data_dir, "topic_log"), out, ckpt,
-                            clock=lambda: clock_time, trigger=AVAILABLE_NOW,
-                        files_per_batch=files_per_batch).awaitTermination()
-    return BatchCommits(spark, out).read("schedule", jobs.SCHEDULE_SCHEMA).select(
+                            trigger=AVAILABLE_NOW, files_per_batch=files_per_batch).awaitTermination()
+    schedule = BatchCommits(spark, out).read("schedule", jobs.SCHEDULE_SCHEMA)
+    jobs.release_retries(spark, schedule, f"{out}/releases", TopicLog(f"{out}/topic_log"), clock_time)
+    return schedule.select(
         "msg_id", "source_topic", "attempt", "action", "next_attempt", "due_at")
 
 
@@ -85,9 +87,9 @@ def upsert_validated_stream(spark: SparkSession, data_dir: str, output: str | No
     out, ckpt = _folders(spark, "upsert_validated_stream", output)
     clock_time = run_time(now)
     store = table(spark, data_dir, "answer_store")
-    jobs.upsert_validated_stream(spark, source or table_path(data_dir, "topic_log"), store, out, ckpt,
+    jobs.upsert_validated_stream(spark, source or table_path(data_dir, "topic_log"), out, ckpt,
                                  clock=lambda: clock_time, trigger=AVAILABLE_NOW,
-                        files_per_batch=files_per_batch).awaitTermination()
+                                 files_per_batch=files_per_batch).awaitTermination()
     return jobs.current_store(spark, out, store).select(
         "question", "id", "reference_answer", "generated_answer", "score", "attempts",
         F.col("updated").cast("boolean").alias("updated"))
@@ -179,9 +181,8 @@ def route_requests(spark: SparkSession, data_dir: str, output: str | None = None
     out, ckpt = _folders(spark, "route_requests", output)
     clock_time = run_time(now)
     jobs.route_requests_stream(spark, source or table_path(data_dir, "topic_log"),
-                               table(spark, data_dir, "answer_store"), table(spark, data_dir, "question_registry"),
-                               out, ckpt, clock=lambda: clock_time, trigger=AVAILABLE_NOW,
-                               files_per_batch=files_per_batch).awaitTermination()
+                               lambda: table(spark, data_dir, "answer_store"), out, ckpt, clock=lambda: clock_time,
+                               trigger=AVAILABLE_NOW, files_per_batch=files_per_batch).awaitTermination()
     return BatchCommits(spark, out).read("results", jobs.ROUTE_RESULT_SCHEMA)
 
 

@@ -9,7 +9,7 @@ once and read from there.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import null_if_missing
@@ -40,8 +40,12 @@ def read_raw_corpus_csv(spark: SparkSession, path: str) -> DataFrame:
     raw = (spark.read.options(**CSV_OPTIONS).option("header", "false").schema(RAW_CORPUS_SCHEMA)
            .csv(path)
            .withColumns({"_file": F.input_file_name(), "_row": F.monotonically_increasing_id()}))
-    numbered = with_positions(raw, ["_file", "_row"], name="line_no")
-    return numbered.select("line_no", "class_id", *[null_if_missing(c).alias(c)
+    # One row for each file: the rows in the files before it.
+    before = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    files = raw.groupBy("_file").agg(F.count("*").alias("_rows")).select(
+        "_file", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_before"))
+    numbered = with_positions(raw, ["_row"], by=["_file"], name="_line").join(files, "_file")
+    return numbered.select((F.col("_before") + F.col("_line")).alias("line_no"), "class_id", *[null_if_missing(c).alias(c)
                                                     for c in ("title", "content", "best_answer")])
 
 

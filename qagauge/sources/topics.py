@@ -10,10 +10,14 @@ becomes ``received_at``.
 from __future__ import annotations
 
 import os
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.ordering import with_positions
+from .files import exists, rename
 from .tables import TABLE_SCHEMAS, read_table, with_instants
 
 TOPIC_LOG_SCHEMA = TABLE_SCHEMAS["topic_log"]
@@ -26,6 +30,8 @@ OVERLOAD_ERRORS = "errores-sobrecarga"
 VALIDATED = "resultados-validados"
 ERROR_TOPICS = (QUOTA_ERRORS, OVERLOAD_ERRORS)
 ALL_TOPICS = (REQUESTS, ANSWERS, QUOTA_ERRORS, OVERLOAD_ERRORS, VALIDATED)
+# Requests that the router found no stored answer for.
+UNANSWERED = "preguntas-sin-respuesta"
 
 
 def read_topic_log(spark: SparkSession, data_dir: str, topics=None) -> DataFrame:
@@ -43,9 +49,9 @@ def read_topic_log(spark: SparkSession, data_dir: str, topics=None) -> DataFrame
 def topic_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream a topic log stored as Parquet files.
 
-    ``path`` is a folder of Parquet files, or one Parquet file (streamed by
-    globbing its parent folder).  New files appended to the folder become new
-    micro-batches.
+    ``path`` is a folder of Parquet files, at any depth, or one Parquet file
+    (streamed by globbing its parent folder).  New files appended to the folder
+    become new micro-batches.
     """
     reader = spark.readStream.schema(TOPIC_LOG_SCHEMA)
     if max_files_per_trigger:
@@ -53,12 +59,18 @@ def topic_stream(spark: SparkSession, path: str, max_files_per_trigger: int | No
     if os.path.isfile(path):
         reader = reader.option("pathGlobFilter", os.path.basename(path))
         path = os.path.dirname(path) or "."
+    else:
+        reader = reader.option("recursiveFileLookup", "true")
     return with_instants(reader.parquet(path))
 
 
 def kafka_topic_stream(spark: SparkSession, bootstrap_servers: str, topics,
                        starting_offsets: str = "earliest", **options) -> DataFrame:
-    """Stream topics from Kafka in the topic-log shape (needs the Kafka connector)."""
+    """Stream topics from Kafka in the topic-log shape (needs the Kafka connector).
+
+    ``msg_id`` follows the broker's time, then the offset; partition and topic make
+    it unique for up to 1,024 partitions and 512 messages a millisecond in each.
+    """
     reader = (spark.readStream.format("kafka")
               .option("kafka.bootstrap.servers", bootstrap_servers)
               .option("subscribe", ",".join(topics))
@@ -66,8 +78,10 @@ def kafka_topic_stream(spark: SparkSession, bootstrap_servers: str, topics,
     for key, value in options.items():
         reader = reader.option(key, value)
     raw = reader.load()
+    number = F.coalesce(F.array_position(F.lit(list(ALL_TOPICS)), F.col("topic")), F.lit(0))
     return raw.select(
-        F.xxhash64("topic", "partition", "offset").alias("msg_id"),
+        (F.unix_millis("timestamp") * 2**22 + F.col("offset") % 512 * 2**13
+         + F.col("partition") % 1024 * 8 + number).alias("msg_id"),
         "topic",
         F.col("partition").alias("shard"),
         F.col("offset").alias("msg_offset"),
@@ -92,3 +106,41 @@ def write_topic_kafka(df: DataFrame, bootstrap_servers: str, topic_col: str = "t
     """Publish ``(topic, value)`` rows to Kafka (needs the Kafka connector)."""
     (df.select(F.col(topic_col).alias("topic"), F.col(value_col).alias("value"))
        .write.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers).save())
+
+
+class TopicLog:
+    """Publishes messages as new files of a topic log, for other stages to stream.
+
+    Messages come as ``(msg_id, topic, value)``, where ``msg_id`` gives their order.
+    They get ids above those published before, made of the time, the place in the
+    batch and the publishing stage's number.  A batch shows up as a whole (its
+    folder is renamed when complete) and once, however often it is published.
+    """
+
+    def __init__(self, path: str):
+        self.path = path.rstrip("/")
+
+    def __call__(self, messages: DataFrame, batch: str, stage: int = 0) -> None:
+        spark, target = messages.sparkSession, f"{self.path}/{batch}"
+        if exists(spark, target):
+            return
+        now = time.time()
+        staged = f"{self.path}/_{batch}-{uuid.uuid4().hex[:8]}"
+        placed = with_positions(messages, ["msg_id", "value"], name="_place")
+        placed.select(
+            (F.lit(int(now * 1000) * 2**22) + F.col("_place") * 8 + stage).alias("msg_id"), "topic",
+            F.lit(stage).alias("shard"), F.col("_place").alias("msg_offset"),
+            F.timestamp_micros(F.lit(int(now * 1e6))).alias("received_at"), F.col("value").alias("payload"),
+        ).write.parquet(staged)
+        rename(spark, staged, target)
+
+
+class KafkaTopics:
+    """Publishes messages to Kafka (needs the Kafka connector).  A batch whose run
+    is lost while it publishes is sent again, so readers may see copies."""
+
+    def __init__(self, bootstrap_servers: str):
+        self.bootstrap_servers = bootstrap_servers
+
+    def __call__(self, messages: DataFrame, batch: str, stage: int = 0) -> None:
+        write_topic_kafka(messages, self.bootstrap_servers)

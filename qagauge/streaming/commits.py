@@ -6,8 +6,8 @@ written a commit marker naming that attempt is created.  A batch whose
 marker exists is skipped, and readers only see committed attempts, so a
 replay leaves the outputs unchanged and nothing is ever deleted.
 
-Files are handled through Hadoop's FileSystem API, so the same code works on
-local disks and on the shared storage a cluster names.
+Messages for other stages are published after the commit and then marked, so a
+run that is lost in between publishes them when it starts again.
 """
 
 from __future__ import annotations
@@ -16,45 +16,10 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..sources.files import exists, list_names, read_text, write_text
 
-def _path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def exists(spark: SparkSession, path: str) -> bool:
-    hpath, fs = _path(spark, path)
-    return bool(fs.exists(hpath))
-
-
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    hpath, fs = _path(spark, path)
-    out = fs.create(hpath, False)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
-
-
-def read_text(spark: SparkSession, path: str) -> str:
-    hpath, fs = _path(spark, path)
-    stream = fs.open(hpath)
-    try:
-        reader = spark.sparkContext._jvm.java.io.BufferedReader(
-            spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        return reader.readLine() or ""
-    finally:
-        stream.close()
-
-
-def list_names(spark: SparkSession, path: str) -> list[str]:
-    hpath, fs = _path(spark, path)
-    if not fs.exists(hpath):
-        return []
-    names = (str(s.getPath().getName()) for s in fs.listStatus(hpath))
-    # Checksum and temporary side files are hidden (start with "." or "_").
-    return sorted(n for n in names if not n.startswith((".", "_")))
+# What a stage publishes: the message it answers (for the order), topic and JSON text.
+MESSAGE_SCHEMA = "msg_id BIGINT, topic STRING, value STRING"
 
 
 class BatchCommits:
@@ -85,6 +50,16 @@ class BatchCommits:
     def commit(self, batch_id: int, attempt: str) -> None:
         write_text(self.spark, self._marker(batch_id), attempt)
 
+    def publish(self, batch_id: int, publisher, job: str, stage: int) -> None:
+        """Send the committed ``messages`` of a batch, unless marked as sent."""
+        sent = f"{self.root}/_sent/{batch_id:012d}"
+        if exists(self.spark, sent):
+            return
+        attempt = read_text(self.spark, self._marker(batch_id))
+        messages = self.spark.read.schema(MESSAGE_SCHEMA).parquet(self.output_path("messages", attempt))
+        publisher(messages, f"{job}-{attempt}", stage)
+        write_text(self.spark, sent, attempt)
+
     def attempts(self) -> list[str]:
         """Committed attempt ids, in batch order."""
         return [read_text(self.spark, f"{self.root}/_commits/{n}")

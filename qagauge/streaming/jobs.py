@@ -5,9 +5,17 @@ the batch operators of :mod:`qagauge.operators` to the micro-batch, writes
 the batch's outputs once and commits them (:class:`BatchCommits`).  Static
 inputs (stored vectors, the model-call log) are joined stream-static.
 
-``files_per_batch`` caps the source files read per micro-batch.
-Published messages are ``(topic, value)`` rows, the shape a Kafka sink takes;
-here they are committed as Parquet outputs named ``messages``.
+``source`` is a folder of topic-log files or a stream of topic-log rows, such as
+:func:`qagauge.sources.topics.kafka_topic_stream`; ``files_per_batch`` caps the
+files read per micro-batch.  Messages for other stages are committed as outputs
+named ``messages`` and handed to ``publish`` (a ``TopicLog`` or ``KafkaTopics`` of
+:mod:`qagauge.sources.topics`) when one is given.  They carry the generator's and
+the quality attempt, so a request's budget holds however often it goes round.
+
+The stores are kept as what changed: each micro-batch writes its own questions
+only, and readers merge them with the store that the job began with.  To shorten
+that merge, write :func:`current_store` or :func:`current_registry` as a table now
+and then, and start the job anew from it with a fresh ``out``.
 """
 
 from __future__ import annotations
@@ -22,30 +30,60 @@ from pyspark.sql.streaming import StreamingQuery
 from ..functions.json_fields import is_json_object, parse_payload
 from ..functions.scores import DEFAULT_THRESHOLD, LOW_SCORE_REASON
 from ..operators import gating, generation, retry, scoring
-from ..operators.messages import decode, dead_letters, generation_attempt, readable, requests_with_question
-from ..operators.store import (bump_access_counts, latest_per_question, merge_latest, split_known,
-                               store_schema_check)
-from ..sources.topics import ANSWERS, ERROR_TOPICS, REQUESTS, VALIDATED, topic_stream
+from ..operators.messages import (dead_letters, decode, generation_attempt, quality_attempt, readable,
+                                  requests_with_question)
+from ..operators.store import (add_counts, count_requests, fold_latest, latest_per_question, merge_latest,
+                               split_known, store_schema_check)
+from ..sources.files import list_names
+from ..sources.topics import ANSWERS, ERROR_TOPICS, REQUESTS, UNANSWERED, VALIDATED, topic_stream
 from .commits import BatchCommits
 
 # Trigger of long-running jobs: a micro-batch, and so a checkpoint, every 10 s.
 DEFAULT_TRIGGER = {"processingTime": "10 seconds"}
 
-MESSAGE_SCHEMA = "topic STRING, value STRING"
-DEAD_LETTER_SCHEMA = "msg_id BIGINT, topic STRING, reason STRING"
+# The publishing stages; a stage's place here is part of the ids of its messages.
+STAGES = ("generate", "quality", "gate", "retry", "route")
+
+# Takes (msg_id, topic, value) rows, a name for the batch and the stage's number.
+Publisher = Callable[[DataFrame, str, int], None]
+Clock = Callable[[], dt.datetime]
 
 
 def utc_now() -> dt.datetime:
     return dt.datetime.now(dt.UTC).replace(tzinfo=None)
 
 
-def _start(stream: DataFrame, process, checkpoint: str, trigger: dict | None,
-           output_mode: str = "append", name: str | None = None) -> StreamingQuery:
-    writer = (stream.writeStream.outputMode(output_mode).foreachBatch(process)
-              .option("checkpointLocation", checkpoint).trigger(**(trigger or DEFAULT_TRIGGER)))
-    if name:
-        writer = writer.queryName(name)
-    return writer.start()
+def _stream(spark: SparkSession, source: str | DataFrame, files_per_batch: int | None) -> DataFrame:
+    return topic_stream(spark, source, files_per_batch) if isinstance(source, str) else source
+
+
+def _messages(spark: SparkSession, source: str | DataFrame, files_per_batch: int | None, *topics: str) -> DataFrame:
+    return decode(_stream(spark, source, files_per_batch).filter(F.col("topic").isin(*topics)))
+
+
+def _start(stream: DataFrame, process: Callable, out: str, checkpoint: str, trigger: dict | None,
+           publish: Publisher | None = None, stage: str = "", output_mode: str = "append") -> StreamingQuery:
+    """Run ``process(batch, save)`` once for each micro-batch, then publish.
+
+    ``save(frame, name)`` writes an output of the batch and returns it as read back.
+    """
+    spark = stream.sparkSession
+    commits = BatchCommits(spark, out)
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        if not commits.committed(batch_id):
+            attempt = commits.begin(batch_id)
+
+            def save(frame: DataFrame, name: str) -> DataFrame:
+                return spark.read.schema(frame.schema).parquet(commits.write(frame, name, attempt))
+
+            process(batch, save)
+            commits.commit(batch_id, attempt)
+        if publish:
+            commits.publish(batch_id, publish, stage, STAGES.index(stage))
+
+    return (stream.writeStream.outputMode(output_mode).foreachBatch(run)
+            .option("checkpointLocation", checkpoint).trigger(**(trigger or DEFAULT_TRIGGER)).start())
 
 
 def _epoch(ts: F.Column) -> F.Column:
@@ -56,33 +94,34 @@ def _iso(ts: F.Column) -> F.Column:
     return F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
 
 
-def _json(*fields: F.Column) -> F.Column:
-    return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
+def _message(topic: str, *fields: F.Column) -> list:
+    value = F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
+    return ["msg_id", F.lit(topic).alias("topic"), value.alias("value")]
+
+
+PAIR = (("question", "pregunta"), ("reference_answer", "respuesta_original"))
+ANSWERED = (*PAIR, ("generated_answer", "respuesta_llm"), ("score", "score"),
+            ("intentos_realizados", "intentos_realizados"))
+
+
+def _named(columns) -> list[F.Column]:
+    return [F.col(column).alias(key) for column, key in columns]
 
 
 # ---------------------------------------------------------------- counters
 
-def running_metrics(spark: SparkSession, source: str, out: str, checkpoint: str,
+def running_metrics(spark: SparkSession, source: str | DataFrame, out: str, checkpoint: str,
                     trigger: dict | None = None, files_per_batch: int | None = None) -> StreamingQuery:
     """Messages per stage (topic) and status (ok or unreadable), kept current.
 
     The counts live in the query's state store, so a restart from the
     checkpoint continues them without counting a message twice.
     """
-    stream = topic_stream(spark, source, files_per_batch)
     status = F.when(is_json_object("payload", parse_payload("payload")), "ok").otherwise("unreadable")
-    counts = (stream.select(F.col("topic").alias("stage"), status.alias("status"))
+    counts = (_stream(spark, source, files_per_batch).select(F.col("topic").alias("stage"), status.alias("status"))
               .groupBy("stage", "status").agg(F.count("*").alias("messages")))
-    commits = BatchCommits(spark, out)
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        if commits.committed(batch_id):
-            return
-        attempt = commits.begin(batch_id)
-        commits.write(batch, "counts", attempt)
-        commits.commit(batch_id, attempt)
-
-    return _start(counts, process, checkpoint, trigger, output_mode="complete")
+    return _start(counts, lambda batch, save: save(batch, "counts"), out, checkpoint, trigger,
+                  output_mode="complete")
 
 
 def running_metrics_result(spark: SparkSession, out: str) -> DataFrame:
@@ -96,9 +135,10 @@ def running_metrics_result(spark: SparkSession, out: str) -> DataFrame:
 QUALITY_RESULT_SCHEMA = "msg_id BIGINT, score DOUBLE, route STRING, retries_after INT"
 
 
-def quality_stream(spark: SparkSession, source: str, vectors: DataFrame, out: str, checkpoint: str,
+def quality_stream(spark: SparkSession, source: str | DataFrame, vectors: DataFrame, out: str, checkpoint: str,
                    threshold: float = DEFAULT_THRESHOLD, limit: int = gating.DEFAULT_QUALITY_LIMIT,
-                   clock: Callable[[], dt.datetime] = utc_now, trigger: dict | None = None, files_per_batch: int | None = None) -> StreamingQuery:
+                   clock: Clock = utc_now, trigger: dict | None = None, files_per_batch: int | None = None,
+                   publish: Publisher | None = None) -> StreamingQuery:
     """Stream-job quality path over the generated-answer topic.
 
     Each message is scored once (vector cosine, rounded, not clamped; any
@@ -108,179 +148,153 @@ def quality_stream(spark: SparkSession, source: str, vectors: DataFrame, out: st
     ``timestamp_reintento`` and ``motivo_reintento``; the rest are dropped.
     Unreadable messages are dead-lettered.
     """
-    stream = decode(topic_stream(spark, source, files_per_batch).filter(F.col("topic") == ANSWERS))
-    commits = BatchCommits(spark, out)
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        if commits.committed(batch_id):
-            return
-        attempt = commits.begin(batch_id)
-        now = clock()
-        scored = scoring.vector_scores(readable(batch), vectors, clamp=False, digits=4)
+    def process(batch: DataFrame, save) -> None:
+        stamp = _iso(F.lit(clock()).cast("timestamp"))
         retries = gating.stream_retries()
-        routed = scored.withColumns({
+        routed = scoring.vector_scores(readable(batch), vectors, clamp=False, digits=4).withColumns({
             "route": gating.stream_gate(F.col("score"), retries, threshold, limit),
             "_retries": retries,
         }).withColumn("retries_after", F.when(F.col("route") == gating.VALIDATED, F.col("_retries"))
                       .otherwise(F.col("_retries") + 1))
-        saved_path = commits.write(routed.select(
+        saved = save(routed.select(
             "msg_id", "score", "route", "retries_after", "question", "reference_answer",
-            "generated_answer", "event_time", "intentos_realizados"), "results", attempt)
-        saved = spark.read.parquet(saved_path)
-        stamp = F.lit(now).cast("timestamp")
-        base = [F.col("question").alias("pregunta"), F.col("reference_answer").alias("respuesta_original"),
-                F.col("generated_answer").alias("respuesta_llm"), _epoch(F.col("event_time")).alias("timestamp"),
-                F.col("intentos_realizados").alias("intentos_realizados"), F.col("score").alias("score")]
+            "generated_answer", "event_time", "intentos_realizados"), "results")
+        base = [*_named(ANSWERED), _epoch(F.col("event_time")).alias("timestamp")]
         validated = saved.filter(F.col("route") == gating.VALIDATED).select(
-            F.lit(VALIDATED).alias("topic"), _json(*base, _iso(stamp).alias("timestamp_score")).alias("value"))
+            *_message(VALIDATED, *base, stamp.alias("timestamp_score")))
         retried = saved.filter(F.col("route") == gating.RETRY).select(
-            F.lit(REQUESTS).alias("topic"),
-            _json(*base, F.col("retries_after").alias("reintentos"), _iso(stamp).alias("timestamp_reintento"),
-                  F.lit(LOW_SCORE_REASON).alias("motivo_reintento")).alias("value"))
-        commits.write(validated.unionByName(retried), "messages", attempt)
-        commits.write(dead_letters(batch, require_question=False), "dead_letters", attempt)
-        commits.commit(batch_id, attempt)
+            *_message(REQUESTS, *base, F.col("intentos_realizados").alias("intentos"),
+                      F.col("retries_after").alias("reintentos"), stamp.alias("timestamp_reintento"),
+                      F.lit(LOW_SCORE_REASON).alias("motivo_reintento")))
+        save(validated.unionByName(retried), "messages")
+        save(dead_letters(batch, require_question=False), "dead_letters")
 
-    return _start(stream, process, checkpoint, trigger)
+    return _start(_messages(spark, source, files_per_batch, ANSWERS), process, out, checkpoint, trigger,
+                  publish, "quality")
 
 
 GATE_RESULT_SCHEMA = "msg_id BIGINT, score DOUBLE, status STRING, next_attempt INT, retry_reason STRING"
 
 
-def score_gate_stream(spark: SparkSession, source: str, vectors: DataFrame, out: str, checkpoint: str,
+def score_gate_stream(spark: SparkSession, source: str | DataFrame, vectors: DataFrame, out: str, checkpoint: str,
                       threshold: float = DEFAULT_THRESHOLD, limit: int = gating.DEFAULT_QUALITY_LIMIT,
-                      trigger: dict | None = None, files_per_batch: int | None = None) -> StreamingQuery:
+                      trigger: dict | None = None, files_per_batch: int | None = None,
+                      publish: Publisher | None = None, max_attempts: int | None = None) -> StreamingQuery:
     """Scoring-consumer path: score (clamped, rounded), then validate,
-    re-queue without the generated answer, or reject to the dead letters."""
-    stream = decode(topic_stream(spark, source, files_per_batch).filter(F.col("topic") == ANSWERS))
-    commits = BatchCommits(spark, out)
+    re-queue without the generated answer, or reject to the dead letters.
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        if commits.committed(batch_id):
-            return
-        attempt = commits.begin(batch_id)
+    With ``max_attempts``, a low answer of the last generator call allowed is
+    ``exhausted`` and dead-lettered instead of re-queued.
+    """
+    def process(batch: DataFrame, save) -> None:
         scored = scoring.vector_scores(readable(batch), vectors, clamp=True, digits=4)
         gated = gating.quality_gate(scored, "score", threshold, limit, with_reason=True)
-        saved = spark.read.parquet(commits.write(gated.select(
+        if max_attempts is not None:
+            spent = (F.col("status") == gating.RETRY) & (F.col("intentos_realizados") >= max_attempts)
+            gated = gated.withColumn("status", F.when(spent, gating.EXHAUSTED).otherwise(F.col("status")))
+        saved = save(gated.select(
             "msg_id", "topic", "score", "status", "next_attempt", "retry_reason", "question",
-            "reference_answer", "generated_answer", "intentos_realizados"), "results", attempt))
-        validated = saved.filter(F.col("status") == gating.VALIDATED).select(
-            F.lit(VALIDATED).alias("topic"),
-            _json(F.col("question").alias("pregunta"), F.col("reference_answer").alias("respuesta_original"),
-                  F.col("generated_answer").alias("respuesta_llm"), F.col("score").alias("score"),
-                  F.col("intentos_realizados").alias("intentos_realizados")).alias("value"))
+            "reference_answer", "generated_answer", "intentos_realizados"), "results")
+        validated = saved.filter(F.col("status") == gating.VALIDATED).select(*_message(VALIDATED, *_named(ANSWERED)))
         retried = saved.filter(F.col("status") == gating.RETRY).select(
-            F.lit(REQUESTS).alias("topic"),
-            _json(F.col("question").alias("pregunta"), F.col("reference_answer").alias("respuesta_original"),
-                  F.col("next_attempt").alias("intento"), F.col("retry_reason").alias("motivo_reintento"))
-            .alias("value"))
-        commits.write(validated.unionByName(retried), "messages", attempt)
-        rejected = saved.filter(F.col("status") == gating.REJECTED).select(
-            "msg_id", "topic", F.lit(gating.REJECTED).alias("reason"))
-        commits.write(dead_letters(batch, require_question=False).unionByName(rejected),
-                      "dead_letters", attempt)
-        commits.commit(batch_id, attempt)
+            *_message(REQUESTS, *_named(PAIR), F.col("next_attempt").alias("intento"),
+                      F.col("intentos_realizados").alias("intentos"),
+                      F.col("next_attempt").alias("intentos_calidad"),
+                      F.col("retry_reason").alias("motivo_reintento")))
+        save(validated.unionByName(retried), "messages")
+        rejected = saved.filter(F.col("status").isin(gating.REJECTED, gating.EXHAUSTED)).select(
+            "msg_id", "topic", F.col("status").alias("reason"))
+        save(dead_letters(batch, require_question=False).unionByName(rejected), "dead_letters")
 
-    return _start(stream, process, checkpoint, trigger)
+    return _start(_messages(spark, source, files_per_batch, ANSWERS), process, out, checkpoint, trigger,
+                  publish, "gate")
 
 
 # ------------------------------------------------------------ error retries
 
 SCHEDULE_SCHEMA = ("msg_id BIGINT, source_topic STRING, attempt INT, action STRING, next_attempt INT, "
-                   "due_at TIMESTAMP, question STRING, reference_answer STRING")
+                   "due_at TIMESTAMP, question STRING, reference_answer STRING, quality_attempt INT")
 
 
-def error_retry_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
-                       limit: int = retry.DEFAULT_ERROR_LIMIT, clock: Callable[[], dt.datetime] = utc_now,
-                       trigger: dict | None = None, files_per_batch: int | None = None) -> StreamingQuery:
+def error_retry_stream(spark: SparkSession, source: str | DataFrame, out: str, checkpoint: str,
+                       limit: int = retry.DEFAULT_ERROR_LIMIT, trigger: dict | None = None,
+                       files_per_batch: int | None = None) -> StreamingQuery:
     """Error retrier over both generation-error topics, without sleeping.
 
-    Each micro-batch schedules its messages (discard at the attempt limit,
-    else re-queue at ``event_time + delay``), adds the re-queued ones to the
-    pending set, and publishes every pending retry that is due at the batch's
-    clock to the request topic.  The pending set is a committed snapshot, so
-    it survives restarts; released retries leave it.
+    Each micro-batch adds its messages to the schedule: discarded at the attempt
+    limit, else re-queued at ``event_time + delay``.  :func:`release_retries`,
+    run by the clock, publishes what has come due, with or without new errors.
     """
-    stream = decode(topic_stream(spark, source, files_per_batch).filter(F.col("topic").isin(*ERROR_TOPICS)))
-    commits = BatchCommits(spark, out)
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        if commits.committed(batch_id):
-            return
-        attempt = commits.begin(batch_id)
-        now = clock()
-        schedule = retry.error_schedule(readable(batch), limit).select(
+    def process(batch: DataFrame, save) -> None:
+        errors = readable(batch).withColumn("quality_attempt", quality_attempt())
+        saved = save(retry.error_schedule(errors, limit).select(
             "msg_id", F.col("topic").alias("source_topic"), "attempt", "action", "next_attempt", "due_at",
-            "question", "reference_answer")
-        saved = spark.read.parquet(commits.write(schedule, "schedule", attempt))
-        previous = commits.latest("pending")
-        pending = saved.filter(F.col("action") == retry.REQUEUE)
-        if previous:
-            pending = spark.read.schema(SCHEDULE_SCHEMA).parquet(previous).unionByName(pending)
-        due = F.col("due_at") <= F.lit(now).cast("timestamp")
-        commits.write(pending.filter(~due), "pending", attempt)
-        released = pending.filter(due).select(
-            F.lit(REQUESTS).alias("topic"),
-            _json(F.col("question").alias("pregunta"), F.col("reference_answer").alias("respuesta_original"),
-                  F.col("next_attempt").alias("intento"),
-                  _iso(F.lit(now).cast("timestamp")).alias("timestamp")).alias("value"))
-        commits.write(released, "messages", attempt)
-        commits.write(retry.retry_counts(saved), "counts", attempt)
-        commits.write(dead_letters(batch, require_question=False), "dead_letters", attempt)
-        commits.commit(batch_id, attempt)
-
-    return _start(stream, process, checkpoint, trigger)
+            "question", "reference_answer", "quality_attempt"), "schedule")
+        save(retry.retry_counts(saved), "counts")
+        save(dead_letters(batch, require_question=False), "dead_letters")
+
+    return _start(_messages(spark, source, files_per_batch, *ERROR_TOPICS), process, out, checkpoint, trigger)
+
+
+def release_retries(spark: SparkSession, schedule: DataFrame, log: str, publish: Publisher | None = None,
+                    now: dt.datetime | None = None) -> DataFrame:
+    """Publish the scheduled retries that are due and not yet in the release log.
+
+    Returns the retries released by this run.  ``log`` is the folder of the
+    release log, the same for every run; run one release at a time.  A run that
+    was lost before it published is completed by the next one.
+    """
+    commits = BatchCommits(spark, log)
+    run = len(list_names(spark, f"{log}/_commits"))
+    if publish and run:
+        commits.publish(run - 1, publish, "retry", STAGES.index("retry"))
+    now = now or utc_now()
+    due = retry.release_due(schedule.filter(F.col("action") == retry.REQUEUE), now,
+                            commits.read("released", "msg_id BIGINT"))
+    attempt = commits.begin(run)
+    columns = due.select("msg_id", "question", "reference_answer", "next_attempt", "due_at", "quality_attempt")
+    released = spark.read.schema(columns.schema).parquet(commits.write(columns, "released", attempt))
+    commits.write(released.select(*_message(
+        REQUESTS, *_named(PAIR), F.col("next_attempt").alias("intento"),
+        _iso(F.lit(now).cast("timestamp")).alias("timestamp"),
+        F.col("quality_attempt").alias("intentos_calidad"))), "messages", attempt)
+    commits.commit(run, attempt)
+    if publish:
+        commits.publish(run, publish, "retry", STAGES.index("retry"))
+    return released
 
 
 # ----------------------------------------------------------------- upserts
 
-STORE_SCHEMA = ("id BIGINT, question STRING, reference_answer STRING, generated_answer STRING, "
-                "score DOUBLE, attempts INT, created_at TIMESTAMP, updated BOOLEAN")
+LATEST_SCHEMA = ("question STRING, _first_seq BIGINT, _first_ref STRING, _last_seq BIGINT, "
+                 "_last STRUCT<generated_answer: STRING, score: DOUBLE, attempts: INT>, _at TIMESTAMP")
 
 
-def upsert_validated_stream(spark: SparkSession, source: str, store: DataFrame, out: str, checkpoint: str,
-                            clock: Callable[[], dt.datetime] = utc_now,
-                            trigger: dict | None = None, files_per_batch: int | None = None) -> StreamingQuery:
+def upsert_validated_stream(spark: SparkSession, source: str | DataFrame, out: str, checkpoint: str,
+                            clock: Clock = utc_now, trigger: dict | None = None,
+                            files_per_batch: int | None = None) -> StreamingQuery:
     """Apply validated results to the answer store as keyed upserts.
 
-    Each micro-batch reads the latest committed store snapshot (or the
-    initial store), upserts the batch's well-formed messages and commits a
-    complete new snapshot; it never writes over the snapshot it reads.  Bad
-    messages are dead-lettered with a reason; saved and error counts are kept
-    per batch.  A replayed batch finds its commit and changes nothing.
+    Each micro-batch writes one row for each question of its well-formed
+    messages; :func:`current_store` merges them into the store.  Bad messages
+    are dead-lettered with a reason; saved and error counts are kept per batch.
+    A replayed batch finds its commit and changes nothing.
     """
-    stream = decode(topic_stream(spark, source, files_per_batch).filter(F.col("topic") == VALIDATED))
-    commits = BatchCommits(spark, out)
-    initial = store.select("id", "question", "reference_answer", "generated_answer", "score", "attempts",
-                           "created_at", F.lit(False).alias("updated"))
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        if commits.committed(batch_id):
-            return
-        attempt = commits.begin(batch_id)
-        checked = spark.read.parquet(commits.write(
-            store_schema_check(batch, integer_attempts=False).select(
-                "msg_id", "topic", "ok", "reason", "question", "reference_answer", "generated_answer",
-                "score", "attempts"), "checked", attempt))
-        previous = commits.latest("store")
-        base = spark.read.schema(STORE_SCHEMA).parquet(previous) if previous else initial
-        latest = spark.read.parquet(commits.write(latest_per_question(checked.filter(F.col("ok"))),
-                                                  "latest", attempt))
-        merged = merge_latest(base, latest, clock())
-        commits.write(merged, "store", attempt)
-        commits.write(checked.filter(~F.col("ok")).select("msg_id", "topic", "reason"), "dead_letters", attempt)
-        commits.write(checked.agg(F.count_if(F.col("ok")).alias("saved"),
-                                  F.count_if(~F.col("ok")).alias("errors")), "counts", attempt)
-        commits.commit(batch_id, attempt)
-
-    return _start(stream, process, checkpoint, trigger)
+    def process(batch: DataFrame, save) -> None:
+        checked = save(store_schema_check(batch, integer_attempts=False).select(
+            "msg_id", "topic", "ok", "reason", "question", "reference_answer", "generated_answer",
+            "score", "attempts"), "checked")
+        save(latest_per_question(checked.filter(F.col("ok")))
+             .withColumn("_at", F.lit(clock()).cast("timestamp")), "latest")
+        save(checked.filter(~F.col("ok")).select("msg_id", "topic", "reason"), "dead_letters")
+        save(checked.agg(F.count_if(F.col("ok")).alias("saved"), F.count_if(~F.col("ok")).alias("errors")), "counts")
+
+    return _start(_messages(spark, source, files_per_batch, VALIDATED), process, out, checkpoint, trigger)
 
 
 def current_store(spark: SparkSession, out: str, store: DataFrame) -> DataFrame:
-    latest = BatchCommits(spark, out).latest("store")
-    if latest:
-        return spark.read.schema(STORE_SCHEMA).parquet(latest)
-    return store.withColumn("updated", F.lit(False))
+    """The store with all committed upserts; ``updated`` marks their questions."""
+    return merge_latest(store, fold_latest(BatchCommits(spark, out).read("latest", LATEST_SCHEMA)), F.col("_at"))
 
 
 # ------------------------------------------------------ generation, routing
@@ -288,75 +302,64 @@ def current_store(spark: SparkSession, out: str, store: DataFrame) -> DataFrame:
 GENERATION_RESULT_SCHEMA = "msg_id BIGINT, attempt INT, outcome STRING, topic STRING, generated_answer STRING"
 
 
-def generate_answers_stream(spark: SparkSession, source: str, model_responses: DataFrame, out: str,
-                            checkpoint: str, clock: Callable[[], dt.datetime] = utc_now,
-                            trigger: dict | None = None, files_per_batch: int | None = None) -> StreamingQuery:
+def generate_answers_stream(spark: SparkSession, source: str | DataFrame, model: DataFrame | Callable, out: str,
+                            checkpoint: str, clock: Clock = utc_now, trigger: dict | None = None,
+                            files_per_batch: int | None = None, publish: Publisher | None = None,
+                            topic: str = REQUESTS) -> StreamingQuery:
     """Generation stage over the request topic.
 
-    Each readable request gets its recorded outcome for (question, attempt)
-    once; the outcome is committed before its answer or error message is
-    published, and unreadable requests are dead-lettered.  A restarted query
-    resumes after the last committed batch.
+    ``model`` is the log of recorded calls, looked up by (question, attempt), or
+    a generate step such as :func:`~qagauge.operators.generation.live_outcomes`.
+    Each readable request gets its outcome once; it is committed before its
+    answer or error message is published.  Unreadable requests are dead-lettered.
+    Behind a router, ``topic`` is the one it sends unanswered requests to.
     """
-    stream = decode(topic_stream(spark, source, files_per_batch).filter(F.col("topic") == REQUESTS))
-    commits = BatchCommits(spark, out)
+    generate = model if callable(model) else lambda requests: generation.recorded_outcomes(requests, model)
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        if commits.committed(batch_id):
-            return
-        attempt = commits.begin(batch_id)
-        requests = requests_with_question(batch).withColumn("attempt", generation_attempt())
-        called = generation.recorded_outcomes(requests, model_responses)
-        outcomes = called.select(
+    def process(batch: DataFrame, save) -> None:
+        requests = requests_with_question(batch).select(
+            "msg_id", "question", "reference_answer", generation_attempt().alias("attempt"),
+            quality_attempt().alias("quality_attempt"))
+        saved = save(generate(requests).select(
             "msg_id", "attempt", "outcome", generation.outcome_topic().alias("topic"),
             F.when(F.col("outcome") == generation.SUCCESS, F.col("response_text")).alias("generated_answer"),
-            "question", "reference_answer", "error_message")
-        saved = spark.read.parquet(commits.write(outcomes, "results", attempt))
-        commits.write(generation.routed_messages(saved, clock()), "messages", attempt)
-        commits.write(dead_letters(batch), "dead_letters", attempt)
-        commits.commit(batch_id, attempt)
+            "question", "reference_answer", "error_message", "quality_attempt"), "results")
+        save(generation.routed_messages(saved, clock()), "messages")
+        save(dead_letters(batch), "dead_letters")
 
-    return _start(stream, process, checkpoint, trigger)
+    return _start(_messages(spark, source, files_per_batch, topic), process, out, checkpoint, trigger,
+                  publish, "generate")
 
 
 ROUTE_RESULT_SCHEMA = "msg_id BIGINT, question STRING, known BOOLEAN"
-REGISTRY_SCHEMA = ("id BIGINT, question_text STRING, reference_answer STRING, generated_answer STRING, "
-                   "score DOUBLE, access_count INT, created_at TIMESTAMP, updated_at TIMESTAMP")
+HITS_SCHEMA = "_q STRING, _hits BIGINT, _at TIMESTAMP"
 
 
-def route_requests_stream(spark: SparkSession, source: str, store: DataFrame, registry: DataFrame, out: str,
-                          checkpoint: str, clock: Callable[[], dt.datetime] = utc_now,
-                          trigger: dict | None = None, files_per_batch: int | None = None) -> StreamingQuery:
-    """Request routing: known questions bump the registry, new ones go on.
+def route_requests_stream(spark: SparkSession, source: str | DataFrame, store: DataFrame | Callable[[], DataFrame],
+                          out: str, checkpoint: str, clock: Clock = utc_now, trigger: dict | None = None,
+                          files_per_batch: int | None = None, publish: Publisher | None = None) -> StreamingQuery:
+    """Request routing: known questions count in the registry, new ones go on.
 
-    Each micro-batch splits its readable requests by the answer store,
-    commits a new registry snapshot with the batch's known requests counted
-    in, publishes the new requests to generation and dead-letters the rest.
-    Counts are applied once per committed batch, so a restart never counts a
-    request twice.
+    Each micro-batch splits its readable requests by the answer store, writes
+    how often each known question was asked (:func:`current_registry` adds it
+    up), sends the others on to generation under a topic of their own and
+    dead-letters the rest.  Given as a function, the store is read anew for
+    each batch, so an answer stored meanwhile is not paid for again.
     """
-    stream = decode(topic_stream(spark, source, files_per_batch).filter(F.col("topic") == REQUESTS))
-    commits = BatchCommits(spark, out)
+    def process(batch: DataFrame, save) -> None:
+        routed = split_known(requests_with_question(batch), store() if callable(store) else store)
+        saved = save(routed.select("msg_id", "question", "payload", "known"), "results")
+        save(count_requests(saved.filter(F.col("known")), clock()), "hits")
+        save(saved.filter(~F.col("known")).select("msg_id", F.lit(UNANSWERED).alias("topic"),
+                                                  F.col("payload").alias("value")), "messages")
+        save(dead_letters(batch), "dead_letters")
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        if commits.committed(batch_id):
-            return
-        attempt = commits.begin(batch_id)
-        routed = split_known(requests_with_question(batch), store)
-        saved = spark.read.parquet(commits.write(routed.select("msg_id", "question", "payload", "known"),
-                                                 "results", attempt))
-        previous = commits.latest("registry")
-        base = spark.read.schema(REGISTRY_SCHEMA).parquet(previous) if previous else registry
-        bumped = bump_access_counts(base, saved.filter(F.col("known")), clock()).drop("bumped")
-        commits.write(bumped.select(*base.columns), "registry", attempt)
-        commits.write(saved.filter(~F.col("known")).select(F.lit(REQUESTS).alias("topic"),
-                                                           F.col("payload").alias("value")), "messages", attempt)
-        commits.write(dead_letters(batch), "dead_letters", attempt)
-        commits.commit(batch_id, attempt)
-
-    return _start(stream, process, checkpoint, trigger)
+    return _start(_messages(spark, source, files_per_batch, REQUESTS), process, out, checkpoint, trigger,
+                  publish, "route")
 
 
 def current_registry(spark: SparkSession, out: str, registry: DataFrame) -> DataFrame:
-    latest = BatchCommits(spark, out).latest("registry")
-    return spark.read.schema(REGISTRY_SCHEMA).parquet(latest) if latest else registry
+    """The registry with the requests of all committed batches counted in."""
+    hits = BatchCommits(spark, out).read("hits", HITS_SCHEMA).groupBy("_q").agg(
+        F.sum("_hits").alias("_hits"), F.max("_at").alias("_at"))
+    return add_counts(registry, hits).select(*registry.columns)

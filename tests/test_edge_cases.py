@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from qagauge.functions import scores, text, times
 from qagauge.operators import cache, corpus, gating, generation, messages, reports, retry, scoring, store
+from qagauge.operators.ordering import with_positions
 from qagauge.operators.sampling import stratified_sample
 from qagauge.sources.csv_files import read_questions_csv, read_raw_corpus_csv, write_questions_csv
 
@@ -248,3 +249,29 @@ def test_retry_reason_formats_four_decimals(spark):
     df = one_col(spark, [0.41236, -0.25, 0.5], "double")
     assert [r[0] for r in df.select(scores.retry_reason("x")).collect()] == [
         "score_bajo_0.4124", "score_bajo_-0.2500", "score_bajo_0.5000"]
+
+
+def test_raw_csv_in_several_files_is_numbered_without_repeats(spark):
+    folder = tempfile.mkdtemp(prefix="raw-parts-")
+    rows = spark.range(200_000).select(F.lit(1), F.concat(F.lit("title "), "id"), F.lit("content"),
+                                       F.concat(F.lit("answer "), "id"))
+    rows.repartition(5).write.mode("append").option("header", "false").csv(folder)
+    got = read_raw_corpus_csv(spark, folder).cache()
+    assert got.agg(F.count("*"), F.min("line_no"), F.max("line_no"), F.count_distinct("line_no"),
+                   F.count_distinct("title")).first()[:] == (200_000, 1, 200_000, 200_000, 200_000)
+    files = sorted(n for n in os.listdir(folder) if n.startswith("part-"))
+    with open(f"{folder}/{files[1]}", encoding="utf-8") as second, \
+            open(f"{folder}/{files[0]}", encoding="utf-8") as first:
+        position = len(first.readlines()) + 1
+        assert got.filter(F.col("line_no") == position).first().title == second.readline().split(",")[1]
+
+
+@pytest.mark.parametrize("prefix", ["", "s3a://a-bucket/a-rather-long-folder/part-"])
+def test_text_keys_are_numbered_in_byte_order(spark, prefix):
+    texts = [None, "", prefix, *(prefix + t for t in ("a", "ab", "a\x00", "é", "z", "\U0001f600", "0", "00"))]
+    df = spark.createDataFrame([(t, i) for i, t in enumerate(texts * 30)], "t string, i int").repartition(7)
+    got = with_positions(df, ["t", "i"]).orderBy("position").collect()
+    want = sorted(((t, i) for i, t in enumerate(texts * 30)),
+                  key=lambda r: (r[0] is not None, (r[0] or "").encode(), r[1]))
+    assert [(r.t, r.i) for r in got] == want
+    assert [r.position for r in got] == list(range(1, len(want) + 1))

@@ -106,3 +106,27 @@ def test_live_generation_calls_once_per_distinct_question(spark, sf001):
     with open(log, encoding="utf-8") as f:
         calls = f.read().splitlines()
     assert len(calls) == len(got) == len({r.question for r in got})
+
+
+class OneBadPrompt(CountingClient):
+    """A made-up model for the test that fails on one prompt."""
+
+    def __call__(self, prompts):
+        answers = super().__call__(prompts)
+        if "question 40" in prompts:
+            raise RuntimeError("simulated outage")
+        return answers
+
+
+def test_one_failing_prompt_leaves_the_other_answers(spark):
+    import os
+    import tempfile
+
+    from qagauge.operators.generation import generate_with_client
+
+    log = os.path.join(tempfile.mkdtemp(prefix="calls-"), "calls.txt")
+    prompts = spark.range(64).selectExpr("concat('question ', id) AS prompt").coalesce(1)
+    got = {r.prompt: r.status_code for r in generate_with_client(prompts, lambda: OneBadPrompt(log)).collect()}
+    assert [p for p, status in got.items() if status != 200] == ["question 40"]
+    with open(log, encoding="utf-8") as f:
+        assert sorted(f.read().splitlines()) == sorted(got)

@@ -41,3 +41,33 @@ def test_open_table_gives_an_empty_typed_frame_when_absent(spark):
     missing = tempfile.mkdtemp(prefix="tables-") + "/answer_store"
     df = open_table(spark, missing, "answer_store")
     assert df.count() == 0 and df.columns[:2] == ["id", "question"]
+
+
+@pytest.fixture
+def no_size_based_broadcast(spark):
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_sampling_leaves_texts_where_they_are(spark, sf001, no_size_based_broadcast):
+    from qagauge.plans import corpus
+    plan = _plan(corpus.stratified_sample(spark, sf001))
+    assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan
+
+
+def test_snapshots_do_not_join_on_the_topic_alone(spark, sf001, no_size_based_broadcast):
+    from qagauge.plans import messages
+    joins = [line for line in _plan(messages.progress_snapshots(spark, sf001)).split("\n") if "Join" in line]
+    assert len(joins) == 1 and "_bucket" in joins[0]
+
+
+def test_quality_report_runs_its_pipeline_once(spark, sf001):
+    from qagauge.plans import quality
+    # The corpus, the recorded calls, and the vectors of both texts.
+    assert _plan(quality.answer_quality_report(spark, sf001)).count("FileScan parquet") == 4

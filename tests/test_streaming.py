@@ -113,3 +113,66 @@ def test_routing_restart_counts_each_request_once(spark, sf001, split_log):
     expected = {r.id: r.access_count + (r["count"] or 0)
                 for r in old.join(known, old.question_text == known.question, "left").collect()}
     assert got == expected
+
+
+def test_stages_close_the_cycle_through_published_messages(spark, sf001):
+    """Generate, gate, retry and store only see each other's messages, and end
+    every fresh request as the bounded rounds of the batch job do."""
+    import datetime as dt
+    from collections import Counter
+
+    from qagauge.operators.messages import decode
+    from qagauge.plans import generation
+    from qagauge.sources.topics import TopicLog
+    from qagauge.streaming import jobs
+    from qagauge.streaming.commits import BatchCommits
+
+    root = tempfile.mkdtemp(prefix="cycle-")
+    log, now = f"{root}/log", {"trigger": {"availableNow": True}}
+    fresh = decode(read_table(spark, sf001, "topic_log").filter("topic = 'preguntas-nuevas'")).filter(
+        "parsed AND n_intentos = 0 AND question IS NOT NULL AND original_answer IS NOT NULL")
+    # Made for the test: the fresh requests as a producer sends them, without counters.
+    sent = fresh.select("msg_id", "topic", F.to_json(F.struct(
+        F.col("question").alias("pregunta"), F.col("original_answer").alias("respuesta_original"))).alias("value"))
+    publish = TopicLog(log)
+    publish(sent, "fresh", 7)
+    publish(sent, "fresh", 7)
+    calls, vectors = (read_table(spark, sf001, name) for name in ("model_responses", "text_vectors"))
+    releases = []
+    for _ in range(4):
+        jobs.generate_answers_stream(spark, log, calls, f"{root}/generate", f"{root}/generate-at",
+                                     publish=publish, **now).awaitTermination()
+        jobs.score_gate_stream(spark, log, vectors, f"{root}/gate", f"{root}/gate-at", publish=publish,
+                               max_attempts=3, **now).awaitTermination()
+        jobs.error_retry_stream(spark, log, f"{root}/errors", f"{root}/errors-at", **now).awaitTermination()
+        schedule = BatchCommits(spark, f"{root}/errors").read("schedule", jobs.SCHEDULE_SCHEMA)
+        later = jobs.utc_now() + dt.timedelta(days=1)
+        releases.append(jobs.release_retries(spark, schedule, f"{root}/releases", publish, later).count())
+    assert releases[0] > 0 and releases[-1] == 0
+    jobs.upsert_validated_stream(spark, log, f"{root}/store", f"{root}/store-at", **now).awaitTermination()
+
+    gate = BatchCommits(spark, f"{root}/gate").read(
+        "results", "question STRING, status STRING, intentos_realizados INT, score DOUBLE")
+    made = BatchCommits(spark, f"{root}/generate").read("results", "question STRING, outcome STRING, attempt INT")
+    ends = [(r.question, r.status, r.intentos_realizados) for r in gate.filter("status <> 'retry'").collect()]
+    ends += [(r.question, "dropped", r.attempt)
+             for r in made.filter("outcome IN ('empty', 'unknown')").collect()]
+    ends += [(r.question, "exhausted", r.attempt) for r in schedule.filter("action = 'discard'").collect()]
+    rounds = generation.feedback_loop(spark, sf001, output=f"{root}/rounds")
+    want = rounds.join(fresh.select("msg_id", "question"), "msg_id").collect()
+    assert Counter(ends) == Counter((r.question, r.status, r.final_attempt) for r in want)
+    assert {s for _, s, _ in ends} >= {"validated", "rejected", "dropped"}
+
+    store = jobs.current_store(spark, f"{root}/store", read_table(spark, sf001, "answer_store"))
+    batch = spark.read.parquet(f"{root}/rounds/answer_store")
+    columns = ["question", "score", "attempts"]
+    assert_same_rows(store.select(columns).collect(), batch.select(columns).collect())
+
+
+def test_due_retries_are_published_once(spark, sf001):
+    from qagauge.plans import messages
+    log = tempfile.mkdtemp(prefix="releases-") + "/log"
+    first, second = (messages.release_due_retries(spark, sf001, log=log).count() for _ in range(2))
+    published = spark.read.option("recursiveFileLookup", "true").parquet(f"{log}/topic_log")
+    assert first == second == published.count() > 0
+    assert published.select("msg_id").distinct().count() == first
