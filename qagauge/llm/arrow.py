@@ -8,17 +8,17 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import _parse_datatype_string
+from pyspark.sql.types import StructType, _parse_datatype_string
 
 
 def map_batches(df: DataFrame, make: Callable[[], Callable[[pa.RecordBatch], Iterator[dict]]],
-                schema: str) -> DataFrame:
+                schema: str | StructType) -> DataFrame:
     """Apply a function to every batch of ``df``.
 
     ``make`` runs once per task and returns the function, which yields dicts of
     equally long columns in the order of ``schema``.
     """
-    fields = to_arrow_schema(_parse_datatype_string(schema))
+    fields = to_arrow_schema(_parse_datatype_string(schema) if isinstance(schema, str) else schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = make()
@@ -31,7 +31,7 @@ def map_batches(df: DataFrame, make: Callable[[], Callable[[pa.RecordBatch], Ite
 
 def record_batch(columns: dict, fields: pa.Schema) -> pa.RecordBatch:
     """Columns as a batch of the given schema."""
-    arrays = [c if isinstance(c, pa.Array) and c.type == f.type else pa.array(c, type=f.type)
+    arrays = [c.cast(f.type) if isinstance(c, pa.Array) else pa.array(c, type=f.type)
               for c, f in zip(columns.values(), fields)]
     return pa.RecordBatch.from_arrays(arrays, schema=fields)
 

@@ -19,7 +19,8 @@ text rather than one per pair.  No link between different sets is lost.
 
 Defined results: texts without words or null have an empty set and stay alone;
 texts with fewer words than an n-gram have their whole word sequence as one;
-repeated rows are copies; an empty table gives an empty result.
+repeated rows are copies; rows without an id are left out; an empty table gives
+an empty result.
 """
 
 from __future__ import annotations
@@ -227,7 +228,10 @@ def tree_links(sets: list[tuple[int, ...]], sizes: list[int], percent: int = PER
 
 
 def similar_texts(docs: DataFrame, length: int = LENGTH, percent: int = PERCENT) -> DataFrame:
-    """doc_id, n_shingles and component_id of every row of ``docs(doc_id, text)``."""
+    """doc_id, n_shingles, component_id and set signature of every row of ``docs(doc_id, text)``.
+
+    Rows of one id count as one document, which has the links of all its texts.
+    """
     spark = docs.sparkSession
     folder = run_dir(spark, "ngram-join")
     sets = written(shared_sets(docs, length, percent), f"{folder}/sets")
@@ -277,4 +281,5 @@ def similar_texts(docs: DataFrame, length: int = LENGTH, percent: int = PERCENT)
     components = connected_components(links)
     joined = classes.join(components.withColumnRenamed("node", "first_id"), "first_id", "left")
     named = joined.select(*kind, F.coalesce("component", "first_id").alias("class_id"))
-    return sets.join(named, kind, "left").select("doc_id", "n_shingles", F.coalesce("class_id", "doc_id").alias("component_id"))
+    return sets.join(named, kind, "left").select("doc_id", "n_shingles", F.coalesce("class_id", "doc_id").alias("component_id"),
+                                               "signature")

@@ -7,8 +7,9 @@ id and place stays.  Later ones go where they stand in a run of such units of
 ``min_words`` words or more; a short line that many texts share by chance or
 custom therefore stays.
 
-Defined results: a null text stays null and an empty one empty; rows with the
-same id count as one document, and rows without an id are left as they are; a
+Defined results: a null text stays null and an empty one empty; a unit at the
+same place of two rows with the same id stays in both, and rows without an id
+are left as they are; a
 text whose every unit occurs earlier becomes empty.
 """
 
@@ -47,8 +48,13 @@ def units(block: Block, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarra
     return words.row[start], start, size, mix64(np.add.reduceat(value, start) + size.astype(np.uint64))
 
 
+def unit_marks(unit: np.ndarray, key: np.ndarray) -> np.ndarray:
+    """A unit's number in its text and half its digest, which tells texts of one id apart."""
+    return (unit.astype(np.int64) << 32) | (key & np.uint64(0xFFFFFFFF)).astype(np.int64)
+
+
 def later_units(docs: DataFrame) -> DataFrame:
-    """(doc_id, unit) of every unit that occurs earlier, units counted per text."""
+    """(doc_id, mark) of every unit that occurs earlier, units counted per text."""
     buckets = 4 * shuffle_partitions(docs.sparkSession)
 
     def deal():
@@ -78,11 +84,11 @@ def later_units(docs: DataFrame) -> DataFrame:
         later = places[(places["doc"] != lowest["doc"]) | (places["unit"] != lowest["unit"])]
         known = [np.frombuffer(x.as_buffer(), _PLACE) for x in table.column("known")]
         later = np.concatenate([later, *known])
-        yield {"doc_id": np.ascontiguousarray(later["doc"]), "unit": np.ascontiguousarray(later["unit"])}
+        yield {"doc_id": np.ascontiguousarray(later["doc"]), "mark": unit_marks(later["unit"], later["key"])}
 
     dealt = map_batches(docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(
         F.col("doc_id").cast("long"), F.col("text").cast("string")), deal, "bucket int, places binary, known binary")
-    return map_groups(dealt, "bucket", compare, "doc_id long, unit int")
+    return map_groups(dealt, "bucket", compare, "doc_id long, mark long")
 
 
 def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS, keep_columns: bool = False) -> DataFrame:
@@ -92,7 +98,7 @@ def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS, keep_columns: bo
     ranges as byte offsets [start, stop) into the original UTF-8 text; with
     ``keep_columns`` the other columns of ``docs`` instead of the last two.
     """
-    found = written(later_units(docs).groupBy("doc_id").agg(F.collect_set("unit").alias("later")),
+    found = written(later_units(docs).groupBy("doc_id").agg(F.collect_set("mark").alias("later")),
                     run_dir(docs.sparkSession, "later-units"))
     others = [c for c in docs.columns if c not in ("doc_id", "text")] if keep_columns else []
     texts = (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.struct(F.lit(0), *others).alias("others"))
@@ -103,16 +109,17 @@ def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS, keep_columns: bo
         def work(batch):
             later = batch.column("later")
             for block in blocks(batch.column("text")):
-                words = scan(block)
-                row, first, size, _ = units(block, words)
+                words = scan(block, lower=True)
+                row, first, size, key = units(block, words)
                 cuts = np.searchsorted(row, np.arange(block.rows + 1))
+                marks = unit_marks(np.arange(len(row)) - cuts[row], key)
                 kept, spans, lost = [], [], []
                 for k in range(block.rows):
                     whole = block.data[block.offsets[k]:block.offsets[k + 1]].tobytes()
-                    seen, own = later[block.first + k].as_py(), []
-                    if seen:
+                    seen, own = later[block.first + k].values, []
+                    if seen is not None:
                         marked = np.zeros(cuts[k + 1] - cuts[k] + 2, dtype=np.int8)
-                        marked[np.array(seen) + 1] = 1
+                        marked[1:-1] = np.isin(marks[cuts[k]:cuts[k + 1]], seen.to_numpy())
                         edges = np.flatnonzero(np.diff(marked)).reshape(-1, 2) + cuts[k]
                         for a, z in edges:
                             n = int(size[a:z].sum())

@@ -17,6 +17,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -198,12 +199,13 @@ def train(sequences_: list[np.ndarray], labels: list[int], rounds: int = 150, ra
 
 def quality_rules(docs: DataFrame, model: LineField, min_words: int = MIN_WORDS,
                   max_repeat_percent: int = MAX_REPEAT_PERCENT,
-                  min_content_share: float = MIN_CONTENT_SHARE) -> DataFrame:
+                  min_content_share: float = MIN_CONTENT_SHARE, keep_columns: bool = False) -> DataFrame:
     """Judge every document of ``docs(doc_id, text)``; one row each.
 
     ``n_repeat_words`` counts the words that lie in a three-word window which
     the text holds twice or more.  ``content_share`` is the share of words in
-    lines labelled content.
+    lines labelled content.  With ``keep_columns`` the result holds the rows
+    worth keeping instead, with the columns of ``docs``.
     """
 
     def make():
@@ -230,14 +232,21 @@ def quality_rules(docs: DataFrame, model: LineField, min_words: int = MIN_WORDS,
                     content[r] = int(np.dot(model.label(scores[a:z]), line_words[a:z])) if z > a else 0
                 share = np.array(content) / np.maximum(n_words, 1)
                 failed = (n_words < min_words) | (100 * repeats > max_repeat_percent * n_words)
+                kept = ~failed & (share >= min_content_share)
+                if keep_columns:
+                    yield {"whole": batch.column("whole").slice(block.first, n).filter(pa.array(kept))}
+                    continue
                 yield {"doc_id": batch.column("doc_id").slice(block.first, n), "n_words": n_words,
                        "word_chars": chars.astype(np.int64),
                        "n_symbols": marks[block.offsets[1:]] - marks[block.offsets[:-1]],
                        "n_dup_lines": np.bincount(row[repeated], minlength=n), "n_repeat_words": repeats,
                        "base_failed": failed, "content_share": share,
-                       "kept": ~failed & (share >= min_content_share)}
+                       "kept": kept}
         return work
 
+    if keep_columns:
+        whole = docs.select(F.col("text").cast("string"), F.struct(*docs.columns).alias("whole"))
+        return map_batches(whole, make, whole.select("whole").schema).select("whole.*")
     return map_batches(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")), make,
                        "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
                        "n_repeat_words long, base_failed boolean, content_share double, kept boolean")

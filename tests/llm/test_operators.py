@@ -234,3 +234,10 @@ def test_near_vectors_equal_brute_force(spark):
 
 def test_tokenizer_folder_is_a_setting():
     assert bpe.default_ranks_path().startswith(os.environ["TOKENIZER_DIR"])
+
+
+def test_texts_of_one_id_lose_only_their_own_repeats(spark):
+    # Made-up texts: the second row of id 2 repeats document 1, the first one does not.
+    texts = [(1, BASE), (2, "A new text. " + BASE[::-1]), (2, BASE), (None, BASE)]
+    got = passages.remove_repeats(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert sorted(r.text for r in got) == sorted([BASE, texts[1][1], "", BASE])
