@@ -11,21 +11,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qagauge.llm import bpe, jaccard, mixing, passages, quality
+from qagauge.llm.arrow import written
 from qagauge.llm.queries import read
 from qagauge.session import prepare, run_dir
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep documents that pass the quality rules."""
+    """Keep documents that pass the quality rules; each row is judged by its own text."""
     model = quality.fit_line_field(docs, read(spark, data_dir, "labels"))
-    kept = quality.quality_rules(docs, model).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    return quality.quality_rules(docs, model, keep_columns=True)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document of lowest id of each group of near-duplicates."""
-    copies = jaccard.similar_texts(docs).where("component_id <> doc_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep the document of lowest id of each group of near-duplicates.
+
+    Rows that repeat an id and its text count once.  An id with different texts
+    can't tell which of them is a copy, so each of its texts stays; so do rows
+    without an id.
+    """
+    ids = written(jaccard.similar_texts(docs).groupBy("doc_id").agg(
+        F.min(F.expr("component_id <> doc_id")).alias("copy"), F.count("*").alias("times"),
+        F.expr("min(signature) <> max(signature)").alias("differs"),
+    ).where("copy OR times > 1"), run_dir(spark, "similar-ids"))
+    once = docs.join(ids.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    repeated = docs.join(ids.where("times > 1 AND (differs OR NOT copy)").select("doc_id"), "doc_id", "left_semi")
+    return once.unionByName(repeated.select(docs.columns).dropDuplicates(["doc_id", "text"]))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
