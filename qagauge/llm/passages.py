@@ -68,7 +68,9 @@ def later_units(docs: DataFrame) -> DataFrame:
                 places = places[np.lexsort((places["unit"], places["doc"], key))]
                 first = np.ones(len(row), dtype=bool)
                 first[1:] = places["key"][1:] != places["key"][:-1]
-                here, places = places[~first], places[first]
+                lowest = places[first][np.cumsum(first) - 1]
+                here = places[(places["doc"] != lowest["doc"]) | (places["unit"] != lowest["unit"])]
+                places = places[first]
                 bucket = ((places["key"] >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int32)
                 used, start = np.unique(bucket, return_index=True)
                 if len(used):

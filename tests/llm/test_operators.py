@@ -241,3 +241,9 @@ def test_texts_of_one_id_lose_only_their_own_repeats(spark):
     texts = [(1, BASE), (2, "A new text. " + BASE[::-1]), (2, BASE), (None, BASE)]
     got = passages.remove_repeats(spark.createDataFrame(texts, "doc_id long, text string")).collect()
     assert sorted(r.text for r in got) == sorted([BASE, texts[1][1], "", BASE])
+
+
+@pytest.mark.parametrize("parts", [1, 2])
+def test_equal_rows_of_one_id_keep_their_text(spark, parts):
+    rows = spark.createDataFrame([(1, BASE), (1, BASE)], "doc_id long, text string").repartition(parts)
+    assert [r.text for r in passages.remove_repeats(rows).collect()] == [BASE, BASE]
