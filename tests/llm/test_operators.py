@@ -247,3 +247,26 @@ def test_texts_of_one_id_lose_only_their_own_repeats(spark):
 def test_equal_rows_of_one_id_keep_their_text(spark, parts):
     rows = spark.createDataFrame([(1, BASE), (1, BASE)], "doc_id long, text string").repartition(parts)
     assert [r.text for r in passages.remove_repeats(rows).collect()] == [BASE, BASE]
+
+
+def test_passages_inside_sentences_are_cut_to_the_word(spark):
+    # Made-up texts: random words, with stretches copied from anywhere to anywhere; the last two have no blanks.
+    rng = np.random.default_rng(5)
+    texts = [[f"v{k}" for k in rng.integers(0, 5000, 150)] for _ in range(40)]
+    for _ in range(60):
+        (a, b), (i, j), n = rng.integers(0, 40, 2), rng.integers(0, 100, 2), rng.integers(15, 50)
+        texts[a][i:i + n] = texts[b][j:j + n]
+    seen, wanted = {}, []
+    for d, words in enumerate(texts):
+        cut = set()
+        for k in range(len(words) - 24):
+            doc, place = seen.setdefault(tuple(words[k:k + 25]), (d, k))
+            if doc != d or k >= place + 25:
+                cut.update(range(k, k + 25))
+        wanted.append([w for k, w in enumerate(words) if k not in cut])
+    signs = "".join(map(chr, rng.permutation(np.arange(0x4E00, 0x4E00 + 300))))
+    rows = [(d, " ".join(words)) for d, words in enumerate(texts)] + [(50, signs[:200]), (51, signs[200:] + signs[50:100])]
+    got = {r.doc_id: r.text for r in passages.remove_repeats(
+        spark.createDataFrame(rows, "doc_id long, text string").repartition(5)).collect()}
+    assert [got[d].split() for d in range(40)] == wanted and sum(map(len, wanted)) < 40 * 150
+    assert (got[50], got[51]) == (signs[:200], signs[200:])
