@@ -1,20 +1,24 @@
-"""Scoring texts with an interpolated modified Kneser-Ney model of word pairs.
-
-Counting runs in Spark: every pair of neighbouring words goes to the task of
-its first word, where equal pairs are summed; the number of different words
-before a word goes to the task of that word.  Each task stores its part of the
-model as sorted arrays of hashes with their counts.  Scoring tasks map these
-files into memory and look their sorted words and pairs up, so a task holds the
-pages it touches, not the model.
+"""Scoring texts with an interpolated modified Kneser-Ney model of three words.
+
+Counting runs in Spark: every run of three words goes to the task of its first
+two, where equal runs are summed; the number of different words before a pair
+goes to the task of the pair's first word, and the number of different words
+before a word to the task of that word.  Runs are counted in several passes over
+the texts, each for a share of the middle words, so that the exchanges of one
+pass at a time take disk space.  Each task stores its part of the model as sorted
+arrays of hashes with their counts.  Scoring tasks map these files into memory
+and look their sorted words and runs up, so a task holds the pages it touches,
+not the model.
 
 The model's folder must be one that every worker can open as files: the shared
 folder of the session when that is a mounted one, or another mounted folder
 given as ``folder``.
 
-The probability of word w after v takes a discount from the pair's count by
+The probability of word w after u and v takes a discount from the run's count by
 whether it was seen once, twice or more often, and gives what that frees to the
-share of different words that w follows, which in turn is smoothed the same way
-with a uniform share for unseen words.
+probability after v alone.  That one goes by the number of different words before
+the pair and is smoothed the same way with the share of different words that w
+follows, which in turn is smoothed with a uniform share for unseen words.
 
 Defined results: A-Z count as lower case; a null or empty text is its end
 alone; with nothing to learn from every word has the uniform share of one
@@ -26,6 +30,7 @@ from __future__ import annotations
 import os
 import uuid
 from dataclasses import asdict, dataclass
+from functools import reduce
 from urllib.parse import unquote, urlparse
 
 import numpy as np
@@ -33,11 +38,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import run_dir, shuffle_partitions
-from .arrow import map_batches, map_groups
+from .arrow import map_batches, map_groups, written
 from .words import Block, blocks, mix64, scan
 
 COUNT_BYTES = 8 << 20
 SCORE_BYTES = 4 << 20
+PASSES = 4
 
 _U = np.uint64
 _ID = ~_U(255)  # word ids leave the lowest byte to a count
@@ -45,7 +51,7 @@ START, END = _U(1 << 8), _U(2 << 8)
 
 
 @dataclass(frozen=True)
-class PairModel:
+class SequenceModel:
     """Where a model lies and its corpus-wide figures."""
 
     folder: str
@@ -53,6 +59,7 @@ class PairModel:
     tokens: int = 0
     words: int = 0
     pairs: int = 0
+    triple_discounts: tuple[float, float, float] = (0.0, 0.0, 0.0)
     pair_discounts: tuple[float, float, float] = (0.0, 0.0, 0.0)
     word_discounts: tuple[float, float, float] = (0.0, 0.0, 0.0)
     freed_words: float = 0.0
@@ -81,12 +88,23 @@ def token_pairs(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return row, before, token
 
 
+def words_earlier(row: np.ndarray, before: np.ndarray) -> np.ndarray:
+    """The word before the previous word of every token."""
+    earlier = np.concatenate([[START], before[:-1]]).astype(np.uint64)
+    earlier[1:][row[1:] != row[:-1]] = START
+    return earlier
+
+
+def _pass(ids: np.ndarray) -> np.ndarray:
+    return ((ids >> _U(8)) % _U(PASSES)).astype(np.int64)
+
+
 def _part(ids: np.ndarray, parts: int) -> np.ndarray:
     return ((ids >> _U(32)) * _U(parts) >> _U(32)).astype(np.int64)
 
 
 def _pair_keys(before: np.ndarray, token: np.ndarray) -> np.ndarray:
-    return mix64(before * _U(0x9E3779B97F4A7C15) + token)
+    return mix64(before * _U(0x9E3779B97F4A7C15) + token) & _ID
 
 
 def _with_counts(ids: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -115,6 +133,27 @@ def _save(folder: str, name: str, **columns: np.ndarray) -> None:
         os.replace(draft, os.path.join(folder, f"{name}-{kind}.npy"))
 
 
+def _save_packed(folder: str, name: str, part: int, keys: np.ndarray, codes: np.ndarray, values: np.ndarray) -> None:
+    """Write keys with a code of one byte each; the values of those with code 0 go to a table of their own."""
+    order = np.argsort(keys)
+    keys, codes = keys[order], codes[order]
+    _save(folder, f"{name}-{part}", packed=keys | codes.astype(np.uint64))
+    if not codes.all():
+        _save(folder, f"{name}-large-{part}", keys=keys[codes == 0], counts=values[order][codes == 0])
+
+
+def _sums_and_kinds(start: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """Of each group of counts the sum, and how many are 1, 2 and more."""
+    return np.stack([np.add.reduceat(x.astype(np.int64), start) for x in (count, count == 1, count == 2, count > 2)], axis=1)
+
+
+def _context_codes(kinds: np.ndarray) -> np.ndarray:
+    """Sums and kinds in one byte where they are small and no count is over 3, else 0."""
+    total, once, twice, more = kinds.T
+    small = (once < 8) & (twice < 4) & (more < 8) & (total == once + 2 * twice + 3 * more)
+    return np.where(small, once | (twice << 3) | (more << 5), 0)
+
+
 def _count_kinds(counts: np.ndarray) -> np.ndarray:
     """How many counts are 1, 2, 3 and 4."""
     return np.bincount(np.minimum(counts, 5), minlength=6)[1:5].astype(np.int64)
@@ -133,82 +172,122 @@ def discounts(kinds) -> tuple[float, float, float]:
     return tuple(d if 0 < d < k else 0.5 for k, d in enumerate(found, 1))
 
 
-def count_pairs(docs: DataFrame, folder: str | None = None) -> PairModel:
-    """Learn a model from all rows of ``docs(text)``."""
+def count_pairs(docs: DataFrame, folder: str | None = None) -> SequenceModel:
+    """Learn a model of runs of up to three words from all rows of ``docs(text)``."""
     spark = docs.sparkSession
     folder = mounted(folder or run_dir(spark, "pair-model"))
     os.makedirs(folder, exist_ok=True)
     # Every part sends a packet to every other, so there are no more parts than tasks.
     parts = shuffle_partitions(spark)
 
-    def deal():
-        def work(batch):
-            for block in blocks(batch.column("text"), COUNT_BYTES):
-                _, before, token = token_pairs(block)
-                order = np.lexsort((token, before))
-                before, token = before[order], token[order]
-                first = np.ones(len(token), dtype=bool)
-                first[1:] = (before[1:] != before[:-1]) | (token[1:] != token[:-1])
-                at = np.flatnonzero(first)
-                counts = np.diff(np.append(at, len(token)))
-                packed = _with_counts(token[at], counts)
-                context = np.repeat(before[at], -(-counts // 255))
-                own, start = np.unique(context, return_index=True)
-                length = np.diff(np.append(start, len(context)))
-                used, edge = np.unique(_part(own, parts), return_index=True)
-                yield {"part": used, "context": [x.tobytes() for x in np.split(own, edge[1:])],
-                       "length": [x.astype("<u4").tobytes() for x in np.split(length, edge[1:])],
-                       "token": [x.tobytes() for x in np.split(packed, start[edge[1:]])]}
-        return work
-
-    def sum_pairs(table):
-        name = table.column("part")[0].as_py()
-        context, length, token = (np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in table.column(c)])
-                                  for c, kind in (("context", "<u8"), ("length", "<u4"), ("token", "<u8")))
-        context = np.repeat(context, length)
+    def packets(context, token, counts, **more):
+        """Rows for the tasks of the contexts, which ascend; ``more`` has a value for each context."""
+        packed = _with_counts(token, counts)
+        context = np.repeat(context, -(-counts // 255))
+        own, start = np.unique(context, return_index=True)
+        length = np.diff(np.append(start, len(context)))
+        used, edge = np.unique(_part(own, parts), return_index=True)
+        return {"part": used, "context": [x.tobytes() for x in np.split(own, edge[1:])],
+                "length": [x.astype("<u4").tobytes() for x in np.split(length, edge[1:])],
+                "token": [x.tobytes() for x in np.split(packed, start[edge[1:]])],
+                **{c: [x.tobytes() for x in np.split(v, edge[1:])] for c, v in more.items()}}
+
+    def received(table, other):
+        """Summed counts of each context and token, in order, and the contexts with their other values as sent."""
+        own, length, token, values = (np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in table.column(c)])
+                                      for c, kind in (("context", "<u8"), ("length", "<u4"), ("token", "<u8"), (other, "<u8")))
+        context = np.repeat(own, length)
         count, token = (token & _U(255)).astype(np.int64), token & _ID
         order = np.lexsort((token, context))
         context, token, count = context[order], token[order], count[order]
         first = np.flatnonzero(np.concatenate([[True], (context[1:] != context[:-1]) | (token[1:] != token[:-1])]))
-        context, token, count = context[first], token[first], np.add.reduceat(count, first)
-        keys = _pair_keys(context, token)
-        order = np.argsort(keys)
-        _save(folder, f"pairs-{name}", keys=keys[order], counts=np.minimum(count[order], 2 ** 32 - 1).astype("<u4"))
-        own, start = np.unique(context, return_index=True)
-        kinds = np.stack([np.add.reduceat(count, start)] + [np.add.reduceat(m.astype(np.int64), start)
-                                                            for m in (count == 1, count == 2, count > 2)], axis=1)
-        _save(folder, f"contexts-{name}", keys=own, counts=kinds)
-        stats = np.concatenate([[count.sum(), len(count)], _count_kinds(count)]).astype(np.int64)
-        words, before = np.unique(token, return_counts=True)
-        packed = _with_counts(words, before)
-        used, edge = np.unique(_part(packed, parts), return_index=True)
-        yield {"part": used, "token": [x.tobytes() for x in np.split(packed, edge[1:])],
-               "stats": [stats.tobytes()] + [None] * (len(used) - 1)}
+        return context[first], token[first], np.add.reduceat(count, first), own, values
+
+    def deal(number):
+        def make():
+            def work(batch):
+                for block in blocks(batch.column("text"), COUNT_BYTES):
+                    row, before, token = token_pairs(block)
+                    mine = _pass(before) == number
+                    if not mine.any():
+                        continue
+                    earlier, before, token = words_earlier(row, before)[mine], before[mine], token[mine]
+                    context = _pair_keys(earlier, before)
+                    order = np.lexsort((token, context))
+                    context, before, token = context[order], before[order], token[order]
+                    first = np.ones(len(token), dtype=bool)
+                    first[1:] = (context[1:] != context[:-1]) | (token[1:] != token[:-1])
+                    at = np.flatnonzero(first)
+                    _, start = np.unique(context, return_index=True)
+                    yield packets(context[at], token[at], np.diff(np.append(at, len(token))), middle=before[start])
+            return work
+        return make
+
+    def sum_triples(number):
+        def work(table):
+            part = number * parts + table.column("part")[0].as_py()
+            context, token, count, sent, middle = received(table, "middle")
+            _save_packed(folder, "triples", part, _pair_keys(context, token), np.where(count < 256, count, 0), count)
+            own, start = np.unique(context, return_index=True)
+            kinds = _sums_and_kinds(start, count)
+            _save_packed(folder, "pair-contexts", part, own, _context_codes(kinds), kinds)
+            _, at = np.unique(sent, return_index=True)
+            middle = middle[at]
+            words, times = _sums(middle, kinds[:, 0])
+            before = np.repeat(middle, np.diff(np.append(start, len(context))))
+            order = np.lexsort((token, before))
+            before, token = before[order], token[order]
+            first = np.flatnonzero(np.concatenate([[True], (before[1:] != before[:-1]) | (token[1:] != token[:-1])]))
+            rows = packets(before[first], token[first], np.diff(np.append(first, len(token))), times=times.astype(np.uint64))
+            yield rows | {"stats": [_count_kinds(count).tobytes()] + [None] * (len(rows["part"]) - 1)}
+        return work
+
+    def sum_pairs(number):
+        def work(table):
+            part = number * parts + table.column("part")[0].as_py()
+            context, token, count, sent, times = received(table, "times")
+            _save_packed(folder, "pairs", part, _pair_keys(context, token), np.where(count < 256, count, 0), count)
+            own, start = np.unique(context, return_index=True)
+            times = _sums(sent, times.astype(np.int64))[1]
+            _save(folder, f"contexts-{part}", keys=own, counts=np.column_stack([_sums_and_kinds(start, count), times]))
+            triples = sum((np.frombuffer(x.as_buffer(), "<i8") for x in table.column("stats") if x.is_valid), np.zeros(4, np.int64))
+            stats = np.concatenate([[times.sum(), len(count)], _count_kinds(count), triples]).astype(np.int64)
+            words, before = np.unique(token, return_counts=True)
+            packed = _with_counts(words, before)
+            used, edge = np.unique(_part(packed, parts), return_index=True)
+            yield {"part": used, "token": [x.tobytes() for x in np.split(packed, edge[1:])],
+                   "stats": [stats.tobytes()] + [None] * (len(used) - 1)}
+        return work
 
     def sum_words(table):
         name = table.column("part")[0].as_py()
         token = np.concatenate([np.frombuffer(x.as_buffer(), "<u8") for x in table.column("token")])
         words, before = _sums(token & _ID, (token & _U(255)).astype(np.int64))
         _save(folder, f"words-{name}", keys=words, counts=before)
-        stats = sum((np.frombuffer(x.as_buffer(), "<i8") for x in table.column("stats") if x.is_valid), np.zeros(6, np.int64))
+        stats = sum((np.frombuffer(x.as_buffer(), "<i8") for x in table.column("stats") if x.is_valid), np.zeros(10, np.int64))
         yield {"stats": [[*stats.tolist(), len(words), *_count_kinds(before).tolist(), int((before > 2).sum())]]}
 
-    dealt = map_batches(docs.select(F.col("text").cast("string")), deal,
-                        "part int, context binary, length binary, token binary")
-    pairs = map_groups(dealt, "part", sum_pairs, "part int, token binary, stats binary")
+    sent, steps = "part int, context binary, length binary, token binary", run_dir(spark, "pair-counts")
+    texts, pairs = docs.select(F.col("text").cast("string")), []
+    for number in range(PASSES):
+        triples = map_groups(map_batches(texts, deal(number), f"{sent}, middle binary"), "part", sum_triples(number),
+                             f"{sent}, times binary, stats binary")
+        pairs.append(written(map_groups(triples, "part", sum_pairs(number), "part int, token binary, stats binary"),
+                             f"{steps}/{number}"))
+    pairs = reduce(DataFrame.union, pairs)
     rows = map_groups(pairs, "part", sum_words, "stats array<long>").collect()
     if not rows:
-        return PairModel(folder, parts)
-    tokens, n_pairs, p1, p2, p3, p4, words, w1, w2, w3, w4, more = np.sum([r.stats for r in rows], axis=0).tolist()
+        return SequenceModel(folder, parts)
+    tokens, n_pairs, p1, p2, p3, p4, t1, t2, t3, t4, words, w1, w2, w3, w4, more = np.sum([r.stats for r in rows], axis=0).tolist()
     by_word = discounts((w1, w2, w3, w4))
-    return PairModel(folder, parts, tokens, words, n_pairs, discounts((p1, p2, p3, p4)), by_word,
-                     float(np.dot(by_word, (w1, w2, more))) / n_pairs)
+    return SequenceModel(folder, parts, tokens, words, n_pairs, discounts((t1, t2, t3, t4)), discounts((p1, p2, p3, p4)), by_word,
+                         float(np.dot(by_word, (w1, w2, more))) / n_pairs)
 
 
 class MappedModel:
     """Looks words and pairs up in the mapped files of a model."""
 
-    def __init__(self, model: PairModel):
+    def __init__(self, model: SequenceModel):
         self.model, self.files = model, {}
 
     def _array(self, name: str) -> np.ndarray | None:
@@ -230,35 +309,75 @@ class MappedModel:
             found[a:z][hit] = self._array(f"{kind}-{p}-counts")[at[hit]].reshape(-1, width)
         return found
 
-    def score(self, before: np.ndarray, token: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Count of each token and its probability after the word before it."""
+    def look_up_packed(self, kind: str, part: np.ndarray, keys: np.ndarray, width: int = 1) -> np.ndarray:
+        """Counts, or with a width of 4 sums and kinds, of keys in any order; 0 where absent."""
+        order = np.lexsort((keys, part))
+        fresh = np.ones(len(order), dtype=bool)
+        fresh[1:] = keys[order][1:] != keys[order][:-1]
+        some = order[fresh]
+        part, own = part[some], keys[some]
+        code, hit = np.zeros(len(own), dtype=np.int64), np.zeros(len(own), dtype=bool)
+        used, first = np.unique(part, return_index=True)
+        for p, a, z in zip(used.tolist(), first, [*first[1:], len(own)]):
+            stored = self._array(f"{kind}-{p}-packed")
+            if stored is None or not len(stored):
+                continue
+            entry = stored[np.minimum(np.searchsorted(stored, own[a:z]), len(stored) - 1)]
+            hit[a:z] = entry & _ID == own[a:z]
+            code[a:z] = np.where(hit[a:z], entry & _U(255), 0)
+        if width == 1:
+            values = code[:, None]
+        else:
+            once, twice, more = code & 7, (code >> 3) & 3, code >> 5
+            values = np.stack([once + 2 * twice + 3 * more, once, twice, more], axis=1)
+        large = hit & (code == 0)
+        values[large] = self.look_up(f"{kind}-large", part[large], own[large], width)
+        found = np.empty((len(keys), width), dtype=np.int64)
+        found[order] = values[np.cumsum(fresh) - 1]
+        return found
+
+    def place(self, before: np.ndarray, context: np.ndarray) -> np.ndarray:
+        """Number of the file for what follows a context that ends with the word ``before``."""
+        return _pass(before) * self.model.parts + _part(context, self.model.parts)
+
+    def word_contexts(self, words: np.ndarray) -> np.ndarray:
+        """Sum and kinds of the pairs after each word, and how often it occurs."""
+        part = self.place(words, words)
+        order = np.argsort(part, kind="stable")
+        found = np.empty((len(words), 5), dtype=np.int64)
+        found[order] = self.look_up("contexts", part[order], words[order], 5)
+        return found
+
+    def score(self, before: np.ndarray, token: np.ndarray, earlier: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Count of each token and its probability after the word before it, or the two words if ``earlier`` is given."""
         m = self.model
         words, index = np.unique(np.concatenate([before, token]), return_inverse=True)
-        part = _part(words, m.parts)
-        context = self.look_up("contexts", part, words, 4)
-        follows = self.look_up("words", part, words)[:, 0]
+        context = self.word_contexts(words)
+        follows = self.look_up("words", _part(words, m.parts), words)[:, 0]
         cut = np.array([0.0, *m.word_discounts])
         share = (np.maximum(follows - cut[np.minimum(follows, 3)], 0) / max(m.pairs, 1)
                  + (m.freed_words if m.pairs else 1.0) / (m.words + 1))
         before_at, token_at = index[:len(before)], index[len(before):]
-        part = _part(before, m.parts)
-        keys = _pair_keys(before, token)
-        order = np.lexsort((keys, part))
-        fresh = np.ones(len(order), dtype=bool)
-        fresh[1:] = keys[order][1:] != keys[order][:-1]
-        some = order[fresh]
-        count = np.empty(len(keys), dtype=np.int64)
-        count[order] = self.look_up("pairs", part[some], keys[some])[:, 0][np.cumsum(fresh) - 1]
-        total, *kinds = context[before_at].T
-        cut = np.array([0.0, *m.pair_discounts])
-        freed = kinds[0] * cut[1] + kinds[1] * cut[2] + kinds[2] * cut[3]
-        known = total > 0
-        total = np.maximum(total, 1)
-        chance = np.where(known, (count - cut[np.minimum(count, 3)]) / total + freed / total * share[token_at], share[token_at])
-        return context[token_at][:, 0], chance
-
-
-def score_texts(docs: DataFrame, model: PairModel) -> DataFrame:
+        count = self.look_up_packed("pairs", self.place(before, before), _pair_keys(before, token))[:, 0]
+        chance = interpolated(count, context[before_at, :4], m.pair_discounts, share[token_at])
+        if earlier is not None:
+            pair = _pair_keys(earlier, before)
+            part = self.place(before, pair)
+            count = self.look_up_packed("triples", part, _pair_keys(pair, token))[:, 0]
+            chance = interpolated(count, self.look_up_packed("pair-contexts", part, pair, 4), m.triple_discounts, chance)
+        return context[token_at, 4], chance
+
+
+def interpolated(count: np.ndarray, context: np.ndarray, by_count: tuple[float, float, float], lower: np.ndarray) -> np.ndarray:
+    """Discounted share of each count in its context, plus what the discounts free times the ``lower`` probability."""
+    cut = np.array([0.0, *by_count])
+    total, *kinds = context.T
+    freed = kinds[0] * cut[1] + kinds[1] * cut[2] + kinds[2] * cut[3]
+    known, total = total > 0, np.maximum(total, 1)
+    return np.where(known, (count - cut[np.minimum(count, 3)]) / total + freed / total * lower, lower)
+
+
+def score_texts(docs: DataFrame, model: SequenceModel) -> DataFrame:
     """Log probability and perplexity of every row of ``docs(doc_id, text)``.
 
     ``base_score`` is that of single words by their counts plus one.
@@ -266,14 +385,14 @@ def score_texts(docs: DataFrame, model: PairModel) -> DataFrame:
     figures = asdict(model)
 
     def make():
-        mapped = MappedModel(PairModel(**figures))
+        mapped = MappedModel(SequenceModel(**figures))
         # An end is no context, so it is counted by the starts: one for each text learnt from.
-        texts = int(mapped.look_up("contexts", _part(np.array([START]), mapped.model.parts), np.array([START]), 4)[0, 0])
+        texts = int(mapped.word_contexts(np.array([START]))[0, 4])
 
         def work(batch):
             for block in blocks(batch.column("text"), SCORE_BYTES):
                 row, before, token = token_pairs(block)
-                count, chance = mapped.score(before, token)
+                count, chance = mapped.score(before, token, words_earlier(row, before))
                 count = np.where(token == END, texts, count)
                 base = np.log10((count + 1) / (mapped.model.tokens + mapped.model.words + 1))
                 size = np.bincount(row, minlength=block.rows)

@@ -270,3 +270,18 @@ def test_passages_inside_sentences_are_cut_to_the_word(spark):
         spark.createDataFrame(rows, "doc_id long, text string").repartition(5)).collect()}
     assert [got[d].split() for d in range(40)] == wanted and sum(map(len, wanted)) < 40 * 150
     assert (got[50], got[51]) == (signs[:200], signs[200:])
+
+
+def test_word_order_beyond_pairs_counts(spark):
+    # Made-up texts: every pair of words of the last text is as common as those of the others.
+    texts = ["a b c", "d b e"] * 20
+    model = perplexity.count_pairs(spark.createDataFrame([(t,) for t in texts], "text string"))
+    scores = perplexity.score_texts(spark.createDataFrame([(0, "a b c"), (1, "a b e")], "doc_id long, text string"), model)
+    good, bad = (r.score for r in scores.orderBy("doc_id").collect())
+    assert good > bad + 0.5
+    mapped = perplexity.MappedModel(model)
+    _, before, every = perplexity.token_pairs(next(perplexity.blocks(pa.array(["a b c d e"]))))
+    earlier, before = np.full(len(every), every[0]), np.full(len(every), every[1])
+    unseen = mapped.score(before[:1], np.array([1 << 20], dtype=np.uint64), earlier[:1])[1][0]
+    assert math.isclose(mapped.score(before, every, earlier)[1].sum() + unseen, 1, rel_tol=1e-9)
+    assert model.tokens == 160 and mapped.score(before, every)[0].tolist() == [20, 40, 20, 20, 20, 0]
