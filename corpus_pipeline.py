@@ -29,7 +29,7 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     can't tell which of them is a copy, so each of its texts stays; so do rows
     without an id.
     """
-    ids = written(jaccard.similar_texts(docs).groupBy("doc_id").agg(
+    ids = written(jaccard.similar_texts(docs.where("doc_id IS NOT NULL")).groupBy("doc_id").agg(
         F.min(F.expr("component_id <> doc_id")).alias("copy"), F.count("*").alias("times"),
         F.expr("min(signature) <> max(signature)").alias("differs"),
     ).where("copy OR times > 1"), run_dir(spark, "similar-ids"))

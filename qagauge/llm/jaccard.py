@@ -19,8 +19,8 @@ text rather than one per pair.  No link between different sets is lost.
 
 Defined results: texts without words or null have an empty set and stay alone;
 texts with fewer words than an n-gram have their whole word sequence as one;
-repeated rows are copies; rows without an id are left out; an empty table gives
-an empty result.
+repeated rows are copies; rows without an id are in no group, so they have a
+size and signature but no component; an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -62,6 +62,31 @@ def packed_sets(block: Block, length: int = LENGTH) -> np.ndarray:
     return packed[np.concatenate([[True], packed[1:] != packed[:-1]])] if len(packed) else packed
 
 
+def set_figures(sets: np.ndarray, rows: int) -> np.ndarray:
+    """Size and two signatures of each row's set of a block."""
+    figures = np.zeros((3, rows), dtype=np.int64)
+    figures[0] = np.bincount((sets >> _U(56)).astype(np.int64), minlength=rows)
+    ends = np.concatenate([[0], np.cumsum(figures[0])])
+    for k, salt in ((1, 1), (2, 0x5851F42D4C957F2D)):
+        total = np.concatenate([[0], np.cumsum(mix64((sets & _KEY) * _U(2) + _U(salt)), dtype=np.uint64)])
+        figures[k] = (total[ends[1:]] - total[ends[:-1]]).view(np.int64)
+    return figures
+
+
+def sets_without_id(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+    """The result's rows for texts without an id."""
+    def make():
+        def work(batch):
+            for block in blocks(batch.column("text"), max_rows=256):
+                size, signature, _ = set_figures(packed_sets(block, length), block.rows)
+                yield {"doc_id": [None] * block.rows, "n_shingles": size, "component_id": [None] * block.rows,
+                       "signature": signature}
+        return work
+
+    return map_batches(docs.where("doc_id IS NULL").select(F.col("text").cast("string")), make,
+                       "doc_id long, n_shingles long, component_id long, signature long")
+
+
 def _unpack(column) -> list[np.ndarray]:
     return [np.frombuffer(x.as_buffer(), dtype=np.uint64) for x in column]
 
@@ -81,14 +106,8 @@ def shared_sets(docs: DataFrame, length: int = LENGTH, percent: int = PERCENT) -
         def work(batch):
             for block in blocks(batch.column("text"), max_rows=256):
                 sets = packed_sets(block, length)
-                row = (sets >> _U(56)).astype(np.int64)
                 ids = np.array(batch.column("doc_id").slice(block.first, block.rows).to_pylist(), dtype=np.int64)
-                about = np.zeros((4, block.rows), dtype=np.int64)
-                about[0], about[1] = ids, np.bincount(row, minlength=block.rows)
-                for k, salt in ((2, 1), (3, 0x5851F42D4C957F2D)):
-                    total = np.concatenate([[0], np.cumsum(mix64((sets & _KEY) * _U(2) + _U(salt)), dtype=np.uint64)])
-                    ends = np.concatenate([[0], np.cumsum(about[1])])
-                    about[k] = (total[ends[1:]] - total[ends[:-1]]).view(np.int64)
+                about = np.concatenate([[ids], set_figures(sets, block.rows)])
                 place = (((sets & _KEY) >> _U(24)) * _U(buckets) >> _U(32)).astype(np.int32)
                 order = np.argsort(place, kind="stable")
                 used, first = np.unique(place[order], return_index=True)
@@ -281,5 +300,6 @@ def similar_texts(docs: DataFrame, length: int = LENGTH, percent: int = PERCENT)
     components = connected_components(links)
     joined = classes.join(components.withColumnRenamed("node", "first_id"), "first_id", "left")
     named = joined.select(*kind, F.coalesce("component", "first_id").alias("class_id"))
-    return sets.join(named, kind, "left").select("doc_id", "n_shingles", F.coalesce("class_id", "doc_id").alias("component_id"),
-                                               "signature")
+    found = sets.join(named, kind, "left").select("doc_id", "n_shingles", F.coalesce("class_id", "doc_id").alias("component_id"),
+                                                "signature")
+    return found.unionByName(sets_without_id(docs, length))

@@ -285,3 +285,9 @@ def test_word_order_beyond_pairs_counts(spark):
     unseen = mapped.score(before[:1], np.array([1 << 20], dtype=np.uint64), earlier[:1])[1][0]
     assert math.isclose(mapped.score(before, every, earlier)[1].sum() + unseen, 1, rel_tol=1e-9)
     assert model.tokens == 160 and mapped.score(before, every)[0].tolist() == [20, 40, 20, 20, 20, 0]
+
+
+def test_similar_texts_return_rows_without_an_id(spark):
+    texts = spark.createDataFrame([(1, BASE), (None, BASE), (None, None)], "doc_id long, text string")
+    got = [(r.doc_id, r.n_shingles, r.component_id) for r in jaccard.similar_texts(texts).collect()]
+    assert sorted(got, key=str) == sorted([(1, 56, 1), (None, 56, None), (None, 0, None)], key=str)
