@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import prepare, run_dir
-from . import bpe, jaccard, language, mixing, passages, perplexity, quality, sharding, vectors
+from . import bpe, filter_audit, fingerprints, jaccard, language, mixing, passages, perplexity, quality, resampling, sharding, vectors
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -78,3 +78,18 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return sharding.shard_documents(read(spark, data_dir, "documents")).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five filters remove in every order, for each language."""
+    return filter_audit.audit_filters(read(spark, data_dir, "documents"), read(spark, data_dir, "labels"))
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of every text and of an edited form of it, and how alike they are."""
+    return fingerprints.compare_with_edits(read(spark, data_dir, "documents"))
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn by likeness to the benchmark's texts."""
+    return resampling.resample(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
