@@ -19,19 +19,24 @@ INTEGER_KINDS = ("BIG", "INT", "SMA", "TIN")
 NUMBER_KINDS = INTEGER_KINDS + ("DEC", "DOU", "FLO")
 
 _OBJECT_START = r"^[ \t\n\r]*[{]"
+_LIMIT = 2**31 - 1
 
 
-def parse_payload(payload) -> Column:
-    """Variant of the payload text, null when it is null or not valid JSON."""
-    payload = F.col(payload) if isinstance(payload, str) else payload
-    return F.try_parse_json(payload)
+def parse_sql(payload: str = "payload") -> str:
+    """SQL generator that parses a payload once for each row.
 
-
-def is_json_object(payload, parsed) -> Column:
-    """True when the payload parses and its top-level value is an object."""
-    payload = F.col(payload) if isinstance(payload, str) else payload
-    parsed = F.col(parsed) if isinstance(parsed, str) else parsed
-    return F.coalesce(parsed.isNotNull() & payload.rlike(_OBJECT_START), F.lit(False))
+    It adds ``_v`` (the payload as a Variant when it is a JSON object), ``json_ok``
+    (it is valid JSON) and ``parsed`` (it is an object).  Spark's parser stops after
+    the first value, so the payload is parsed as an array's first element, with its
+    own length behind it: whatever follows the value hides or moves that length.
+    Filters on generated columns stay above the generator, so none repeats the parse.
+    """
+    whole = (f"coalesce(try_variant_get(j, '$[1]', 'int') = length({payload}) "
+             "AND try_variant_get(j, '$[2]', 'variant') IS NULL, false)")
+    is_object = f"({whole} AND {payload} RLIKE '{_OBJECT_START}')"
+    return (f"inline_outer(transform(array(try_parse_json(concat('[', {payload}, ',', length({payload}), ']'))), "
+            f"j -> named_struct('_v', CASE WHEN {is_object} THEN try_variant_get(j, '$[0]', 'variant') END, "
+            f"'json_ok', {whole}, 'parsed', coalesce({is_object}, false))))")
 
 
 def _path(key: str) -> str:
@@ -73,6 +78,12 @@ def is_object(kind: Column) -> Column:
     return kind == OBJECT
 
 
+def counter(number: Column) -> Column:
+    """A number as a 32-bit counter.  Senders write any number; one that doesn't fit
+    counts as the nearest that does, which is beyond every attempt limit."""
+    return (F.when(number > _LIMIT, _LIMIT).when(number < -_LIMIT - 1, -_LIMIT - 1).otherwise(number)).cast("int")
+
+
 # SQL-text forms of the same rules, used to build wide projections in one
 # parse (one analysis) instead of one JVM round trip per expression.
 
@@ -94,8 +105,6 @@ def number_sql(v: str, key: str, kind: str) -> str:
 
 
 def integer_sql(v: str, key: str, kind: str) -> str:
-    return f"CASE WHEN {kind} IN ({_in(INTEGER_KINDS)}) THEN try_variant_get({v}, '{_path(key)}', 'int') END"
-
-
-def object_start_sql(payload: str) -> str:
-    return f"{payload} RLIKE '{_OBJECT_START}'"
+    """An integer field; beyond 32 bits it counts as the nearest value that fits."""
+    return (f"CASE WHEN {kind} IN ({_in(INTEGER_KINDS)}) THEN CAST(greatest({-_LIMIT - 1}L, least({_LIMIT}L, "
+            f"try_variant_get({v}, '{_path(key)}', 'bigint'))) AS INT) END")

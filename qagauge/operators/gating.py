@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.json_fields import is_absent
+from ..functions.json_fields import counter, is_absent
 from ..functions.scores import DEFAULT_THRESHOLD, LOW_SCORE_REASON, retry_reason
 from .messages import kind_col
 
@@ -52,14 +52,14 @@ def consumer_gate(score: Column, quality_attempt: Column, threshold: float = DEF
 
 
 def stream_retries() -> Column:
-    """Stream-job retry count of a message: ``reintentos`` if a number, else
-    what the carried quality attempt says, else 0."""
-    return F.coalesce(F.col("n_reintentos"), F.col("n_intentos_calidad") - 1, F.lit(0.0)).try_cast("int")
+    """Stream-job retry count of a message, as sent: ``reintentos`` if a number,
+    else what the carried quality attempt says, else 0."""
+    return F.coalesce(F.col("n_reintentos"), F.col("n_intentos_calidad") - 1, F.lit(0.0))
 
 
 def consumer_quality_attempt() -> Column:
     """Consumer quality attempt: the carried one, else ``intento`` if a number, else 1."""
-    return F.coalesce(F.col("n_intentos_calidad"), F.col("n_intento"), F.lit(1.0)).try_cast("int")
+    return counter(F.coalesce(F.col("n_intentos_calidad"), F.col("n_intento"), F.lit(1.0)))
 
 
 def quality_gate(scored: DataFrame, score_col: str = "score", threshold: float = DEFAULT_THRESHOLD,
@@ -81,5 +81,5 @@ def mark_low_score_retries(decoded: DataFrame, now, limit: int = DEFAULT_QUALITY
     retries = stream_retries()
     return (decoded.withColumn("retries_after", retries + 1)
             .filter(F.col("retries_after") < limit)
-            .select("msg_id", "retries_after", F.lit(LOW_SCORE_REASON).alias("reason"),
+            .select("msg_id", counter(F.col("retries_after")).alias("retries_after"), F.lit(LOW_SCORE_REASON).alias("reason"),
                     F.lit(now).cast("timestamp").alias("retried_at")))

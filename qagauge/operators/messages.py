@@ -11,9 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.json_fields import (ABSENT, NULL, get_as, integer_sql, is_absent, is_json_object,
-                                     kind_sql, number_sql, object_start_sql, parse_payload,
-                                     string_sql)
+from ..functions.json_fields import (ABSENT, NULL, counter, get_as, integer_sql, is_absent, kind_sql, number_sql,
+                                     parse_sql, string_sql)
 from ..functions.times import delay_sql, event_time_sql
 
 # Payload keys whose kind (absent, null, string, integer, ...) jobs inspect.
@@ -46,15 +45,7 @@ def decode(df: DataFrame) -> DataFrame:
     The projection is written as SQL text so that the whole envelope is
     parsed and analysed in a few steps; unused columns are pruned.
     """
-    # The parser stops after the first value; inside brackets and braces, text after it shows.
-    parsed = df.selectExpr("*", """CASE WHEN try_parse_json(concat('{"v":', payload, '}')) IS NOT NULL
-        AND try_parse_json(concat('[', payload, ']')) IS NOT NULL
-        AND try_variant_get(try_parse_json(concat('[', payload, ']')), '$[1]', 'variant') IS NULL
-        THEN try_parse_json(payload) END AS _json""")
-    parsed = parsed.selectExpr(
-        "*", f"coalesce(_json IS NOT NULL AND {object_start_sql('payload')}, false) AS parsed",
-        "_json IS NOT NULL AS json_ok").selectExpr(
-        "* EXCEPT (_json)", "CASE WHEN parsed THEN _json END AS _v")
+    parsed = df.selectExpr("*", parse_sql())
     parsed = parsed.selectExpr("*", *[f"{kind_sql('_v', k)} AS {kind_col(k)}" for k in PAYLOAD_KEYS])
 
     def k(key):
@@ -130,9 +121,9 @@ def request_kind() -> F.Column:
 def generation_attempt() -> F.Column:
     """Generator call number of a request: ``intentos + 1`` when ``intentos``
     is a number; ``intento`` when a number on an error retry; else 1."""
-    return (F.when(F.col("n_intentos").isNotNull(), (F.col("n_intentos") + 1).try_cast("int"))
+    return (F.when(F.col("n_intentos").isNotNull(), counter(F.col("n_intentos") + 1))
             .when(F.col("n_intento").isNotNull() & is_absent(F.col(kind_col("motivo_reintento"))),
-                  F.col("n_intento").try_cast("int"))
+                  counter(F.col("n_intento")))
             .otherwise(F.lit(1)))
 
 
@@ -143,21 +134,21 @@ def quality_attempt() -> F.Column:
     retries by other producers as ``intento`` or as retries made, ``reintentos``.
     """
     low_score = ~is_absent(F.col(kind_col("motivo_reintento")))
-    return F.coalesce(F.col("n_intentos_calidad"), F.col("n_reintentos") + 1,
-                      F.when(low_score, F.col("n_intento")), F.lit(1.0)).try_cast("int")
+    return counter(F.coalesce(F.col("n_intentos_calidad"), F.col("n_reintentos") + 1,
+                              F.when(low_score, F.col("n_intento")), F.lit(1.0)))
 
 
 def error_attempt() -> F.Column:
     """Attempt of an error message: ``intento``, else ``intentos``, else 1."""
-    return F.coalesce(F.col("n_intento"), F.col("n_intentos"), F.lit(1.0)).try_cast("int")
+    return counter(F.coalesce(F.col("n_intento"), F.col("n_intentos"), F.lit(1.0)))
 
 
 def union_requests(decoded: DataFrame) -> DataFrame:
     """One request envelope for the four kinds of request message."""
     kind = request_kind()
-    quality = (F.when(F.col("_kind") == "score_retry", F.col("n_intento").try_cast("int"))
+    quality = (F.when(F.col("_kind") == "score_retry", counter(F.col("n_intento")))
                .when(F.col("_kind") == "stream_retry",
-                     (F.coalesce(F.col("n_reintentos"), F.lit(0.0)) + 1).cast("int"))
+                     counter(F.coalesce(F.col("n_reintentos"), F.lit(0.0)) + 1))
                .otherwise(F.lit(1)))
     return (requests_with_question(decoded)
             .withColumn("_kind", kind)
@@ -206,9 +197,8 @@ def repeated_payloads(topic_log: DataFrame) -> DataFrame:
 
 def topic_counts(topic_log: DataFrame) -> DataFrame:
     """Messages per topic, as the end offsets report, and how many are unreadable."""
-    unreadable = ~is_json_object("payload", parse_payload("payload"))
-    return (topic_log.groupBy("topic")
-            .agg(F.count("*").alias("messages"), F.count_if(unreadable).alias("unreadable")))
+    return (topic_log.selectExpr("topic", parse_sql()).groupBy("topic")
+            .agg(F.count("*").alias("messages"), F.count_if(~F.col("parsed")).alias("unreadable")))
 
 
 __all__ = [

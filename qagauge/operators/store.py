@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.json_fields import is_absent, is_integer, is_null, is_number, is_string
+from ..functions.json_fields import counter, is_absent, is_integer, is_null, is_number, is_string
 from ..functions.scores import round_decimal, similarity_level
 from .messages import kind_col
 from .ordering import with_positions
@@ -82,7 +82,7 @@ def store_schema_check(decoded: DataFrame, integer_attempts: bool = True) -> Dat
         "generated_answer": F.when(ok, F.coalesce(F.col("generated_answer"), F.lit(""))),
         "score": F.when(ok, F.coalesce(F.col("score"), F.lit(0.0))),
         "attempts": F.when(ok, F.coalesce(F.col("intentos_realizados") if integer_attempts
-                                          else F.col("n_intentos_realizados").cast("int"), F.lit(1))),
+                                          else counter(F.col("n_intentos_realizados")), F.lit(1))),
     })
 
 

@@ -2,8 +2,8 @@
 
 Each job streams ``topic_log`` with an available-now trigger (every file
 present is processed, in micro-batches, then the query stops), commits its
-outputs below a run folder of the session's working folder, and returns the
-committed result.  Run again on the same folders, a job resumes from its
+outputs below a run folder of the session's working folder, publishes its messages
+to ``out/topic_log`` there, and returns the committed result.  Run again on the same folders, a job resumes from its
 checkpoint and processes only new files.
 """
 
@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from ..session import run_dir
 from ..sources.tables import table_path
-from ..sources.topics import TopicLog
+from ..sources.topics import REQUESTS, TopicLog
 from ..streaming import jobs
 from ..streaming.commits import BatchCommits
+from ..streaming.service import AnswerService, ReplayClock
 from . import sql_parts as q
 from .common import run_time, start, table
 from .generation import GENERATE_ANSWERS_SQL as _GENERATE_ANSWERS
@@ -50,7 +51,7 @@ def quality_stream(spark: SparkSession, data_dir: str, output: str | None = None
     clock_time = run_time(now)
     jobs.quality_stream(spark, source or table_path(data_dir, "topic_log"), table(spark, data_dir, "text_vectors"),
                         out, ckpt, clock=lambda: clock_time, trigger=AVAILABLE_NOW,
-                        files_per_batch=files_per_batch).awaitTermination()
+                        files_per_batch=files_per_batch, publish=TopicLog(f"{out}/topic_log")).awaitTermination()
     return BatchCommits(spark, out).read("results", jobs.QUALITY_RESULT_SCHEMA)
 
 
@@ -60,9 +61,8 @@ def score_gate_stream(spark: SparkSession, data_dir: str, output: str | None = N
     start(spark)
     out, ckpt = _folders(spark, "score_gate_stream", output)
     jobs.score_gate_stream(spark, source or table_path(data_dir, "topic_log"),
-                           table(spark, data_dir, "text_vectors"), out, ckpt,
-                           trigger=AVAILABLE_NOW,
-                        files_per_batch=files_per_batch).awaitTermination()
+                           table(spark, data_dir, "text_vectors"), out, ckpt, trigger=AVAILABLE_NOW,
+                           files_per_batch=files_per_batch, publish=TopicLog(f"{out}/topic_log")).awaitTermination()
     return BatchCommits(spark, out).read("results", jobs.GATE_RESULT_SCHEMA)
 
 
@@ -74,9 +74,8 @@ def error_retry_stream(spark: SparkSession, data_dir: str, output: str | None =
     clock_time = run_time(now)
     jobs.error_retry_stream(spark, source or table_path(data_dir, "topic_log"), out, ckpt,
                             trigger=AVAILABLE_NOW, files_per_batch=files_per_batch).awaitTermination()
-    schedule = BatchCommits(spark, out).read("schedule", jobs.SCHEDULE_SCHEMA)
-    jobs.release_retries(spark, schedule, f"{out}/releases", TopicLog(f"{out}/topic_log"), clock_time)
-    return schedule.select(
+    jobs.release_retries(spark, out, f"{out}/releases", TopicLog(f"{out}/topic_log"), clock_time)
+    return BatchCommits(spark, out).read("schedule", jobs.SCHEDULE_SCHEMA).select(
         "msg_id", "source_topic", "attempt", "action", "next_attempt", "due_at")
 
 
@@ -90,7 +89,7 @@ def upsert_validated_stream(spark: SparkSession, data_dir: str, output: str | No
     jobs.upsert_validated_stream(spark, source or table_path(data_dir, "topic_log"), out, ckpt,
                                  clock=lambda: clock_time, trigger=AVAILABLE_NOW,
                                  files_per_batch=files_per_batch).awaitTermination()
-    return jobs.current_store(spark, out, store).select(
+    return spark.read.parquet(jobs.save_store(spark, out, store)).select(
         "question", "id", "reference_answer", "generated_answer", "score", "attempts",
         F.col("updated").cast("boolean").alias("updated"))
 
@@ -169,8 +168,8 @@ def generate_answers(spark: SparkSession, data_dir: str, output: str | None = No
     clock_time = run_time(now)
     jobs.generate_answers_stream(spark, source or table_path(data_dir, "topic_log"),
                                  table(spark, data_dir, "model_responses"), out, ckpt,
-                                 clock=lambda: clock_time, trigger=AVAILABLE_NOW,
-                                 files_per_batch=files_per_batch).awaitTermination()
+                                 clock=lambda: clock_time, trigger=AVAILABLE_NOW, files_per_batch=files_per_batch,
+                                 publish=TopicLog(f"{out}/topic_log")).awaitTermination()
     return BatchCommits(spark, out).read("results", jobs.GENERATION_RESULT_SCHEMA)
 
 
@@ -182,9 +181,61 @@ def route_requests(spark: SparkSession, data_dir: str, output: str | None = None
     clock_time = run_time(now)
     jobs.route_requests_stream(spark, source or table_path(data_dir, "topic_log"),
                                lambda: table(spark, data_dir, "answer_store"), out, ckpt, clock=lambda: clock_time,
-                               trigger=AVAILABLE_NOW, files_per_batch=files_per_batch).awaitTermination()
+                               trigger=AVAILABLE_NOW, files_per_batch=files_per_batch,
+                               publish=TopicLog(f"{out}/topic_log")).awaitTermination()
+    jobs.save_registry(spark, out, table(spark, data_dir, "question_registry"))
     return BatchCommits(spark, out).read("results", jobs.ROUTE_RESULT_SCHEMA)
 
 
+def answer_service_stream(spark: SparkSession, data_dir: str, output: str | None = None, source: str | None = None,
+                          files_per_batch: int | None = None, now=None) -> DataFrame:
+    """The whole answer service, run until every fresh request is answered or given up.
+
+    Waiting for retries moves the run's clock instead of the wall clock.  The new
+    answer store is written as a snapshot; started again on ``output``, the service
+    goes on where it stopped.
+    """
+    start(spark)
+    clock = ReplayClock(run_time(now))
+    service = AnswerService(
+        spark, source or table_path(data_dir, "topic_log"), table(spark, data_dir, "model_responses"),
+        table(spark, data_dir, "text_vectors"), table(spark, data_dir, "answer_store"),
+        output or run_dir(spark, "answer_service"), clock, clock.wait, files_per_batch)
+    service.run_until_idle()
+    service.save()
+    return service.results()
+
+
+def _call(n: int) -> str:
+    """Outcome of call ``n`` of each question: ok, low, error or none."""
+    return f"""
+c{n} AS (SELECT d.question, o.response_text AS text, {q.finish(q.cosine('a.vector', 'b.vector'))} AS score,
+    CASE WHEN o.outcome = 'success' AND {q.finish(q.cosine('a.vector', 'b.vector'))} >= 0.6 THEN 'ok'
+         WHEN o.outcome = 'success' THEN 'low' WHEN o.outcome IN ('quota', 'overload') THEN 'error' ELSE 'none' END AS end
+  FROM d LEFT JOIN outcomes o ON o.question_md5 = md5(d.question) AND o.attempt = {n}
+  LEFT JOIN text_vectors a ON a.text_md5 = md5(d.reference) AND d.reference <> ''
+  LEFT JOIN text_vectors b ON b.text_md5 = md5(o.response_text))"""
+
+
+ANSWER_SERVICE_STREAM_SQL = f"""
+WITH {q.MESSAGES}, {q.CALLS},
+d AS (SELECT {q.jstr('pregunta')} AS question, count(*) AS requests, arg_min({q.jstr('respuesta_original')}, msg_id) AS reference
+      FROM msgs WHERE topic = '{REQUESTS}' AND {q.jnum('intentos')} = 0 AND {q.jstr('pregunta')} IS NOT NULL
+        AND {q.jstr('respuesta_original')} IS NOT NULL GROUP BY 1),
+k AS (SELECT question, arg_max(generated_answer, id) AS answer, arg_max(score, id) AS score FROM answer_store GROUP BY 1),
+{_call(1)}, {_call(2)}, {_call(3)},
+e AS (SELECT d.*, k.question IS NOT NULL AS known, k.answer AS stored, k.score AS stored_score,
+    CASE WHEN c1.end IN ('ok', 'none') THEN 1 WHEN c2.end IN ('ok', 'none') OR (c1.end = 'low' AND c2.end = 'low') THEN 2
+         ELSE 3 END AS n,
+    [c1.end, c2.end, c3.end] AS ends, [c1.text, c2.text, c3.text] AS texts, [c1.score, c2.score, c3.score] AS scores
+  FROM d LEFT JOIN k USING (question) JOIN c1 USING (question) JOIN c2 USING (question) JOIN c3 USING (question)),
+s AS (SELECT *, CASE WHEN known THEN 'known' WHEN ends[n] = 'ok' THEN 'validated' WHEN ends[n] = 'none' THEN 'dropped'
+    WHEN len(list_filter(ends[:n], lambda x: x = 'low')) >= 2 AND ends[n] = 'low' THEN 'rejected' ELSE 'exhausted' END AS status
+  FROM e)
+SELECT question, requests, status, CASE WHEN known THEN 0 ELSE n END AS attempt,
+  CASE WHEN known THEN stored WHEN status = 'validated' THEN texts[n] END AS answer,
+  CASE WHEN known THEN stored_score WHEN status = 'validated' THEN scores[n] END AS score
+FROM s"""
+
 GENERATE_ANSWERS_SQL = _GENERATE_ANSWERS
 ROUTE_REQUESTS_SQL = _ROUTE_REQUESTS

@@ -3,6 +3,8 @@ works on local disks and on the shared storage a cluster names."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -17,13 +19,29 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
+def make_folder(spark: SparkSession, path: str) -> str:
     hpath, fs = _path(spark, path)
+    fs.mkdirs(hpath)
+    return path
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file that shows up complete or not at all.
+
+    It is written under a hidden name and renamed, so a run that is lost half-way
+    leaves no empty file that readers would take for a finished one.
+    """
+    if exists(spark, path):
+        raise FileExistsError(path)
+    folder, _, name = path.rpartition("/")
+    hidden = f"{folder}/_{name}-{uuid.uuid4().hex[:8]}"
+    hpath, fs = _path(spark, hidden)
     out = fs.create(hpath, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    rename(spark, hidden, path)
 
 
 def read_text(spark: SparkSession, path: str) -> str:

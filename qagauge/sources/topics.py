@@ -13,7 +13,7 @@ import os
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.ordering import with_positions
@@ -32,6 +32,8 @@ ERROR_TOPICS = (QUOTA_ERRORS, OVERLOAD_ERRORS)
 ALL_TOPICS = (REQUESTS, ANSWERS, QUOTA_ERRORS, OVERLOAD_ERRORS, VALIDATED)
 # Requests that the router found no stored answer for.
 UNANSWERED = "preguntas-sin-respuesta"
+# A batch of so many messages is numbered in one task.
+SMALL_BATCH = 50_000
 
 
 def read_topic_log(spark: SparkSession, data_dir: str, topics=None) -> DataFrame:
@@ -126,7 +128,10 @@ class TopicLog:
             return
         now = time.time()
         staged = f"{self.path}/_{batch}-{uuid.uuid4().hex[:8]}"
-        placed = with_positions(messages, ["msg_id", "value"], name="_place")
+        if messages.count() <= SMALL_BATCH:
+            placed = messages.withColumn("_place", F.row_number().over(Window.orderBy("msg_id", "value")).cast("long"))
+        else:
+            placed = with_positions(messages, ["msg_id", "value"], name="_place")
         placed.select(
             (F.lit(int(now * 1000) * 2**22) + F.col("_place") * 8 + stage).alias("msg_id"), "topic",
             F.lit(stage).alias("shard"), F.col("_place").alias("msg_offset"),

@@ -8,11 +8,16 @@ replay leaves the outputs unchanged and nothing is ever deleted.
 
 Messages for other stages are published after the commit and then marked, so a
 run that is lost in between publishes them when it starts again.
+
+What a job accumulates, such as the answer store, is kept as changes.  A snapshot
+folds the changes of all batches up to one of them; readers start from the newest
+snapshot and read only the batches after it.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -50,39 +55,71 @@ class BatchCommits:
     def commit(self, batch_id: int, attempt: str) -> None:
         write_text(self.spark, self._marker(batch_id), attempt)
 
+    def note(self, attempt: str, text: str) -> None:
+        """Keep a line of text with a batch, such as how far it has read."""
+        write_text(self.spark, f"{self.root}/_notes/{attempt}", text)
+
+    def last_note(self) -> str:
+        """The note of the newest committed batch, empty if there is none."""
+        batches = self.batches()
+        if not batches:
+            return ""
+        return read_text(self.spark, f"{self.root}/_notes/{read_text(self.spark, f'{self.root}/_commits/{batches[-1]}')}")
+
     def publish(self, batch_id: int, publisher, job: str, stage: int) -> None:
-        """Send the committed ``messages`` of a batch, unless marked as sent."""
+        """Send the committed ``messages`` of a batch, if any, unless marked as sent."""
         sent = f"{self.root}/_sent/{batch_id:012d}"
         if exists(self.spark, sent):
             return
         attempt = read_text(self.spark, self._marker(batch_id))
         messages = self.spark.read.schema(MESSAGE_SCHEMA).parquet(self.output_path("messages", attempt))
-        publisher(messages, f"{job}-{attempt}", stage)
+        if not messages.isEmpty():
+            publisher(messages, f"{job}-{attempt}", stage)
         write_text(self.spark, sent, attempt)
 
-    def attempts(self) -> list[str]:
-        """Committed attempt ids, in batch order."""
-        return [read_text(self.spark, f"{self.root}/_commits/{n}")
-                for n in list_names(self.spark, f"{self.root}/_commits")]
+    def batches(self) -> list[str]:
+        """Names of the committed batches' markers, in order."""
+        return list_names(self.spark, f"{self.root}/_commits")
 
-    def paths(self, name: str) -> list[str]:
-        return [p for p in (self.output_path(name, a) for a in self.attempts())
-                if exists(self.spark, p)]
-
-    def read(self, name: str, schema: str) -> DataFrame:
-        """Union of the committed outputs called ``name`` (empty if none)."""
-        paths = self.paths(name)
+    def read(self, name: str, schema: str, after: str = "") -> DataFrame:
+        """Union of the outputs called ``name`` (empty if none) of the batches
+        committed after the one whose marker is named ``after``."""
+        outputs = (self.output_path(name, read_text(self.spark, f"{self.root}/_commits/{batch}"))
+                   for batch in self.batches() if batch > after)
+        paths = [p for p in outputs if exists(self.spark, p)]
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
+    def snapshot(self, name: str) -> tuple[str, str | None]:
+        """The newest snapshot called ``name``: the last batch folded into it and
+        its path, or ``("", None)``."""
+        folded = list_names(self.spark, f"{self.root}/_snapshots/{name}")
+        if not folded:
+            return "", None
+        return folded[-1], read_text(self.spark, f"{self.root}/_snapshots/{name}/{folded[-1]}")
+
+    def save_snapshot(self, name: str, build: Callable[[], DataFrame]) -> str:
+        """Fold all committed batches into a complete new snapshot; returns its path.
+
+        ``build`` gives the current state.  Call it between two runs of the job, so
+        that no batch is committed meanwhile; without new batches the last one stays.
+        """
+        batches, (last, path) = self.batches(), self.snapshot(name)
+        newest = batches[-1] if batches else "0"
+        if path is None or newest > last:
+            path = f"{self.root}/{name}/snapshot={newest}-{uuid.uuid4().hex[:8]}"
+            build().write.mode("errorifexists").parquet(path)
+            write_text(self.spark, f"{self.root}/_snapshots/{name}/{newest}", path)
+        return path
+
     def latest(self, name: str) -> str | None:
         """Output ``name`` of the newest committed batch that wrote one.
 
         Markers are read newest first, so a running job reads one marker per
         micro-batch however many batches it has committed.
         """
-        for marker in reversed(list_names(self.spark, f"{self.root}/_commits")):
+        for marker in reversed(self.batches()):
             path = self.output_path(name, read_text(self.spark, f"{self.root}/_commits/{marker}"))
             if exists(self.spark, path):
                 return path

@@ -13,9 +13,8 @@ named ``messages`` and handed to ``publish`` (a ``TopicLog`` or ``KafkaTopics``
 the quality attempt, so a request's budget holds however often it goes round.
 
 The stores are kept as what changed: each micro-batch writes its own questions
-only, and readers merge them with the store that the job began with.  To shorten
-that merge, write :func:`current_store` or :func:`current_registry` as a table now
-and then, and start the job anew from it with a fresh ``out``.
+only.  :func:`save_store` and :func:`save_registry` fold the changes into a complete
+new snapshot; readers start from the newest one and merge what came after it.
 """
 
 from __future__ import annotations
@@ -27,14 +26,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..functions.json_fields import is_json_object, parse_payload
+from ..functions.json_fields import counter, parse_sql
 from ..functions.scores import DEFAULT_THRESHOLD, LOW_SCORE_REASON
 from ..operators import gating, generation, retry, scoring
 from ..operators.messages import (dead_letters, decode, generation_attempt, quality_attempt, readable,
                                   requests_with_question)
 from ..operators.store import (add_counts, count_requests, fold_latest, latest_per_question, merge_latest,
                                split_known, store_schema_check)
-from ..sources.files import list_names
 from ..sources.topics import ANSWERS, ERROR_TOPICS, REQUESTS, UNANSWERED, VALIDATED, topic_stream
 from .commits import BatchCommits
 
@@ -42,7 +40,7 @@ from .commits import BatchCommits
 DEFAULT_TRIGGER = {"processingTime": "10 seconds"}
 
 # The publishing stages; a stage's place here is part of the ids of its messages.
-STAGES = ("generate", "quality", "gate", "retry", "route")
+STAGES = ("generate", "quality", "gate", "retry", "route", "admit")
 
 # Takes (msg_id, topic, value) rows, a name for the batch and the stage's number.
 Publisher = Callable[[DataFrame, str, int], None]
@@ -57,13 +55,17 @@ def _stream(spark: SparkSession, source: str | DataFrame, files_per_batch: int |
     return topic_stream(spark, source, files_per_batch) if isinstance(source, str) else source
 
 
-def _messages(spark: SparkSession, source: str | DataFrame, files_per_batch: int | None, *topics: str) -> DataFrame:
+def topic_messages(spark: SparkSession, source: str | DataFrame, files_per_batch: int | None, *topics: str) -> DataFrame:
     return decode(_stream(spark, source, files_per_batch).filter(F.col("topic").isin(*topics)))
 
 
-def _start(stream: DataFrame, process: Callable, out: str, checkpoint: str, trigger: dict | None,
+def _dropped(rows: DataFrame, reason: F.Column) -> DataFrame:
+    return rows.select("msg_id", "topic", reason.alias("reason"))
+
+
+def start_stage(stream: DataFrame, process: Callable, out: str, checkpoint: str, trigger: dict | None,
            publish: Publisher | None = None, stage: str = "", output_mode: str = "append") -> StreamingQuery:
-    """Run ``process(batch, save)`` once for each micro-batch, then publish.
+    """Run ``process(batch, save)`` once for each micro-batch with rows, then publish.
 
     ``save(frame, name)`` writes an output of the batch and returns it as read back.
     """
@@ -72,6 +74,8 @@ def _start(stream: DataFrame, process: Callable, out: str, checkpoint: str, trig
 
     def run(batch: DataFrame, batch_id: int) -> None:
         if not commits.committed(batch_id):
+            if batch.isEmpty():
+                return
             attempt = commits.begin(batch_id)
 
             def save(frame: DataFrame, name: str) -> DataFrame:
@@ -94,7 +98,7 @@ def _iso(ts: F.Column) -> F.Column:
     return F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
 
 
-def _message(topic: str, *fields: F.Column) -> list:
+def message(topic: str, *fields: F.Column) -> list:
     value = F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
     return ["msg_id", F.lit(topic).alias("topic"), value.alias("value")]
 
@@ -104,7 +108,7 @@ ANSWERED = (*PAIR, ("generated_answer", "respuesta_llm"), ("score", "score"),
             ("intentos_realizados", "intentos_realizados"))
 
 
-def _named(columns) -> list[F.Column]:
+def named(columns) -> list[F.Column]:
     return [F.col(column).alias(key) for column, key in columns]
 
 
@@ -117,10 +121,11 @@ def running_metrics(spark: SparkSession, source: str | DataFrame, out: str, chec
     The counts live in the query's state store, so a restart from the
     checkpoint continues them without counting a message twice.
     """
-    status = F.when(is_json_object("payload", parse_payload("payload")), "ok").otherwise("unreadable")
-    counts = (_stream(spark, source, files_per_batch).select(F.col("topic").alias("stage"), status.alias("status"))
+    status = F.when(F.col("parsed"), "ok").otherwise("unreadable")
+    counts = (_stream(spark, source, files_per_batch).selectExpr("topic AS stage", parse_sql())
+              .select("stage", status.alias("status"))
               .groupBy("stage", "status").agg(F.count("*").alias("messages")))
-    return _start(counts, lambda batch, save: save(batch, "counts"), out, checkpoint, trigger,
+    return start_stage(counts, lambda batch, save: save(batch, "counts"), out, checkpoint, trigger,
                   output_mode="complete")
 
 
@@ -154,22 +159,22 @@ def quality_stream(spark: SparkSession, source: str | DataFrame, vectors: DataFr
         routed = scoring.vector_scores(readable(batch), vectors, clamp=False, digits=4).withColumns({
             "route": gating.stream_gate(F.col("score"), retries, threshold, limit),
             "_retries": retries,
-        }).withColumn("retries_after", F.when(F.col("route") == gating.VALIDATED, F.col("_retries"))
-                      .otherwise(F.col("_retries") + 1))
+        }).withColumn("retries_after", counter(F.when(F.col("route") == gating.VALIDATED, F.col("_retries"))
+                                              .otherwise(F.col("_retries") + 1)))
         saved = save(routed.select(
             "msg_id", "score", "route", "retries_after", "question", "reference_answer",
             "generated_answer", "event_time", "intentos_realizados"), "results")
-        base = [*_named(ANSWERED), _epoch(F.col("event_time")).alias("timestamp")]
+        base = [*named(ANSWERED), _epoch(F.col("event_time")).alias("timestamp")]
         validated = saved.filter(F.col("route") == gating.VALIDATED).select(
-            *_message(VALIDATED, *base, stamp.alias("timestamp_score")))
+            *message(VALIDATED, *base, stamp.alias("timestamp_score")))
         retried = saved.filter(F.col("route") == gating.RETRY).select(
-            *_message(REQUESTS, *base, F.col("intentos_realizados").alias("intentos"),
+            *message(REQUESTS, *base, F.col("intentos_realizados").alias("intentos"),
                       F.col("retries_after").alias("reintentos"), stamp.alias("timestamp_reintento"),
                       F.lit(LOW_SCORE_REASON).alias("motivo_reintento")))
         save(validated.unionByName(retried), "messages")
         save(dead_letters(batch, require_question=False), "dead_letters")
 
-    return _start(_messages(spark, source, files_per_batch, ANSWERS), process, out, checkpoint, trigger,
+    return start_stage(topic_messages(spark, source, files_per_batch, ANSWERS), process, out, checkpoint, trigger,
                   publish, "quality")
 
 
@@ -195,9 +200,9 @@ def score_gate_stream(spark: SparkSession, source: str | DataFrame, vectors: Dat
         saved = save(gated.select(
             "msg_id", "topic", "score", "status", "next_attempt", "retry_reason", "question",
             "reference_answer", "generated_answer", "intentos_realizados"), "results")
-        validated = saved.filter(F.col("status") == gating.VALIDATED).select(*_message(VALIDATED, *_named(ANSWERED)))
+        validated = saved.filter(F.col("status") == gating.VALIDATED).select(*message(VALIDATED, *named(ANSWERED)))
         retried = saved.filter(F.col("status") == gating.RETRY).select(
-            *_message(REQUESTS, *_named(PAIR), F.col("next_attempt").alias("intento"),
+            *message(REQUESTS, *named(PAIR), F.col("next_attempt").alias("intento"),
                       F.col("intentos_realizados").alias("intentos"),
                       F.col("next_attempt").alias("intentos_calidad"),
                       F.col("retry_reason").alias("motivo_reintento")))
@@ -206,7 +211,7 @@ def score_gate_stream(spark: SparkSession, source: str | DataFrame, vectors: Dat
             "msg_id", "topic", F.col("status").alias("reason"))
         save(dead_letters(batch, require_question=False).unionByName(rejected), "dead_letters")
 
-    return _start(_messages(spark, source, files_per_batch, ANSWERS), process, out, checkpoint, trigger,
+    return start_stage(topic_messages(spark, source, files_per_batch, ANSWERS), process, out, checkpoint, trigger,
                   publish, "gate")
 
 
@@ -231,39 +236,73 @@ def error_retry_stream(spark: SparkSession, source: str | DataFrame, out: str, c
             "msg_id", F.col("topic").alias("source_topic"), "attempt", "action", "next_attempt", "due_at",
             "question", "reference_answer", "quality_attempt"), "schedule")
         save(retry.retry_counts(saved), "counts")
-        save(dead_letters(batch, require_question=False), "dead_letters")
+        spent = _dropped(saved.filter(F.col("action") == retry.DISCARD).withColumnRenamed("source_topic", "topic"),
+                         F.lit(gating.EXHAUSTED))
+        save(dead_letters(batch, require_question=False).unionByName(spent), "dead_letters")
 
-    return _start(_messages(spark, source, files_per_batch, *ERROR_TOPICS), process, out, checkpoint, trigger)
+    return start_stage(topic_messages(spark, source, files_per_batch, *ERROR_TOPICS), process, out, checkpoint, trigger)
 
 
-def release_retries(spark: SparkSession, schedule: DataFrame, log: str, publish: Publisher | None = None,
-                    now: dt.datetime | None = None) -> DataFrame:
-    """Publish the scheduled retries that are due and not yet in the release log.
+RETRY_SCHEMA = ("msg_id BIGINT, question STRING, reference_answer STRING, next_attempt INT, due_at TIMESTAMP, "
+                "quality_attempt INT")
+
 
-    Returns the retries released by this run.  ``log`` is the folder of the
-    release log, the same for every run; run one release at a time.  A run that
-    was lost before it published is completed by the next one.
+def release_retries(spark: SparkSession, schedule: str | DataFrame, log: str, publish: Publisher | None = None,
+                    now: dt.datetime | None = None) -> DataFrame:
+    """Publish the scheduled retries that are due, each once.
+
+    ``schedule`` is the ``out`` folder of :func:`error_retry_stream`: a run reads the
+    retries still waiting after the last run and the batches scheduled since.  Given
+    as rows, the schedule is compared with all retries released before.  ``log`` is
+    the folder of the release log, the same for every run; run one release at a time.
+    A run that was lost before it published is completed by the next one.  Returns the
+    retries released by this run.
     """
     commits = BatchCommits(spark, log)
-    run = len(list_names(spark, f"{log}/_commits"))
+    run = len(commits.batches())
     if publish and run:
         commits.publish(run - 1, publish, "retry", STAGES.index("retry"))
     now = now or utc_now()
-    due = retry.release_due(schedule.filter(F.col("action") == retry.REQUEUE), now,
-                            commits.read("released", "msg_id BIGINT"))
     attempt = commits.begin(run)
-    columns = due.select("msg_id", "question", "reference_answer", "next_attempt", "due_at", "quality_attempt")
-    released = spark.read.schema(columns.schema).parquet(commits.write(columns, "released", attempt))
-    commits.write(released.select(*_message(
-        REQUESTS, *_named(PAIR), F.col("next_attempt").alias("intento"),
+
+    def save(frame: DataFrame, name: str) -> DataFrame:
+        return spark.read.schema(frame.schema).parquet(commits.write(frame, name, attempt))
+
+    columns = [field.split()[0] for field in RETRY_SCHEMA.split(", ")]
+    if isinstance(schedule, str):
+        scheduled = BatchCommits(spark, schedule)
+        batches = scheduled.batches()
+        pending = scheduled.read("schedule", SCHEDULE_SCHEMA, after=commits.last_note()).filter(
+            F.col("action") == retry.REQUEUE).select(columns)
+        waiting = commits.latest("waiting")
+        if waiting:
+            pending = pending.unionByName(spark.read.schema(RETRY_SCHEMA).parquet(waiting))
+        due = retry.release_due(pending, now)
+        save(pending.filter(F.col("due_at") > F.lit(now).cast("timestamp")), "waiting")
+        commits.note(attempt, batches[-1] if batches else "")
+    else:
+        due = retry.release_due(schedule.filter(F.col("action") == retry.REQUEUE), now,
+                                commits.read("released", "msg_id BIGINT"))
+    released = save(due.select(columns), "released")
+    save(released.select(*message(
+        REQUESTS, *named(PAIR), F.col("next_attempt").alias("intento"),
         _iso(F.lit(now).cast("timestamp")).alias("timestamp"),
-        F.col("quality_attempt").alias("intentos_calidad"))), "messages", attempt)
+        F.col("quality_attempt").alias("intentos_calidad"))), "messages")
     commits.commit(run, attempt)
     if publish:
         commits.publish(run, publish, "retry", STAGES.index("retry"))
     return released
 
 
+def next_release(spark: SparkSession, log: str) -> dt.datetime | None:
+    """When the first of the retries still waiting comes due, if any does."""
+    waiting = BatchCommits(spark, log).latest("waiting")
+    if not waiting:
+        return None
+    first = spark.read.schema(RETRY_SCHEMA).parquet(waiting).agg(F.unix_micros(F.min("due_at"))).first()[0]
+    return None if first is None else dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=first)
+
+
 # ----------------------------------------------------------------- upserts
 
 LATEST_SCHEMA = ("question STRING, _first_seq BIGINT, _first_ref STRING, _last_seq BIGINT, "
@@ -289,12 +328,39 @@ def upsert_validated_stream(spark: SparkSession, source: str | DataFrame, out: s
         save(checked.filter(~F.col("ok")).select("msg_id", "topic", "reason"), "dead_letters")
         save(checked.agg(F.count_if(F.col("ok")).alias("saved"), F.count_if(~F.col("ok")).alias("errors")), "counts")
 
-    return _start(_messages(spark, source, files_per_batch, VALIDATED), process, out, checkpoint, trigger)
+    return start_stage(topic_messages(spark, source, files_per_batch, VALIDATED), process, out, checkpoint, trigger)
+
+
+def _base(commits: BatchCommits, name: str, start: DataFrame) -> tuple[DataFrame, str]:
+    """The table to merge changes into, and the last batch it holds already."""
+    last, path = commits.snapshot(name)
+    return (commits.spark.read.parquet(path) if path else start), last
 
 
 def current_store(spark: SparkSession, out: str, store: DataFrame) -> DataFrame:
     """The store with all committed upserts; ``updated`` marks their questions."""
-    return merge_latest(store, fold_latest(BatchCommits(spark, out).read("latest", LATEST_SCHEMA)), F.col("_at"))
+    commits = BatchCommits(spark, out)
+    base, last = _base(commits, "answer_store", store)
+    return merge_latest(base, fold_latest(commits.read("latest", LATEST_SCHEMA, after=last)), F.col("_at"))
+
+
+def save_store(spark: SparkSession, out: str, store: DataFrame) -> str:
+    """Write the current store as a complete new snapshot and return its path."""
+    return BatchCommits(spark, out).save_snapshot("answer_store", lambda: current_store(spark, out, store))
+
+
+def stored_answers(spark: SparkSession, out: str, store: DataFrame) -> DataFrame:
+    """question, answer and score as stored now, one row per question: the last
+    committed upsert, else the stored row with the greatest id."""
+    commits = BatchCommits(spark, out)
+    base, last = _base(commits, "answer_store", store)
+    changes = commits.read("latest", LATEST_SCHEMA, after=last)
+    rows = base.select("question", "generated_answer", "score", F.lit(0).alias("_age"), F.col("id").alias("_seq")).unionByName(
+        changes.select("question", "_last.generated_answer", "_last.score", F.lit(1).alias("_age"),
+                       F.col("_last_seq").alias("_seq")))
+    return rows.groupBy("question").agg(
+        F.max_by(F.struct("generated_answer", "score"), F.struct("_age", "_seq")).alias("_kept")).select(
+        "question", F.col("_kept.generated_answer").alias("answer"), F.col("_kept.score").alias("score"))
 
 
 # ------------------------------------------------------ generation, routing
@@ -305,14 +371,15 @@ GENERATION_RESULT_SCHEMA = "msg_id BIGINT, attempt INT, outcome STRING, topic ST
 def generate_answers_stream(spark: SparkSession, source: str | DataFrame, model: DataFrame | Callable, out: str,
                             checkpoint: str, clock: Clock = utc_now, trigger: dict | None = None,
                             files_per_batch: int | None = None, publish: Publisher | None = None,
-                            topic: str = REQUESTS) -> StreamingQuery:
+                            topics: tuple[str, ...] = (REQUESTS,)) -> StreamingQuery:
     """Generation stage over the request topic.
 
     ``model`` is the log of recorded calls, looked up by (question, attempt), or
     a generate step such as :func:`~qagauge.operators.generation.live_outcomes`.
     Each readable request gets its outcome once; it is committed before its
-    answer or error message is published.  Unreadable requests are dead-lettered.
-    Behind a router, ``topic`` is the one it sends unanswered requests to.
+    answer or error message is published.  Unreadable requests and those that got
+    no usable answer are dead-lettered.  Behind a router, ``topics`` has the one it
+    sends unanswered requests to.
     """
     generate = model if callable(model) else lambda requests: generation.recorded_outcomes(requests, model)
 
@@ -325,9 +392,10 @@ def generate_answers_stream(spark: SparkSession, source: str | DataFrame, model:
             F.when(F.col("outcome") == generation.SUCCESS, F.col("response_text")).alias("generated_answer"),
             "question", "reference_answer", "error_message", "quality_attempt"), "results")
         save(generation.routed_messages(saved, clock()), "messages")
-        save(dead_letters(batch), "dead_letters")
+        lost = saved.filter(F.col("topic").isNull()).withColumn("topic", F.lit(topics[0]))
+        save(dead_letters(batch).unionByName(_dropped(lost, F.concat(F.lit("no_answer_"), "outcome"))), "dead_letters")
 
-    return _start(_messages(spark, source, files_per_batch, topic), process, out, checkpoint, trigger,
+    return start_stage(topic_messages(spark, source, files_per_batch, *topics), process, out, checkpoint, trigger,
                   publish, "generate")
 
 
@@ -354,12 +422,19 @@ def route_requests_stream(spark: SparkSession, source: str | DataFrame, store: D
                                                   F.col("payload").alias("value")), "messages")
         save(dead_letters(batch), "dead_letters")
 
-    return _start(_messages(spark, source, files_per_batch, REQUESTS), process, out, checkpoint, trigger,
+    return start_stage(topic_messages(spark, source, files_per_batch, REQUESTS), process, out, checkpoint, trigger,
                   publish, "route")
 
 
 def current_registry(spark: SparkSession, out: str, registry: DataFrame) -> DataFrame:
     """The registry with the requests of all committed batches counted in."""
-    hits = BatchCommits(spark, out).read("hits", HITS_SCHEMA).groupBy("_q").agg(
+    commits = BatchCommits(spark, out)
+    base, last = _base(commits, "question_registry", registry)
+    hits = commits.read("hits", HITS_SCHEMA, after=last).groupBy("_q").agg(
         F.sum("_hits").alias("_hits"), F.max("_at").alias("_at"))
-    return add_counts(registry, hits).select(*registry.columns)
+    return add_counts(base, hits).select(*registry.columns)
+
+
+def save_registry(spark: SparkSession, out: str, registry: DataFrame) -> str:
+    """Write the current registry as a complete new snapshot and return its path."""
+    return BatchCommits(spark, out).save_snapshot("question_registry", lambda: current_registry(spark, out, registry))
