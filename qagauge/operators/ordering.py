@@ -80,6 +80,19 @@ def _bucket_of(key: Column, bounds: Column, count: int) -> Column:
     return F.coalesce(found, F.lit(0)) if count else F.lit(0)
 
 
+def _bucketed(df: DataFrame, first: str, parts: int) -> DataFrame:
+    """Add ``_bucket``, which never decreases with the leading order key."""
+    if parts <= 1:
+        return df.withColumn("_bucket", F.lit(0))
+    key = _leading_key(df, first)
+    probs = [i / parts for i in range(1, parts)]
+    # At most one bound per partition: a bounded list, like the
+    # sample a range partitioner takes.
+    found = df.select(F.percentile_approx(key, probs, 10000).alias("b")).first()[0] or []
+    bounds = F.from_json(F.lit(json.dumps([float(b) for b in found])), "array<double>")
+    return df.withColumn("_bucket", _bucket_of(key, bounds, len(found)))
+
+
 def running_totals(df: DataFrame, order: Sequence, by: Sequence[str] = (),
                    sums: Mapping[str, Column] | None = None, position: str | None = "position",
                    num_partitions: int | None = None, size: str | None = None) -> DataFrame:
@@ -103,16 +116,7 @@ def running_totals(df: DataFrame, order: Sequence, by: Sequence[str] = (),
         keyed = keyed.withColumn("_g", F.struct(*[F.col(c) for c in by]))
     keys = ["_bucket", "_g"] if by else ["_bucket"]
 
-    if parts > 1:
-        key = _leading_key(df, order[0])
-        probs = [i / parts for i in range(1, parts)]
-        # At most one bound per partition: a bounded list, like the
-        # sample a range partitioner takes.
-        found = df.select(F.percentile_approx(key, probs, 10000).alias("b")).first()[0] or []
-        bounds = F.from_json(F.lit(json.dumps([float(b) for b in found])), "array<double>")
-        keyed = keyed.withColumn("_bucket", _bucket_of(key, bounds, len(found)))
-    else:
-        keyed = keyed.withColumn("_bucket", F.lit(0))
+    keyed = _bucketed(keyed, order[0], parts)
     partitioned = keyed.repartition(parts, *keys)
 
     local_w = (Window.partitionBy(*keys).orderBy(*order_cols)
@@ -145,3 +149,42 @@ def with_positions(df: DataFrame, order: Sequence, by: Sequence[str] = (),
                    name: str = "position", num_partitions: int | None = None) -> DataFrame:
     """Add a dense 1-based position in ``order`` within each ``by`` group."""
     return running_totals(df, order, by, position=name, num_partitions=num_partitions)
+
+
+def with_neighbours(df: DataFrame, order: Sequence[str], by: Sequence[str], previous: Mapping[str, Column] | None = None,
+                    following: Mapping[str, Column] | None = None, position: str = "position",
+                    num_partitions: int | None = None) -> DataFrame:
+    """Add values of the row before and the row after, within each ``by`` group.
+
+    ``previous`` and ``following`` map output names to expressions of the neighbour
+    row; they are null at the ends of a group.  ``position`` counts from 1.  ``order``
+    lists ascending columns without nulls.  Like :func:`running_totals`, this spreads
+    one group over many tasks: each bucket looks at its own rows, and its first and
+    last rows take their neighbours from a table of every bucket's end rows.
+    """
+    previous, following = dict(previous or {}), dict(following or {})
+    parts = num_partitions or shuffle_partitions(df.sparkSession)
+    place = F.struct(*order)
+
+    def ends(values: Mapping[str, Column]) -> Column:
+        return F.struct(F.lit(True).alias("_given"), *[e.alias(n) for n, e in values.items()])
+
+    keyed = _bucketed(df.withColumns({"_g": F.struct(*by), "_before": ends(previous), "_after": ends(following)}),
+                      order[0], parts)
+    keys = ["_bucket", "_g"]
+    inside = Window.partitionBy(*keys).orderBy(*order)
+    local = keyed.repartition(parts, *keys).withColumns({
+        "_lag": F.lag("_before").over(inside), "_lead": F.lead("_after").over(inside),
+        "_row": F.row_number().over(inside)})
+    edges = keyed.groupBy(*keys).agg(F.count("*").alias("_rows"), F.max_by("_before", place).alias("_last"),
+                                     F.min_by("_after", place).alias("_first"))
+    # A group has at most one row for each bucket here.
+    across = Window.partitionBy("_g").orderBy("_bucket")
+    carried = edges.select(
+        *keys, F.lag("_last").over(across).alias("_from"), F.lead("_first").over(across).alias("_to"),
+        (F.sum("_rows").over(across) - F.col("_rows")).alias("_skipped"))
+    joined = local.join(carried, keys)
+    return joined.select(
+        *df.columns, *[F.coalesce("_lag", "_from")[n].alias(n) for n in previous],
+        *[F.coalesce("_lead", "_to")[n].alias(n) for n in following],
+        (F.col("_skipped") + F.col("_row")).alias(position))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ..session import run_dir
 from ..sources.tables import table_path
 from ..sources.topics import REQUESTS, TopicLog
-from ..streaming import jobs
+from ..streaming import jobs, traffic
 from ..streaming.commits import BatchCommits
 from ..streaming.service import AnswerService, ReplayClock
 from . import sql_parts as q
@@ -187,6 +187,44 @@ def route_requests(spark: SparkSession, data_dir: str, output: str | None = None
     return BatchCommits(spark, out).read("results", jobs.ROUTE_RESULT_SCHEMA)
 
 
+def publish_once_stream(spark: SparkSession, data_dir: str, output: str | None = None, source: str | None = None,
+                        files_per_batch: int | None = None) -> DataFrame:
+    """All messages without the copies that producer retries made."""
+    start(spark)
+    out, ckpt = _folders(spark, "publish_once", output)
+    traffic.publish_once_stream(spark, source or table_path(data_dir, "topic_log"), out, ckpt, trigger=AVAILABLE_NOW,
+                                files_per_batch=files_per_batch, publish=TopicLog(f"{out}/topic_log")).awaitTermination()
+    return BatchCommits(spark, out).read("messages", "msg_id BIGINT, topic STRING, value STRING").select(
+        "msg_id", "topic", F.col("value").alias("payload"))
+
+
+PUBLISH_ONCE_STREAM_SQL = """
+WITH p AS (SELECT *, lag(received_at) OVER (PARTITION BY topic, payload ORDER BY received_at, msg_id) AS last FROM topic_log)
+SELECT msg_id, topic, payload FROM p
+WHERE payload IS NULL OR last IS NULL OR epoch_us(received_at) - epoch_us(last) > 3600000000"""
+
+
+def hourly_traffic_stream(spark: SparkSession, data_dir: str, output: str | None = None, source: str | None = None,
+                          files_per_batch: int | None = None) -> DataFrame:
+    """Messages per topic and hour of sending, on time and too late."""
+    start(spark)
+    out, ckpt = _folders(spark, "hourly_traffic", output)
+    traffic.hourly_traffic_stream(spark, source or table_path(data_dir, "topic_log"), out, ckpt, trigger=AVAILABLE_NOW,
+                                  files_per_batch=files_per_batch).awaitTermination()
+    return spark.read.schema(traffic.HOURS_SCHEMA).parquet(traffic.save_traffic(spark, out))
+
+
+HOURLY_TRAFFIC_STREAM_SQL = f"""
+WITH {q.MESSAGES},
+t AS (SELECT topic, received_at, date_trunc('hour', coalesce(
+    CASE WHEN {q.jtype('timestamp')} IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+           THEN make_timestamp(CAST(round(CAST(j->>'$.timestamp' AS DECIMAL(24, 6)) * 1000000) AS BIGINT))
+         WHEN {q.jtype('timestamp')} = 'VARCHAR' THEN TRY_CAST(j->>'$.timestamp' AS TIMESTAMP) END, received_at)) AS hour FROM msgs)
+SELECT topic, hour, count(*) FILTER (WHERE received_at < hour + INTERVAL 70 MINUTE) AS on_time,
+       count(*) FILTER (WHERE received_at >= hour + INTERVAL 70 MINUTE) AS too_late
+FROM t GROUP BY topic, hour"""
+
+
 def answer_service_stream(spark: SparkSession, data_dir: str, output: str | None = None, source: str | None = None,
                           files_per_batch: int | None = None, now=None) -> DataFrame:
     """The whole answer service, run until every fresh request is answered or given up.

@@ -40,7 +40,7 @@ from .commits import BatchCommits
 DEFAULT_TRIGGER = {"processingTime": "10 seconds"}
 
 # The publishing stages; a stage's place here is part of the ids of its messages.
-STAGES = ("generate", "quality", "gate", "retry", "route", "admit")
+STAGES = ("generate", "quality", "gate", "retry", "route", "admit", "once")
 
 # Takes (msg_id, topic, value) rows, a name for the batch and the stage's number.
 Publisher = Callable[[DataFrame, str, int], None]
@@ -51,12 +51,12 @@ def utc_now() -> dt.datetime:
     return dt.datetime.now(dt.UTC).replace(tzinfo=None)
 
 
-def _stream(spark: SparkSession, source: str | DataFrame, files_per_batch: int | None) -> DataFrame:
+def topic_rows(spark: SparkSession, source: str | DataFrame, files_per_batch: int | None) -> DataFrame:
     return topic_stream(spark, source, files_per_batch) if isinstance(source, str) else source
 
 
 def topic_messages(spark: SparkSession, source: str | DataFrame, files_per_batch: int | None, *topics: str) -> DataFrame:
-    return decode(_stream(spark, source, files_per_batch).filter(F.col("topic").isin(*topics)))
+    return decode(topic_rows(spark, source, files_per_batch).filter(F.col("topic").isin(*topics)))
 
 
 def _dropped(rows: DataFrame, reason: F.Column) -> DataFrame:
@@ -122,7 +122,7 @@ def running_metrics(spark: SparkSession, source: str | DataFrame, out: str, chec
     checkpoint continues them without counting a message twice.
     """
     status = F.when(F.col("parsed"), "ok").otherwise("unreadable")
-    counts = (_stream(spark, source, files_per_batch).selectExpr("topic AS stage", parse_sql())
+    counts = (topic_rows(spark, source, files_per_batch).selectExpr("topic AS stage", parse_sql())
               .select("stage", status.alias("status"))
               .groupBy("stage", "status").agg(F.count("*").alias("messages")))
     return start_stage(counts, lambda batch, save: save(batch, "counts"), out, checkpoint, trigger,

@@ -49,7 +49,7 @@ def _only_parts(folder):
 
 @pytest.mark.parametrize("job", ["running_metrics", "quality_stream", "score_gate_stream",
                                  "error_retry_stream", "upsert_validated_stream", "generate_answers",
-                                 "route_requests"])
+                                 "route_requests", "publish_once_stream", "hourly_traffic_stream"])
 @pytest.mark.parametrize("tables", ["sf0.01", "odd"])
 def test_stream_over_batches_matches_result_sql(spark, sf001, odd, split_log, split_odd, job, tables):
     data_dir, parts = (sf001, split_log) if tables == "sf0.01" else (odd, split_odd)
