@@ -43,7 +43,11 @@ from .words import Block, blocks, mix64, scan
 
 COUNT_BYTES = 8 << 20
 SCORE_BYTES = 4 << 20
-PASSES = 4
+# Sixteenths of the words counted in each pass.  The model grows from pass to pass, so the
+# last pass, whose exchange lies beside nearly all of it, counts the fewest.
+SHARES = (5, 5, 4, 2)
+PASSES = len(SHARES)
+_PASS_OF = np.repeat(np.arange(PASSES), SHARES)
 
 _U = np.uint64
 _ID = ~_U(255)  # word ids leave the lowest byte to a count
@@ -96,7 +100,7 @@ def words_earlier(row: np.ndarray, before: np.ndarray) -> np.ndarray:
 
 
 def _pass(ids: np.ndarray) -> np.ndarray:
-    return ((ids >> _U(8)) % _U(PASSES)).astype(np.int64)
+    return _PASS_OF[((ids >> _U(8)) % _U(len(_PASS_OF))).astype(np.int64)]
 
 
 def _part(ids: np.ndarray, parts: int) -> np.ndarray:
