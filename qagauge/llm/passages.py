@@ -3,8 +3,9 @@
 A passage is repeated if ``min_words`` words or more in a row, whatever the
 case of A-Z, stand at an earlier place too, by document id and place in the
 text.  It may begin and end anywhere, also inside a sentence.  Of all its places
-the earliest stays; later ones are cut to the word.  Characters of scripts that
-are written without blanks, and those of words of over 64 bytes, count as words.
+the earliest stays; later ones are cut to the word.  A word is one word however
+long, so that a cited address stays; characters of scripts that are written
+without blanks count as words.
 
 Every run of ``min_words`` words is compared by its digest.  Runs go to the task
 of the lowest digest among their short sequences.  Neighbouring runs mostly
@@ -29,7 +30,7 @@ from .words import Block, Words, blocks, mix64, scan
 
 MIN_WORDS = 25
 SHORT = 5
-LONG_WORD = 64
+GROUP_BYTES = 48 << 20
 
 _U = np.uint64
 _SPAN = np.dtype([("doc", "<i8"), ("place", "<i4"), ("size", "<i4"), ("digest", "<i4")])
@@ -48,13 +49,9 @@ def pieces(block: Block) -> Words:
     words, data = scan(block, lower=True), block.data
     lead = np.flatnonzero(data[:-1] >= 0xE0)
     lead = lead[_UNSPACED[(data[lead].astype(np.int64) << 8) | data[lead + 1]]]
-    cuts = [lead, lead + np.where(data[lead] >= 0xF0, 4, 3)]
-    for k in np.flatnonzero(words.stop - words.start > LONG_WORD):
-        a, z = words.start[k], words.stop[k]
-        cuts.append(a + np.flatnonzero((data[a:z] & 0xC0) != 0x80))
-    cuts = np.concatenate(cuts)
-    if not len(cuts):
+    if not len(lead):
         return words
+    cuts = np.concatenate([lead, lead + np.where(data[lead] >= 0xF0, 4, 3)])
     words = scan(Block(0, np.union1d(block.offsets, cuts), data), lower=True)
     words.row = np.searchsorted(block.offsets, words.start, side="right") - 1
     return words
@@ -112,7 +109,7 @@ def _stretches(limit: int, place: np.ndarray, *same: np.ndarray) -> tuple[np.nda
 
 def _span_digests(first: np.ndarray, last: np.ndarray) -> np.ndarray:
     """Tells texts of one id apart: the first and last run hold all words of a stretch."""
-    return mix64((first & _U(0xFFFFFFFFFF)) * _U(3) + (last & _U(0xFFFFFFFFFF))).astype(np.uint32).view(np.int32)
+    return mix64(first * _U(3) + last).astype(np.uint32).view(np.int32)
 
 
 def _spans(min_words: int, doc: np.ndarray, place: np.ndarray, digest: np.ndarray) -> np.ndarray:
@@ -125,7 +122,8 @@ def _spans(min_words: int, doc: np.ndarray, place: np.ndarray, digest: np.ndarra
 
 def later_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """Stretches of runs that occur earlier: doc_id, place of the first run, number of runs, digest."""
-    buckets = 4 * shuffle_partitions(docs.sparkSession)
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = max(4 * shuffle_partitions(docs.sparkSession), size // GROUP_BYTES)
     short = min(SHORT, min_words)
 
     def deal():
@@ -157,13 +155,13 @@ def later_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
                 cut = ends[edge[1:] - 1]
                 yield {"bucket": used, "runs": [x.tobytes() for x in np.split(runs[order], edge[1:])],
                        "low": [x.tobytes() for x in np.split(digest.astype("<u4"), cut)],
-                       "high": [x.tobytes() for x in np.split((digest >> _U(32)).astype("u1"), cut)],
+                       "high": [x.tobytes() for x in np.split((digest >> _U(32)).astype("<u4"), cut)],
                        "known": [x.tobytes() for x in np.array_split(known, len(used))]}
         return work
 
     def compare(table):
         runs, low, high, known = (np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in table.column(c)])
-                                  for c, kind in (("runs", _RUNS), ("low", "<u4"), ("high", "u1"), ("known", _SPAN)))
+                                  for c, kind in (("runs", _RUNS), ("low", "<u4"), ("high", "<u4"), ("known", _SPAN)))
         size = runs["size"]
         digest = low.astype(np.uint64) | (high.astype(np.uint64) << _U(32))
         doc = np.repeat(runs["doc"], size)
@@ -207,7 +205,7 @@ def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS, keep_columns: bo
     found = written(later_runs(docs, min_words).groupBy("doc_id").agg(
         F.collect_set(F.struct("place", "size", "digest")).alias("later")), run_dir(docs.sparkSession, "later-runs"))
     others = [c for c in docs.columns if c not in ("doc_id", "text")] if keep_columns else []
-    texts = (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.struct(F.lit(0), *others).alias("others"))
+    texts = (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.struct(*(others or [F.lit(0).alias("none")])).alias("others"))
              .join(found, "doc_id", "left"))
     others_type = texts.schema["others"].dataType.simpleString()
 

@@ -291,3 +291,13 @@ def test_similar_texts_return_rows_without_an_id(spark):
     texts = spark.createDataFrame([(1, BASE), (None, BASE), (None, None)], "doc_id long, text string")
     got = [(r.doc_id, r.n_shingles, r.component_id) for r in jaccard.similar_texts(texts).collect()]
     assert sorted(got, key=str) == sorted([(1, 56, 1), (None, 56, None), (None, 0, None)], key=str)
+
+
+def test_long_words_are_single_words_and_clashing_columns_stay(spark):
+    """An address that two texts cite stays in both, however long it is."""
+    address = "https://example.org/" + "a-long-path/" * 40
+    rows = [(1, f"first text cites {address} here", "x"), (2, f"second one cites {address} too", "y"),
+            (3, BASE + " " + address, "z"), (4, "before " + BASE + " " + address, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, col1 string")
+    got = {r.doc_id: (r.text, r.col1) for r in passages.remove_repeats(docs, keep_columns=True).collect()}
+    assert got == {1: rows[0][1:], 2: rows[1][1:], 3: rows[2][1:], 4: ("before ", None)}
