@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -10,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType, _parse_datatype_string
 
+LARGE_GROUP = 8 << 20
+
 
 def map_batches(df: DataFrame, make: Callable[[], Callable[[pa.RecordBatch], Iterator[dict]]],
                 schema: str | StructType) -> DataFrame:
@@ -25,10 +28,24 @@ def map_batches(df: DataFrame, make: Callable[[], Callable[[pa.RecordBatch], Ite
         for batch in batches:
             for columns in work(batch):
                 yield record_batch(columns, fields)
+        del work
+        release_memory()
 
     return df.mapInArrow(run, schema)
 
 
+def release_memory() -> None:
+    """Give memory that a finished task has freed back to the system.
+
+    Spark keeps Python workers for later tasks and jobs, and their allocators would
+    keep the largest amount that any task has needed.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def record_batch(columns: dict, fields: pa.Schema) -> pa.RecordBatch:
     """Columns as a batch of the given schema."""
     arrays = [c.cast(f.type) if isinstance(c, pa.Array) else pa.array(c, type=f.type)
@@ -46,7 +63,10 @@ def map_groups(df: DataFrame, key: str, work: Callable[[pa.Table], Iterator[dict
     fields = to_arrow_schema(_parse_datatype_string(schema))
 
     def run(table: pa.Table) -> pa.Table:
-        return pa.Table.from_batches([record_batch(c, fields) for c in work(table)], schema=fields)
+        found = pa.Table.from_batches([record_batch(c, fields) for c in work(table)], schema=fields)
+        if table.nbytes > LARGE_GROUP:
+            release_memory()
+        return found
 
     return df.groupBy(key).applyInArrow(run, schema)
 

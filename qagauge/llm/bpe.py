@@ -27,7 +27,9 @@ from pyspark.sql import functions as F
 from .arrow import map_batches, shared_value
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CACHED_PIECES = 400_000
+CACHED_BYTES = 48 << 20
+ENTRY_BYTES = 200
+CACHED_PAIRS = 500_000
 OUTPUT_BYTES = 8 << 20
 RUN_CHARS = 1 << 20
 
@@ -85,7 +87,7 @@ class PrefixCoder:
         key = left * self.size + right
         known = self._fits.get(key)
         if known is None:
-            if len(self._fits) >= 4 * CACHED_PIECES:
+            if len(self._fits) >= CACHED_PAIRS:
                 self._fits.clear()
             known = self._fits[key] = self._stay_apart(left, right)
         return known
@@ -174,13 +176,14 @@ class PieceIds(dict):
 
     def __init__(self, coder: PrefixCoder):
         super().__init__()
-        self.coder = coder
+        self.coder, self.held = coder, 0
 
     def learn(self, pieces: set[str]) -> None:
         """Work out the pieces not yet known, in order, so that each starts from
         the last tokens of the prefix it shares with the one before it."""
-        if len(self) > CACHED_PIECES:
+        if self.held > CACHED_BYTES:
             self.clear()
+            self.held = 0
         before, last, coder = b"", [], self.coder
         for data, piece in sorted((p.encode("utf-8"), p) for p in pieces.difference(self)):
             if data in coder.ranks:
@@ -190,6 +193,7 @@ class PieceIds(dict):
                 coder.extend(data, last)
                 before, ids = data, coder.tokens(last)
             self[piece] = struct.pack(f"<{len(ids)}I", *ids)
+            self.held += ENTRY_BYTES + len(data) + 4 * len(ids)
 
 
 def text_runs(column) -> Iterator[list[str]]:

@@ -210,7 +210,9 @@ def quality_rules(docs: DataFrame, model: LineField, min_words: int = MIN_WORDS,
 
     def make():
         def work(batch):
-            for block in blocks(batch.column("text")):
+            # Whole rows hold the text already; it isn't sent twice.
+            text = batch.column("whole").field("text") if keep_columns else batch.column("text")
+            for block in blocks(text):
                 n, words = block.rows, scan(block)
                 n_words = np.bincount(words.row, minlength=n)
                 solid = np.add.accumulate(np.concatenate([[0], (block.data & 0xC0) != 0x80]), dtype=np.int64)
@@ -245,8 +247,8 @@ def quality_rules(docs: DataFrame, model: LineField, min_words: int = MIN_WORDS,
         return work
 
     if keep_columns:
-        whole = docs.select(F.col("text").cast("string"), F.struct(*docs.columns).alias("whole"))
-        return map_batches(whole, make, whole.select("whole").schema).select("whole.*")
+        whole = docs.select(F.struct(*docs.columns).alias("whole"))
+        return map_batches(whole, make, whole.schema).select("whole.*")
     return map_batches(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")), make,
                        "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
                        "n_repeat_words long, base_failed boolean, content_share double, kept boolean")
