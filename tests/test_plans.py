@@ -71,3 +71,10 @@ def test_quality_report_runs_its_pipeline_once(spark, sf001):
     from qagauge.plans import quality
     # The corpus, the recorded calls, and the vectors of both texts.
     assert _plan(quality.answer_quality_report(spark, sf001)).count("FileScan parquet") == 4
+
+
+@pytest.mark.parametrize("job", ["decode_messages", "dead_letter_messages", "union_requests", "release_due_retries"])
+def test_payloads_are_parsed_once(spark, sf001, job):
+    from qagauge.plans import messages
+    plan = getattr(messages, job)(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.lower().count("parsejson") == 1
