@@ -185,7 +185,9 @@ def near_vectors(embeddings: DataFrame, min_cosine: float = MIN_COSINE, recall:
                                clean, "vec_id long, digest binary, vector binary"), f"{folder}/rows")
     classes = written(rows.where("digest IS NOT NULL").groupBy("digest").agg(
         F.min("vec_id").alias("id"), F.count("*").alias("copies")), f"{folder}/classes")
-    unique = rows.drop("digest").join(classes.select(F.col("id").alias("vec_id"), "copies"), "vec_id")
+    # Rows that repeat an id with its vector are copies too: one row stands for each digest.
+    unique = (rows.join(classes.select("digest", F.col("id").alias("vec_id"), "copies"), ["digest", "vec_id"])
+              .dropDuplicates(["digest"]).drop("digest"))
     lengths = [r.length for r in classes.join(rows.where("vector IS NOT NULL"), F.col("id") == F.col("vec_id"))
                .groupBy(F.length("vector").alias("length")).count().orderBy(F.desc("count"), "length").collect()]
     found = None

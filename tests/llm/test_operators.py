@@ -301,3 +301,9 @@ def test_long_words_are_single_words_and_clashing_columns_stay(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, col1 string")
     got = {r.doc_id: (r.text, r.col1) for r in passages.remove_repeats(docs, keep_columns=True).collect()}
     assert got == {1: rows[0][1:], 2: rows[1][1:], 3: rows[2][1:], 4: ("before ", None)}
+
+
+def test_repeated_rows_of_a_vector_are_copies(spark):
+    rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [1.0, 0.01]), (3, [0.0, 1.0])]
+    got = vectors.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert sorted((r.vec_id, r.n_links, r.component_id) for r in got) == [(1, 2, 1), (1, 2, 1), (2, 2, 1), (3, 0, 3)]
