@@ -120,6 +120,20 @@ def _with_counts(ids: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return packed
 
 
+def _ranks(ids: np.ndarray) -> np.ndarray:
+    """Place of each id among the different ones."""
+    order = np.argsort(ids)
+    sorted_ids = ids[order]
+    found = np.empty(len(ids), dtype=np.uint64)
+    found[order] = np.cumsum(np.concatenate([[False], sorted_ids[1:] != sorted_ids[:-1]])[:len(ids)])
+    return found
+
+
+def _order(context: np.ndarray, token: np.ndarray) -> np.ndarray:
+    """Order by context, then token: sorting single numbers is much faster than sorting pairs."""
+    return np.argsort(_ranks(context) << _U(32) | _ranks(token))
+
+
 def _sums(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
     """Distinct ascending keys and the summed values of each."""
     order = np.argsort(keys)
@@ -202,7 +216,7 @@ def count_pairs(docs: DataFrame, folder: str | None = None) -> SequenceModel:
                                       for c, kind in (("context", "<u8"), ("length", "<u4"), ("token", "<u8"), (other, "<u8")))
         context = np.repeat(own, length)
         count, token = (token & _U(255)).astype(np.int64), token & _ID
-        order = np.lexsort((token, context))
+        order = _order(context, token)
         context, token, count = context[order], token[order], count[order]
         first = np.flatnonzero(np.concatenate([[True], (context[1:] != context[:-1]) | (token[1:] != token[:-1])]))
         return context[first], token[first], np.add.reduceat(count, first), own, values
@@ -217,7 +231,7 @@ def count_pairs(docs: DataFrame, folder: str | None = None) -> SequenceModel:
                         continue
                     earlier, before, token = words_earlier(row, before)[mine], before[mine], token[mine]
                     context = _pair_keys(earlier, before)
-                    order = np.lexsort((token, context))
+                    order = _order(context, token)
                     context, before, token = context[order], before[order], token[order]
                     first = np.ones(len(token), dtype=bool)
                     first[1:] = (context[1:] != context[:-1]) | (token[1:] != token[:-1])
@@ -239,7 +253,7 @@ def count_pairs(docs: DataFrame, folder: str | None = None) -> SequenceModel:
             middle = middle[at]
             words, times = _sums(middle, kinds[:, 0])
             before = np.repeat(middle, np.diff(np.append(start, len(context))))
-            order = np.lexsort((token, before))
+            order = _order(before, token)
             before, token = before[order], token[order]
             first = np.flatnonzero(np.concatenate([[True], (before[1:] != before[:-1]) | (token[1:] != token[:-1])]))
             rows = packets(before[first], token[first], np.diff(np.append(first, len(token))), times=times.astype(np.uint64))
@@ -315,7 +329,10 @@ class MappedModel:
 
     def look_up_packed(self, kind: str, part: np.ndarray, keys: np.ndarray, width: int = 1) -> np.ndarray:
         """Counts, or with a width of 4 sums and kinds, of keys in any order; 0 where absent."""
-        order = np.lexsort((keys, part))
+        # Sorted by part and nearly by key, which is enough to find equal keys side by side
+        # and to read the files from front to back.
+        bits = _U(int(part.max(initial=0)).bit_length())
+        order = np.argsort(part.astype(np.uint64) << (_U(63) - bits) | keys >> (bits + _U(1)))
         fresh = np.ones(len(order), dtype=bool)
         fresh[1:] = keys[order][1:] != keys[order][:-1]
         some = order[fresh]
