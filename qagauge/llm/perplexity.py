@@ -29,6 +29,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 from functools import reduce
 from urllib.parse import unquote, urlparse
@@ -63,6 +64,7 @@ class SequenceModel:
     tokens: int = 0
     words: int = 0
     pairs: int = 0
+    files: frozenset[str] = frozenset()
     triple_discounts: tuple[float, float, float] = (0.0, 0.0, 0.0)
     pair_discounts: tuple[float, float, float] = (0.0, 0.0, 0.0)
     word_discounts: tuple[float, float, float] = (0.0, 0.0, 0.0)
@@ -120,6 +122,12 @@ def _with_counts(ids: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return packed
 
 
+def _runs(parts: np.ndarray) -> Iterator[tuple[int, int, int]]:
+    """Value, start and stop of each run of equal numbers in an ascending array."""
+    edges = [0, *(np.flatnonzero(parts[1:] != parts[:-1]) + 1).tolist(), len(parts)]
+    return ((int(parts[a]), a, z) for a, z in zip(edges, edges[1:]) if a < z)
+
+
 def _ranks(ids: np.ndarray) -> np.ndarray:
     """Place of each id among the different ones."""
     order = np.argsort(ids)
@@ -296,9 +304,12 @@ def count_pairs(docs: DataFrame, folder: str | None = None) -> SequenceModel:
     rows = map_groups(pairs, "part", sum_words, "stats array<long>").collect()
     if not rows:
         return SequenceModel(folder, parts)
+    files = frozenset(f for f in os.listdir(folder) if f.endswith(".npy"))
+    if sum(f.startswith("words-") and f.endswith("-keys.npy") for f in files) != len(rows):
+        raise FileNotFoundError(f"{folder} lacks files that other workers wrote; it must be the same folder everywhere")
     tokens, n_pairs, p1, p2, p3, p4, t1, t2, t3, t4, words, w1, w2, w3, w4, more = np.sum([r.stats for r in rows], axis=0).tolist()
     by_word = discounts((w1, w2, w3, w4))
-    return SequenceModel(folder, parts, tokens, words, n_pairs, discounts((t1, t2, t3, t4)), discounts((p1, p2, p3, p4)), by_word,
+    return SequenceModel(folder, parts, tokens, words, n_pairs, files, discounts((t1, t2, t3, t4)), discounts((p1, p2, p3, p4)), by_word,
                          float(np.dot(by_word, (w1, w2, more))) / n_pairs)
 
 
@@ -310,15 +321,16 @@ class MappedModel:
 
     def _array(self, name: str) -> np.ndarray | None:
         if name not in self.files:
-            path = os.path.join(self.model.folder, f"{name}.npy")
-            self.files[name] = np.load(path, mmap_mode="r") if os.path.exists(path) else None
+            file = f"{name}.npy"
+            # Parts without rows have no file; a file that was written must be there.
+            self.files[name] = (np.load(os.path.join(self.model.folder, file), mmap_mode="r").view(np.ndarray)
+                                if file in self.model.files else None)
         return self.files[name]
 
     def look_up(self, kind: str, part: np.ndarray, keys: np.ndarray, width: int = 1) -> np.ndarray:
         """Counts of the keys, 0 where absent; ``part`` must ascend."""
         found = np.zeros((len(keys), width), dtype=np.int64)
-        used, first = np.unique(part, return_index=True)
-        for p, a, z in zip(used.tolist(), first, [*first[1:], len(keys)]):
+        for p, a, z in _runs(part):
             stored = self._array(f"{kind}-{p}-keys")
             if stored is None or not len(stored):
                 continue
@@ -338,8 +350,7 @@ class MappedModel:
         some = order[fresh]
         part, own = part[some], keys[some]
         code, hit = np.zeros(len(own), dtype=np.int64), np.zeros(len(own), dtype=bool)
-        used, first = np.unique(part, return_index=True)
-        for p, a, z in zip(used.tolist(), first, [*first[1:], len(own)]):
+        for p, a, z in _runs(part):
             stored = self._array(f"{kind}-{p}-packed")
             if stored is None or not len(stored):
                 continue
