@@ -46,7 +46,7 @@ COUNT_BYTES = 8 << 20
 SCORE_BYTES = 4 << 20
 # Sixteenths of the words counted in each pass.  The model grows from pass to pass, so the
 # last pass, whose exchange lies beside nearly all of it, counts the fewest.
-SHARES = (5, 5, 4, 2)
+SHARES = (5, 5, 3, 2, 1)
 PASSES = len(SHARES)
 _PASS_OF = np.repeat(np.arange(PASSES), SHARES)
 
@@ -151,8 +151,12 @@ def _sums(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
 
 
 def _save(folder: str, name: str, **columns: np.ndarray) -> None:
-    """Write arrays under their final names at once, so a repeated task does no harm."""
+    """Write arrays under their final names at once, so a repeated task does no harm.
+
+    Each takes the smallest type that holds its largest number.
+    """
     for kind, values in columns.items():
+        values = values.astype(np.min_scalar_type(int(values.max(initial=0))) if kind == "counts" else values.dtype)
         draft = os.path.join(folder, f".{uuid.uuid4().hex}")
         with open(draft, "wb") as file:
             np.save(file, values)
