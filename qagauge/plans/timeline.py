@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.text import question_key
 from ..operators import messages as m
+from ..operators import reuse
 from ..operators import timeline as t
+from ..operators.ordering import with_neighbours, with_positions
 from ..session import run_dir
 from ..sources.tables import write_snapshot
 from ..sources.topics import ANSWERS, ERROR_TOPICS, OVERLOAD_ERRORS, QUOTA_ERRORS, REQUESTS, VALIDATED, read_topic_log
@@ -123,3 +126,25 @@ SELECT p.policy, count(msg_id) AS errors, coalesce(sum(CASE WHEN up1 THEN 1 WHEN
        count(*) FILTER (WHERE up1 OR up2) AS recovered,
        avg(CASE WHEN up1 THEN p.d1 WHEN up2 THEN p.d1 + p.d2 END) AS mean_wait_seconds
 FROM p LEFT JOIN r USING (policy) GROUP BY p.policy"""
+
+
+def cache_size_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests that a least-recently-used answer cache would serve at each size."""
+    asked = _written(m.requests_with_question(decoded_topics(spark, data_dir, [REQUESTS])).select(
+        question_key("question").alias("key"), "received_at", "msg_id"), "asked-questions")
+    placed = _written(with_positions(asked, t.ORDER).select("key", "position"), "placed-requests")
+    chained = with_neighbours(placed, ["position"], ["key"], previous={"before": F.col("position")}, position="_time")
+    return reuse.cache_size_curve(_written(chained.select("position", "before"), "repeated-requests"))
+
+
+CACHE_SIZE_CURVE_SQL = f"""
+WITH {q.MESSAGES},
+r AS (SELECT {q.jstr('pregunta')} AS question, row_number() OVER (ORDER BY received_at, msg_id) AS i FROM msgs
+      WHERE topic = '{REQUESTS}' AND {q.jstr('pregunta')} IS NOT NULL),
+p AS (SELECT i, lag(i, 1, 0) OVER (PARTITION BY question ORDER BY i) AS before FROM r),
+d AS (SELECT a.i, 1 + count(b.i) AS needed
+      FROM p a LEFT JOIN p b ON b.i > a.before AND b.i < a.i AND b.before < a.before WHERE a.before > 0 GROUP BY a.i),
+n AS (SELECT count(*) AS requests, count(*) FILTER (WHERE before = 0) AS questions FROM p),
+c AS (SELECT CAST(2 ** k AS BIGINT) AS capacity FROM range(0, 40) g(k), n WHERE questions > 0 AND 2 ** k < 2 * questions)
+SELECT capacity, requests, count(needed) AS hits, 100.0 * count(needed) / requests AS hit_percent
+FROM c CROSS JOIN n LEFT JOIN d ON needed <= capacity GROUP BY capacity, requests"""
