@@ -21,6 +21,7 @@ from .words import WORD_PATTERN
 
 WEIGHTS = (1, 2, 3)
 MAX_REPEATS = 3
+ADDED = ("source_size", "target", "copies", "part", "taken")
 _SPACES = r"\x20\x09-\x0D"
 
 
@@ -62,12 +63,14 @@ def mix_sources(docs: DataFrame, weights=WEIGHTS, max_repeats: int = MAX_REPEATS
     """Say how much of each row of ``docs(doc_id, source, size, ...)`` the mix takes.
 
     Adds ``source_size``, ``target``, ``copies`` (whole repeats), ``part`` (words
-    taken once more from the start) and ``taken``; all other columns stay.
+    taken once more from the start) and ``taken``, which replace columns of these
+    names; all other columns stay.
     """
     ranges = 4 * shuffle_partitions(docs.sparkSession)
     key = F.xxhash64(F.lit(seed), "doc_id", "size")
     keyed = docs.select(
-        F.struct(*docs.columns).alias("row"), F.col("size").cast("long").alias("own"), F.col("doc_id").alias("name"),
+        F.struct(*[c for c in docs.columns if c.lower() not in ADDED]).alias("row"),
+        F.col("size").cast("long").alias("own"), F.col("doc_id").alias("name"),
         F.col("source").isNull().alias("absent"), F.coalesce("source", F.lit("")).alias("named"), key.alias("key")
     ).withColumn("range", F.shiftright((F.shiftright("key", 32) + F.lit(1 << 31)) * ranges, 32).cast("int"))
     within = Window.partitionBy("absent", "named")
