@@ -26,6 +26,7 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, FloatType
 
 from ..session import run_dir, shuffle_partitions
 from .arrow import map_batches, map_groups, shared_value, written
@@ -43,6 +44,13 @@ def unit_rows(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
+def stored_units(buffers: list, kind: str, dims: int) -> np.ndarray:
+    """Unit vectors in double precision from the bytes of vectors as they came."""
+    x = np.array([np.frombuffer(b, kind) for b in buffers], dtype=np.float64).reshape(-1, dims)
+    x /= np.abs(x).max(axis=1, keepdims=True, initial=0)
+    return unit_rows(x)
+
+
 def _distances(x: np.ndarray, words: np.ndarray) -> np.ndarray:
     return (x * x).sum(1)[:, None] - 2 * x @ words.T + (words * words).sum(1)
 
@@ -167,18 +175,21 @@ def near_vectors(embeddings: DataFrame, min_cosine: float = MIN_COSINE, recall:
     ``embeddings(vec_id, embedding)``; kept is the smallest id of its component."""
     spark = embeddings.sparkSession
     folder = run_dir(spark, "vectors")
+    # Vectors travel as they are stored: single precision takes half the bytes.
+    single = embeddings.schema["embedding"].dataType == ArrayType(FloatType())
+    kind, width = ("<f4", 4) if single else ("<f8", 8)
 
     def clean():
         def work(batch):
-            digests, units = [], []
+            digests, kept = [], []
             for v in batch.column("embedding"):
                 v = v.as_py()
                 x = np.array(v, dtype=np.float64) if v and None not in v else np.zeros(0)
                 size = np.linalg.norm(x / np.abs(x).max()) * np.abs(x).max() if len(x) and np.isfinite(x).all() and x.any() else 0
                 data = (x / size).tobytes() if size and np.isfinite(size) else None
-                units.append(data)
+                kept.append(x.astype(kind).tobytes() if data else None)
                 digests.append(data and hashlib.blake2b(data, digest_size=16).digest())
-            yield {"vec_id": batch.column("vec_id"), "digest": digests, "vector": units}
+            yield {"vec_id": batch.column("vec_id"), "digest": digests, "vector": kept}
         return work
 
     rows = written(map_batches(embeddings.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>")),
@@ -192,7 +203,7 @@ def near_vectors(embeddings: DataFrame, min_cosine: float = MIN_COSINE, recall:
                .groupBy(F.length("vector").alias("length")).count().orderBy(F.desc("count"), "length").collect()]
     found = None
     for length in lengths:
-        own = _links_of_length(unique.where(F.length("vector") == length), length // 8, min_cosine, recall, fit_vectors,
+        own = _links_of_length(unique.where(F.length("vector") == length), kind, length // width, min_cosine, recall, fit_vectors,
                                f"{folder}/{length}")
         found = own if found is None else found.unionByName(own)
     if found is None:
@@ -209,12 +220,12 @@ def near_vectors(embeddings: DataFrame, min_cosine: float = MIN_COSINE, recall:
         "kept", F.col("vec_id") == F.col("component_id"))
 
 
-def _links_of_length(unique: DataFrame, dims: int, min_cosine: float, recall: float, fit_vectors: int,
+def _links_of_length(unique: DataFrame, kind: str, dims: int, min_cosine: float, recall: float, fit_vectors: int,
                      folder: str) -> DataFrame:
-    """(id, linked, root) for distinct unit vectors of one length."""
+    """(id, linked, root) for vectors of one length and different directions."""
     spark = unique.sparkSession
     sample = unique.select("vector").orderBy(F.xxhash64("vec_id"), "vec_id").limit(fit_vectors).collect()
-    x = np.array([np.frombuffer(r.vector) for r in sample]).reshape(-1, dims)
+    x = stored_units([r.vector for r in sample], kind, dims)
     fitted = fit_index(x, unique.count(), min_cosine, recall)
     index = shared_value(spark, (fitted.first, fitted.second, fitted.visits))
 
@@ -222,7 +233,7 @@ def _links_of_length(unique: DataFrame, dims: int, min_cosine: float, recall: fl
         grid = MultiIndex(*index.value)
 
         def work(batch):
-            x = np.array([np.frombuffer(v.as_buffer()) for v in batch.column("vector")]).reshape(-1, dims)
+            x = stored_units([v.as_buffer() for v in batch.column("vector")], kind, dims)
             if len(x):
                 visits = grid.nearest_cells(x, grid.visits).astype(np.int32)
                 yield {"vec_id": batch.column("vec_id"), "copies": batch.column("copies"), "vector": batch.column("vector"),
@@ -232,10 +243,12 @@ def _links_of_length(unique: DataFrame, dims: int, min_cosine: float, recall: fl
     placed = written(map_batches(unique.select("vec_id", "copies", "vector"), visit,
                                  "vec_id long, copies long, vector binary, home int, visits array<int>"), f"{folder}/placed")
     share = F.xxhash64("vec_id")
-    probes = placed.select("*", F.explode("visits").alias("cell"), F.lit(True).alias("probe"))
+    probes = placed.select("vec_id", "copies", "vector", "home", F.lit(None).cast("array<int>").alias("visits"),
+                           F.explode("visits").alias("cell"), F.lit(True).alias("probe"))
     members = placed.select("*", F.col("home").alias("cell"), F.lit(False).alias("probe"))
     sizes = (members.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK_VECTORS).cast("int").alias("blocks"))
              .join(probes.groupBy("cell").agg(F.ceil(F.count("*") / (2 * BLOCK_VECTORS)).cast("int").alias("slices")), "cell"))
+    sizes = F.broadcast(sizes)  # at most MAX_CODEWORDS squared rows of three numbers
 
     def everywhere(n):
         return F.explode(F.sequence(F.lit(0), F.col(n) - 1))
@@ -247,13 +260,18 @@ def _links_of_length(unique: DataFrame, dims: int, min_cosine: float, recall: fl
     place = F.xxhash64("cell", "block", "slice")
 
     def compare(table):
+        probe = table.column("probe").to_numpy()
+        if probe.all():
+            return
         where = table.column("place").to_numpy()
         order = np.argsort(where, kind="stable")
-        ids, copies, home, probe = (table.column(c).to_numpy() for c in ("vec_id", "copies", "home", "probe"))
+        ids, copies, home = (table.column(c).to_numpy() for c in ("vec_id", "copies", "home"))
         vectors, visits = table.column("vector").combine_chunks(), table.column("visits").combine_chunks()
-        visits = visits.flatten().to_numpy().reshape(len(ids), -1)
+        given = visits.flatten().to_numpy().reshape(int((~probe).sum()), -1)
+        visits = np.zeros((len(ids), given.shape[1]), dtype=given.dtype)
+        visits[~probe] = given
         for own in np.split(order, np.flatnonzero(np.diff(where[order])) + 1):
-            x = np.array([np.frombuffer(vectors[int(k)].as_buffer()) for k in own])
+            x = stored_units([vectors[int(k)].as_buffer() for k in own], kind, dims)
             linked, root = compare_block(ids[own], x, home[own], copies[own], visits[own], probe[own], min_cosine)
             told = (linked > 0) | (root != np.arange(len(own)))
             if told.any():
