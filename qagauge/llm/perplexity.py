@@ -40,7 +40,7 @@ from pyspark.sql import functions as F
 
 from ..session import run_dir, shuffle_partitions
 from .arrow import map_batches, map_groups, written
-from .words import Block, blocks, mix64, scan
+from .words import Block, blocks, folded_words, mix64
 
 COUNT_BYTES = 8 << 20
 SCORE_BYTES = 4 << 20
@@ -81,15 +81,15 @@ def mounted(path: str) -> str:
 
 def token_pairs(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Row, previous word and word of every token of a block: its words, then one end per text."""
-    words = scan(block, lower=True)
-    size = np.bincount(words.row, minlength=block.rows)
+    size, words = folded_words(block)
     ends = np.cumsum(size + 1) - 1
     row = np.repeat(np.arange(block.rows), size + 1)
     token = np.full(len(row), END, dtype=np.uint64)
     inner = np.ones(len(row), dtype=bool)
     inner[ends] = False
-    token[inner] = words.hash & _ID
-    before = np.concatenate([[START], token[:-1]]).astype(np.uint64)
+    token[inner] = words & _ID
+    before = np.empty_like(token)
+    before[1:] = token[:-1]
     before[ends - size] = START
     return row, before, token
 
@@ -102,7 +102,7 @@ def words_earlier(row: np.ndarray, before: np.ndarray) -> np.ndarray:
 
 
 def _pass(ids: np.ndarray) -> np.ndarray:
-    return _PASS_OF[((ids >> _U(8)) % _U(len(_PASS_OF))).astype(np.int64)]
+    return _PASS_OF[((ids >> _U(8)) & _U(15)).astype(np.int64)]
 
 
 def _part(ids: np.ndarray, parts: int) -> np.ndarray:
@@ -113,41 +113,89 @@ def _pair_keys(before: np.ndarray, token: np.ndarray) -> np.ndarray:
     return mix64(before * _U(0x9E3779B97F4A7C15) + token) & _ID
 
 
-def _with_counts(ids: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Ids with a count of up to 255 in the lowest byte; larger counts take several entries."""
+def _with_counts(ids: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Ids with a count of up to 255 in the lowest byte, and where each id's entries begin.
+
+    Larger counts take several entries.
+    """
+    if counts.max(initial=0) < 256:
+        return ids | counts.astype(np.uint64), np.arange(len(ids))
     times = -(-counts // 255)
-    last = np.cumsum(times) - 1
+    stop = np.cumsum(times)
     packed = np.repeat(ids, times) | _U(255)
-    packed[last] = ids | (counts - 255 * (times - 1)).astype(np.uint64)
-    return packed
+    packed[stop - 1] = ids | (counts - 255 * (times - 1)).astype(np.uint64)
+    return packed, stop - times
+
+
+def _starts(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal numbers starts."""
+    first = np.ones(len(values), dtype=bool)
+    first[1:] = values[1:] != values[:-1]
+    return np.flatnonzero(first)
+
+
+def _lengths(start: np.ndarray, total: int) -> np.ndarray:
+    return np.diff(np.append(start, total))
 
 
 def _runs(parts: np.ndarray) -> Iterator[tuple[int, int, int]]:
     """Value, start and stop of each run of equal numbers in an ascending array."""
-    edges = [0, *(np.flatnonzero(parts[1:] != parts[:-1]) + 1).tolist(), len(parts)]
-    return ((int(parts[a]), a, z) for a, z in zip(edges, edges[1:]) if a < z)
+    edges = [*_starts(parts).tolist(), len(parts)]
+    return ((int(parts[a]), a, z) for a, z in zip(edges, edges[1:]))
+
 
+def _near_order(keys: np.ndarray) -> np.ndarray:
+    """An order of hashes by their leading bits, at least 32 for up to four billion keys.
 
-def _ranks(ids: np.ndarray) -> np.ndarray:
-    """Place of each id among the different ones."""
-    order = np.argsort(ids)
-    sorted_ids = ids[order]
-    found = np.empty(len(ids), dtype=np.uint64)
-    found[order] = np.cumsum(np.concatenate([[False], sorted_ids[1:] != sorted_ids[:-1]])[:len(ids)])
-    return found
+    Places take the lowest bits, as sorting numbers is much faster than sorting places by
+    them.  Equal keys are side by side unless another one shares their leading bits, so
+    this is for uses where a key may come in more than one run.
+    """
+    places = _U((1 << len(keys).bit_length()) - 1)
+    return (np.sort(keys & ~places | np.arange(len(keys), dtype=np.uint64)) & places).astype(np.int64)
 
 
-def _order(context: np.ndarray, token: np.ndarray) -> np.ndarray:
-    """Order by context, then token: sorting single numbers is much faster than sorting pairs."""
-    return np.argsort(_ranks(context) << _U(32) | _ranks(token))
+def _order(keys: np.ndarray) -> np.ndarray:
+    """The ascending order of hashes."""
+    order = _near_order(keys)
+    found = keys[order]
+    if (found[1:] < found[:-1]).any():
+        # Fast on numbers that are nearly in order.
+        order = order[np.argsort(found, kind="stable")]
+    return order
 
 
 def _sums(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
     """Distinct ascending keys and the summed values of each."""
-    order = np.argsort(keys)
+    order = _order(keys)
     keys = keys[order]
-    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, np.int64)
-    return keys[first], *(np.add.reduceat(v[order], first) if len(first) else v[:0] for v in values)
+    start = _starts(keys)
+    return keys[start], *(np.add.reduceat(v[order], start) if len(start) else v[:0] for v in values)
+
+
+def _numbered(keys: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Number the different values of both arrays.
+
+    Returns a place of each in ``keys`` followed by ``others``, and the numbers of both.
+    Only those of ``others`` that differ from the key before them are sorted.
+    """
+    new = np.ones(len(others), dtype=bool)
+    new[1:] = others[1:] != keys[:len(others) - 1]
+    new = np.flatnonzero(new)
+    every = np.concatenate([keys, others[new]])
+    order = _near_order(every)
+    every = every[order]
+    first = np.ones(len(every), dtype=bool)
+    first[1:] = every[1:] != every[:-1]
+    number = np.empty(len(every), dtype=np.int64)
+    number[order] = np.cumsum(first) - 1
+    place = order[first]
+    late = place >= len(keys)
+    place[late] = len(keys) + new[place[late] - len(keys)]
+    of_others = np.empty(len(others), dtype=np.int64)
+    of_others[1:] = number[:max(len(others) - 1, 0)]
+    of_others[new] = number[len(keys):]
+    return place, number[:len(keys)], of_others
 
 
 def _save(folder: str, name: str, **columns: np.ndarray) -> None:
@@ -164,12 +212,10 @@ def _save(folder: str, name: str, **columns: np.ndarray) -> None:
 
 
 def _save_packed(folder: str, name: str, part: int, keys: np.ndarray, codes: np.ndarray, values: np.ndarray) -> None:
-    """Write keys with a code of one byte each; the values of those with code 0 go to a table of their own."""
-    order = np.argsort(keys)
-    keys, codes = keys[order], codes[order]
+    """Write ascending keys with a code of one byte each; the values of those with code 0 go to a table of their own."""
     _save(folder, f"{name}-{part}", packed=keys | codes.astype(np.uint64))
     if not codes.all():
-        _save(folder, f"{name}-large-{part}", keys=keys[codes == 0], counts=values[order][codes == 0])
+        _save(folder, f"{name}-large-{part}", keys=keys[codes == 0], counts=values[codes == 0])
 
 
 def _sums_and_kinds(start: np.ndarray, count: np.ndarray) -> np.ndarray:
@@ -210,83 +256,100 @@ def count_pairs(docs: DataFrame, folder: str | None = None) -> SequenceModel:
     # Every part sends a packet to every other, so there are no more parts than tasks.
     parts = shuffle_partitions(spark)
 
-    def packets(context, token, counts, **more):
-        """Rows for the tasks of the contexts, which ascend; ``more`` has a value for each context."""
-        packed = _with_counts(token, counts)
-        context = np.repeat(context, -(-counts // 255))
-        own, start = np.unique(context, return_index=True)
-        length = np.diff(np.append(start, len(context)))
-        used, edge = np.unique(_part(own, parts), return_index=True)
-        return {"part": used, "context": [x.tobytes() for x in np.split(own, edge[1:])],
-                "length": [x.astype("<u4").tobytes() for x in np.split(length, edge[1:])],
+    def packets(context, start, token, counts, **more):
+        """Rows for the tasks of the contexts, whose runs begin at ``start`` and ascend by their
+        leading bits; ``more`` has a value for each run."""
+        packed, at = _with_counts(token, counts)
+        own, start = context[start], at[start]
+        part = _part(own, parts)
+        edge = _starts(part)
+        return {"part": part[edge], "context": [x.tobytes() for x in np.split(own, edge[1:])],
+                "length": [x.astype("<u4").tobytes() for x in np.split(_lengths(start, len(packed)), edge[1:])],
                 "token": [x.tobytes() for x in np.split(packed, start[edge[1:]])],
                 **{c: [x.tobytes() for x in np.split(v, edge[1:])] for c, v in more.items()}}
 
     def received(table, other):
-        """Summed counts of each context and token, in order, and the contexts with their other values as sent."""
+        """Context, token and count of each entry, the contexts' lengths, and the contexts with their other values as sent."""
         own, length, token, values = (np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in table.column(c)])
                                       for c, kind in (("context", "<u8"), ("length", "<u4"), ("token", "<u8"), (other, "<u8")))
-        context = np.repeat(own, length)
-        count, token = (token & _U(255)).astype(np.int64), token & _ID
-        order = _order(context, token)
-        context, token, count = context[order], token[order], count[order]
-        first = np.flatnonzero(np.concatenate([[True], (context[1:] != context[:-1]) | (token[1:] != token[:-1])]))
-        return context[first], token[first], np.add.reduceat(count, first), own, values
+        return np.repeat(own, length), token & _ID, (token & _U(255)).astype(np.int64), length, own, values
+
+    def summed(context, token, count):
+        """Ascending keys of the different runs, an entry of each, and their summed counts."""
+        keys = _pair_keys(context, token)
+        order = _order(keys)
+        keys = keys[order]
+        start = _starts(keys)
+        return keys[start], order[start], np.add.reduceat(count[order], start)
 
     def deal(number):
         def make():
             def work(batch):
                 for block in blocks(batch.column("text"), COUNT_BYTES):
                     row, before, token = token_pairs(block)
-                    mine = _pass(before) == number
-                    if not mine.any():
+                    mine = np.flatnonzero(_pass(before) == number)
+                    if not len(mine):
                         continue
                     earlier, before, token = words_earlier(row, before)[mine], before[mine], token[mine]
                     context = _pair_keys(earlier, before)
-                    order = _order(context, token)
-                    context, before, token = context[order], before[order], token[order]
-                    first = np.ones(len(token), dtype=bool)
-                    first[1:] = (context[1:] != context[:-1]) | (token[1:] != token[:-1])
-                    at = np.flatnonzero(first)
-                    _, start = np.unique(context, return_index=True)
-                    yield packets(context[at], token[at], np.diff(np.append(at, len(token))), middle=before[start])
+                    # Runs that are counted in two entries are summed by the task that gets them.
+                    keys = _pair_keys(context, token)
+                    order = _near_order(keys)
+                    start = _starts(keys[order])
+                    some, count = order[start], _lengths(start, len(order))
+                    order = _near_order(context[some])
+                    some, count = some[order], count[order]
+                    context = context[some]
+                    start = _starts(context)
+                    yield packets(context, start, token[some], count, middle=before[some[start]])
             return work
         return make
 
     def sum_triples(number):
         def work(table):
             part = number * parts + table.column("part")[0].as_py()
-            context, token, count, sent, middle = received(table, "middle")
-            _save_packed(folder, "triples", part, _pair_keys(context, token), np.where(count < 256, count, 0), count)
-            own, start = np.unique(context, return_index=True)
-            kinds = _sums_and_kinds(start, count)
-            _save_packed(folder, "pair-contexts", part, own, _context_codes(kinds), kinds)
-            _, at = np.unique(sent, return_index=True)
-            middle = middle[at]
-            words, times = _sums(middle, kinds[:, 0])
-            before = np.repeat(middle, np.diff(np.append(start, len(context))))
-            order = _order(before, token)
-            before, token = before[order], token[order]
-            first = np.flatnonzero(np.concatenate([[True], (before[1:] != before[:-1]) | (token[1:] != token[:-1])]))
-            rows = packets(before[first], token[first], np.diff(np.append(first, len(token))), times=times.astype(np.uint64))
+            context, token, count, length, _, middle = received(table, "middle")
+            keys, some, count = summed(context, token, count)
+            _save_packed(folder, "triples", part, keys, np.where(count < 256, count, 0), count)
+            context, before, token = context[some], np.repeat(middle, length)[some], token[some]
+            order = _order(context)
+            context = context[order]
+            start = _starts(context)
+            kinds = _sums_and_kinds(start, count[order])
+            _save_packed(folder, "pair-contexts", part, context[start], _context_codes(kinds), kinds)
+            keys = _pair_keys(before, token)
+            order = _near_order(keys)
+            start = _starts(keys[order])
+            some, different, times = order[start], _lengths(start, len(order)), np.add.reduceat(count[order], start)
+            order = _near_order(before[some])
+            some = some[order]
+            before = before[some]
+            start = _starts(before)
+            rows = packets(before, start, token[some], different[order], times=np.add.reduceat(times[order], start).astype(np.uint64))
             yield rows | {"stats": [_count_kinds(count).tobytes()] + [None] * (len(rows["part"]) - 1)}
         return work
 
     def sum_pairs(number):
         def work(table):
             part = number * parts + table.column("part")[0].as_py()
-            context, token, count, sent, times = received(table, "times")
-            _save_packed(folder, "pairs", part, _pair_keys(context, token), np.where(count < 256, count, 0), count)
-            own, start = np.unique(context, return_index=True)
+            context, token, count, _, sent, times = received(table, "times")
+            keys, some, count = summed(context, token, count)
+            _save_packed(folder, "pairs", part, keys, np.where(count < 256, count, 0), count)
+            context, token = context[some], token[some]
+            order = _order(context)
+            context = context[order]
+            start = _starts(context)
             times = _sums(sent, times.astype(np.int64))[1]
-            _save(folder, f"contexts-{part}", keys=own, counts=np.column_stack([_sums_and_kinds(start, count), times]))
+            _save(folder, f"contexts-{part}", keys=context[start],
+                  counts=np.column_stack([_sums_and_kinds(start, count[order]), times]))
             triples = sum((np.frombuffer(x.as_buffer(), "<i8") for x in table.column("stats") if x.is_valid), np.zeros(4, np.int64))
             stats = np.concatenate([[times.sum(), len(count)], _count_kinds(count), triples]).astype(np.int64)
-            words, before = np.unique(token, return_counts=True)
-            packed = _with_counts(words, before)
-            used, edge = np.unique(_part(packed, parts), return_index=True)
-            yield {"part": used, "token": [x.tobytes() for x in np.split(packed, edge[1:])],
-                   "stats": [stats.tobytes()] + [None] * (len(used) - 1)}
+            words, before = _sums(token, np.ones(len(token), dtype=np.int64))
+            packed, _ = _with_counts(words, before)
+            used = _part(packed, parts)
+            edge = _starts(used)
+            yield {"part": used[edge], "token": [x.tobytes() for x in np.split(packed, edge[1:])],
+                   "stats": [stats.tobytes()] + [None] * (len(edge) - 1)}
         return work
 
     def sum_words(table):
@@ -345,31 +408,28 @@ class MappedModel:
 
     def look_up_packed(self, kind: str, part: np.ndarray, keys: np.ndarray, width: int = 1) -> np.ndarray:
         """Counts, or with a width of 4 sums and kinds, of keys in any order; 0 where absent."""
-        # Sorted by part and nearly by key, which is enough to find equal keys side by side
-        # and to read the files from front to back.
+        # Sorted by part and nearly by key, which is enough to read the files from front to back.
         bits = _U(int(part.max(initial=0)).bit_length())
-        order = np.argsort(part.astype(np.uint64) << (_U(63) - bits) | keys >> (bits + _U(1)))
-        fresh = np.ones(len(order), dtype=bool)
-        fresh[1:] = keys[order][1:] != keys[order][:-1]
-        some = order[fresh]
-        part, own = part[some], keys[some]
-        code, hit = np.zeros(len(own), dtype=np.int64), np.zeros(len(own), dtype=bool)
+        order = _near_order(part.astype(np.uint64) << (_U(63) - bits) | keys >> (bits + _U(1)))
+        part, own = part[order], keys[order]
+        entry = np.zeros(len(own), dtype=np.uint64)
         for p, a, z in _runs(part):
             stored = self._array(f"{kind}-{p}-packed")
-            if stored is None or not len(stored):
-                continue
-            entry = stored[np.minimum(np.searchsorted(stored, own[a:z]), len(stored) - 1)]
-            hit[a:z] = entry & _ID == own[a:z]
-            code[a:z] = np.where(hit[a:z], entry & _U(255), 0)
+            if stored is not None and len(stored):
+                # Past the last key is the last one, which differs from the key looked up.
+                entry[a:z] = stored.take(np.searchsorted(stored, own[a:z]), mode="clip")
+        hit = entry & _ID == own
+        code = np.where(hit, entry & _U(255), _U(0)).astype(np.int64)
+        large = np.flatnonzero(hit & (code == 0))
         if width == 1:
             values = code[:, None]
         else:
             once, twice, more = code & 7, (code >> 3) & 3, code >> 5
             values = np.stack([once + 2 * twice + 3 * more, once, twice, more], axis=1)
-        large = hit & (code == 0)
-        values[large] = self.look_up(f"{kind}-large", part[large], own[large], width)
+        if len(large):
+            values[large] = self.look_up(f"{kind}-large", part[large], own[large], width)
         found = np.empty((len(keys), width), dtype=np.int64)
-        found[order] = values[np.cumsum(fresh) - 1]
+        found[order] = values
         return found
 
     def place(self, before: np.ndarray, context: np.ndarray) -> np.ndarray:
@@ -387,30 +447,44 @@ class MappedModel:
     def score(self, before: np.ndarray, token: np.ndarray, earlier: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
         """Count of each token and its probability after the word before it, or the two words if ``earlier`` is given."""
         m = self.model
-        words, index = np.unique(np.concatenate([before, token]), return_inverse=True)
+        place, token_at, before_at = _numbered(token, before)
+        words = np.concatenate([token, before])[place]
         context = self.word_contexts(words)
         follows = self.look_up("words", _part(words, m.parts), words)[:, 0]
         cut = np.array([0.0, *m.word_discounts])
         share = (np.maximum(follows - cut[np.minimum(follows, 3)], 0) / max(m.pairs, 1)
                  + (m.freed_words if m.pairs else 1.0) / (m.words + 1))
-        before_at, token_at = index[:len(before)], index[len(before):]
-        count = self.look_up_packed("pairs", self.place(before, before), _pair_keys(before, token))[:, 0]
-        chance = interpolated(count, context[before_at, :4], m.pair_discounts, share[token_at])
+        keys = _pair_keys(before, token)
+        pairs = keys if earlier is None else _pair_keys(earlier, before)
+        place, key_at, pair_at = _numbered(keys, pairs)
+        # Each different pair is looked up once; those that are only contexts have no use for a chance.
+        some = place[place < len(keys)]
+        count = self.look_up_packed("pairs", self.place(before[some], before[some]), keys[some])[:, 0]
+        chance = np.ones(len(place))
+        chance[place < len(keys)] = interpolated(count, *freed(context[:, :4], m.pair_discounts), before_at[some],
+                                                 m.pair_discounts, share[token_at[some]])
+        chance = chance[key_at]
         if earlier is not None:
-            pair = _pair_keys(earlier, before)
-            part = self.place(before, pair)
-            count = self.look_up_packed("triples", part, _pair_keys(pair, token))[:, 0]
-            chance = interpolated(count, self.look_up_packed("pair-contexts", part, pair, 4), m.triple_discounts, chance)
+            last, every = np.concatenate([token, before])[place], np.concatenate([keys, pairs])[place]
+            after = freed(self.look_up_packed("pair-contexts", self.place(last, every), every, 4), m.triple_discounts)
+            count = self.look_up_packed("triples", self.place(before, pairs), _pair_keys(pairs, token))[:, 0]
+            chance = interpolated(count, *after, pair_at, m.triple_discounts, chance)
         return context[token_at, 4], chance
 
 
-def interpolated(count: np.ndarray, context: np.ndarray, by_count: tuple[float, float, float], lower: np.ndarray) -> np.ndarray:
-    """Discounted share of each count in its context, plus what the discounts free times the ``lower`` probability."""
-    cut = np.array([0.0, *by_count])
+def freed(context: np.ndarray, by_count: tuple[float, float, float]) -> tuple[np.ndarray, np.ndarray]:
+    """Sum of the counts of each context, and the share of it that the discounts free; 1 and 1 if it is unknown."""
     total, *kinds = context.T
-    freed = kinds[0] * cut[1] + kinds[1] * cut[2] + kinds[2] * cut[3]
+    cut = kinds[0] * by_count[0] + kinds[1] * by_count[1] + kinds[2] * by_count[2]
     known, total = total > 0, np.maximum(total, 1)
-    return np.where(known, (count - cut[np.minimum(count, 3)]) / total + freed / total * lower, lower)
+    return total, np.where(known, cut / total, 1.0)
+
+
+def interpolated(count: np.ndarray, total: np.ndarray, free: np.ndarray, at: np.ndarray,
+                 by_count: tuple[float, float, float], lower: np.ndarray) -> np.ndarray:
+    """Discounted share of each count in its context, which stands ``at`` a place, plus the free share times the ``lower`` probability."""
+    cut = np.array([0.0, *by_count])
+    return (count - cut[np.minimum(count, 3)]) / total[at] + free[at] * lower
 
 
 def score_texts(docs: DataFrame, model: SequenceModel) -> DataFrame:

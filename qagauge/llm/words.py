@@ -41,6 +41,8 @@ _SLOTS = 64
 _BYTE_VALUES = mix64(np.arange(1, _SLOTS * 256 + 1, dtype=np.uint64) * _U(0x9E3779B97F4A7C15))
 # Odd factors that make the hash of a word sequence depend on the order.
 _ORDER = mix64(np.arange(101, 133, dtype=np.uint64)) | _U(1)
+# Keeps the first 0 to 8 bytes of a little-endian number.
+_FIRST_BYTES = np.array([(1 << 8 * k) - 1 for k in range(9)], dtype=np.uint64)
 
 
 @dataclass
@@ -116,6 +118,42 @@ def scan(block: Block, lower: bool = False) -> Words:
     return Words(row, start, stop, hashes)
 
 
+def folded_words(block: Block) -> tuple[np.ndarray, np.ndarray]:
+    """Number of words in each text, and the 64-bit hash of every word with A-Z folded to a-z.
+
+    Eight bytes are hashed at a time, so this is several times faster than :func:`scan`,
+    for those who need neither the places nor the same hashes.
+    """
+    data, n = block.data, len(block.data)
+    solid = (data != 0x20) & (data - np.uint8(9) > 4)
+    edge = np.zeros(n + 1, dtype=bool)
+    edge[block.offsets] = True
+    first, last = solid.copy(), solid.copy()
+    first[1:] &= ~solid[:-1] | edge[1:n]
+    last[:-1] &= ~solid[1:] | edge[1:n]
+    start = np.flatnonzero(first)
+    size = np.flatnonzero(last) + 1 - start
+    padded = np.zeros((n // 8 + 2) * 8, dtype=np.uint8)
+    padded[:n] = data + ((data - np.uint8(65) < 26).view(np.uint8) << 5)
+    eights = padded.view("<u8")
+
+    def load(at, length):
+        """Up to eight bytes from each place."""
+        whole, shift = at >> 3, ((at & 7) << 3).astype(np.uint64)
+        value = eights[whole] >> shift | eights[whole + 1] << _U(1) << (_U(63) - shift)
+        return value & _FIRST_BYTES[np.minimum(length, 8)]
+
+    total = load(start, size) + size.astype(np.uint64) * _ORDER[0]
+    long = np.flatnonzero(size > 8)
+    if len(long):
+        more = (size[long] - 1) >> 3
+        begin = np.cumsum(more) - more
+        place = np.arange(1, more.sum() + 1) - np.repeat(begin, more)
+        rest = load(np.repeat(start[long], more) + 8 * place, np.repeat(size[long], more) - 8 * place)
+        total[long] += np.add.reduceat(mix64(rest + place.astype(np.uint64) * _ORDER[1]), begin)
+    return np.diff(np.searchsorted(start, block.offsets)), mix64(total)
+
+
 def sequences(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Index of the first word and hash of every run of ``length`` words of one text."""
     n = len(words.hash) - length + 1

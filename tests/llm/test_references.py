@@ -7,9 +7,11 @@ from collections import Counter, defaultdict
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from qagauge.llm import mixing, perplexity, queries, vectors
+from qagauge.llm.words import blocks, folded_words
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 START, END = "<start>", "<end>"
@@ -50,6 +52,18 @@ class PlainModel:
         return sum(math.log10((self.count[w] + 1) / (self.count.total() + len(self.count) + 1)) for w in tokens(text))
 
 
+def test_folded_words_are_equal_when_their_texts_are():
+    # Made-up texts: words of every length up to 40 at every place in eight bytes, and ones that differ late.
+    texts = [None, "", " \n", *(" " * (n % 8) + "aB" * 20 for n in range(8)), "x\0 x X\0 \u00c4 \u00e4",
+             *(" ".join("Qwertyuiop"[k % 7:] * 4 for k in range(n))[:n] for n in range(40)),
+             "z" * 500 + "a", "Z" * 500 + "b " + "z" * 500 + "A", "12345678abcdefgh abcdefgh12345678 12345678"]
+    sizes, hashes = zip(*(folded_words(b) for b in blocks(pa.array(texts), 300)))
+    words = [tokens(t)[:-1] for t in texts]
+    assert np.concatenate(sizes).tolist() == [len(w) for w in words]
+    pairs = set(zip((w for some in words for w in some), np.concatenate(hashes).tolist(), strict=True))
+    assert len(pairs) == len({w for w, _ in pairs}) == len({h for _, h in pairs})
+
+
 def test_discounts_by_hand():
     assert perplexity.discounts((4, 2, 1, 1)) == (0.5, 1.25, 1.0)
 
