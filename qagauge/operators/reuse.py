@@ -14,7 +14,6 @@ in its task, all others through the numbers of rows in each pair of blocks.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -45,20 +44,27 @@ def larger_before(values: np.ndarray) -> np.ndarray:
     return found
 
 
-def _with_pairs_inside(rows: DataFrame, group: str, order: list[str]) -> DataFrame:
-    """Add to ``repeats`` the larger ``before`` values earlier in ``order`` in each group."""
-    def count(block: pd.DataFrame) -> pd.DataFrame:
-        block = block.sort_values(order)
-        block["repeats"] += larger_before(block["before"].to_numpy())
-        return block
+def _pairs_inside(rows: DataFrame, group: str, order: list[str]) -> DataFrame:
+    """Rows with parts of ``larger``, the larger ``before`` values earlier in ``order`` in each group.
 
-    return rows.groupBy(group).applyInPandas(count, rows.schema)
+    Places in a group are compared by digits of two bits.  An earlier row has the smaller
+    digit where its place first differs, so it is counted once, among the rows whose
+    higher digits agree.
+    """
+    whole = Window.partitionBy(group)
+    placed = rows.withColumn("_place", F.row_number().over(whole.orderBy(*order)) - 1).withColumn("_size", F.count("*").over(whole))
+    levels = placed.withColumn("_shift", F.explode(F.expr("sequence(0, length(bin(_size)), 2)")))
+    digit = F.expr("shiftright(_place, _shift) & 3")
+    larger = (Window.partitionBy(group, "_shift", F.expr("shiftright(_place, _shift) div 4")).orderBy(F.desc("before"))
+              .rowsBetween(Window.unboundedPreceding, -1))
+    smaller_digits = sum(F.when(digit > d, F.count_if(digit == d).over(larger)).otherwise(0) for d in range(3))
+    return levels.select(*rows.columns, smaller_digits.alias("larger"))
 
 
 def with_repeats(again: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Add ``repeats`` to ``again(position, before)``: earlier rows with a larger ``before``."""
     rows = again.select("position", "before", F.expr(f"position div {block_rows}").alias("block"),
-                        F.expr(f"before div {block_rows}").alias("source"), F.lit(0).cast("long").alias("repeats"))
+                        F.expr(f"before div {block_rows}").alias("source"))
     cells = rows.groupBy("block", "source").agg(F.count("*").alias("n"))
     grid = cells.select("block").distinct().select("block", F.explode(F.sequence(F.lit(0).cast("long"), "block")).alias("source"))
     # Both windows run over one row for each block.
@@ -66,11 +72,11 @@ def with_repeats(again: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     earlier = Window.partitionBy("source").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     apart = (grid.join(cells, ["block", "source"], "left").withColumn("_larger", F.sum("n").over(later))
              .select("block", "source", F.coalesce(F.sum("_larger").over(earlier), F.lit(0)).alias("_apart")))
-    near = _with_pairs_inside(rows, "block", ["position"])
-    # Ascending within a block, so only rows of earlier blocks are counted here.
-    near = _with_pairs_inside(near, "source", ["block", "before"])
+    # Ascending within a block, so only rows of earlier blocks are counted by source.
+    near = (_pairs_inside(rows, "block", ["position"]).union(_pairs_inside(rows, "source", ["block", "before"]))
+            .groupBy(*rows.columns).agg(F.sum("larger").alias("_near")))
     return near.join(apart, ["block", "source"]).select(
-        "position", "before", (F.col("repeats") + F.col("_apart")).alias("repeats"))
+        "position", "before", (F.col("_near") + F.col("_apart")).alias("repeats"))
 
 
 def _doublings(size: Column) -> Column:
