@@ -29,12 +29,13 @@ from __future__ import annotations
 
 import os
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import asdict, dataclass
 from functools import reduce
 from urllib.parse import unquote, urlparse
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,11 +43,14 @@ from ..session import run_dir, shuffle_partitions
 from .arrow import map_batches, map_groups, written
 from .words import Block, blocks, folded_words, mix64
 
-COUNT_BYTES = 8 << 20
-SCORE_BYTES = 4 << 20
+# Texts are scanned in pieces whose arrays fit a core's cache; their words are counted and
+# looked up in larger lots, which hold more equal runs and read the model with fewer jumps.
+SCAN_BYTES = 512 << 10
+COUNT_TOKENS = 1 << 20
+SCORE_BYTES = 8 << 20
 # Sixteenths of the words counted in each pass.  The model grows from pass to pass, so the
 # last pass, whose exchange lies beside nearly all of it, counts the fewest.
-SHARES = (5, 5, 3, 2, 1)
+SHARES = (6, 5, 3, 2)
 PASSES = len(SHARES)
 _PASS_OF = np.repeat(np.arange(PASSES), SHARES)
 
@@ -101,6 +105,21 @@ def words_earlier(row: np.ndarray, before: np.ndarray) -> np.ndarray:
     return earlier
 
 
+def runs_of_pass(texts: pa.Array, number: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The two words before each token, and the token, where the one before it is counted in a pass."""
+    lot, size = [], 0
+    for block in blocks(texts, SCAN_BYTES):
+        row, before, token = token_pairs(block)
+        mine = np.flatnonzero(_pass(before) == number)
+        lot.append((words_earlier(row, before)[mine], before[mine], token[mine]))
+        size += len(mine)
+        if size >= COUNT_TOKENS:
+            yield tuple(map(np.concatenate, zip(*lot)))
+            lot, size = [], 0
+    if size:
+        yield tuple(map(np.concatenate, zip(*lot)))
+
+
 def _pass(ids: np.ndarray) -> np.ndarray:
     return _PASS_OF[((ids >> _U(8)) & _U(15)).astype(np.int64)]
 
@@ -230,6 +249,17 @@ def _context_codes(kinds: np.ndarray) -> np.ndarray:
     return np.where(small, once | (twice << 3) | (more << 5), 0)
 
 
+def _kinds_of_codes() -> np.ndarray:
+    """Sums and kinds by their code in one byte."""
+    code = np.arange(256)
+    once, twice, more = code & 7, (code >> 3) & 3, code >> 5
+    return np.stack([once + 2 * twice + 3 * more, once, twice, more], axis=1)
+
+
+# What a code of one byte stands for, by the number of its figures.
+_OF_CODES = {1: np.arange(256)[:, None], 4: _kinds_of_codes()}
+
+
 def _count_kinds(counts: np.ndarray) -> np.ndarray:
     """How many counts are 1, 2, 3 and 4."""
     return np.bincount(np.minimum(counts, 5), minlength=6)[1:5].astype(np.int64)
@@ -285,12 +315,7 @@ def count_pairs(docs: DataFrame, folder: str | None = None) -> SequenceModel:
     def deal(number):
         def make():
             def work(batch):
-                for block in blocks(batch.column("text"), COUNT_BYTES):
-                    row, before, token = token_pairs(block)
-                    mine = np.flatnonzero(_pass(before) == number)
-                    if not len(mine):
-                        continue
-                    earlier, before, token = words_earlier(row, before)[mine], before[mine], token[mine]
+                for earlier, before, token in runs_of_pass(batch.column("text"), number):
                     context = _pair_keys(earlier, before)
                     # Runs that are counted in two entries are summed by the task that gets them.
                     keys = _pair_keys(context, token)
@@ -406,8 +431,9 @@ class MappedModel:
             found[a:z][hit] = self._array(f"{kind}-{p}-counts")[at[hit]].reshape(-1, width)
         return found
 
-    def look_up_packed(self, kind: str, part: np.ndarray, keys: np.ndarray, width: int = 1) -> np.ndarray:
-        """Counts, or with a width of 4 sums and kinds, of keys in any order; 0 where absent."""
+    def look_up_packed(self, kind: str, part: np.ndarray, keys: np.ndarray, measure: Callable[[np.ndarray], tuple[np.ndarray, ...]],
+                       width: int = 1) -> tuple[np.ndarray, ...]:
+        """What ``measure`` makes of the counts, or with a width of 4 of the sums and kinds, of keys in any order; absent ones are 0."""
         # Sorted by part and nearly by key, which is enough to read the files from front to back.
         bits = _U(int(part.max(initial=0)).bit_length())
         order = _near_order(part.astype(np.uint64) << (_U(63) - bits) | keys >> (bits + _U(1)))
@@ -417,19 +443,16 @@ class MappedModel:
             stored = self._array(f"{kind}-{p}-packed")
             if stored is not None and len(stored):
                 # Past the last key is the last one, which differs from the key looked up.
-                entry[a:z] = stored.take(np.searchsorted(stored, own[a:z]), mode="clip")
-        hit = entry & _ID == own
-        code = np.where(hit, entry & _U(255), _U(0)).astype(np.int64)
-        large = np.flatnonzero(hit & (code == 0))
-        if width == 1:
-            values = code[:, None]
-        else:
-            once, twice, more = code & 7, (code >> 3) & 3, code >> 5
-            values = np.stack([once + 2 * twice + 3 * more, once, twice, more], axis=1)
+                entry[a:z] = stored.take(stored.searchsorted(own[a:z]), mode="clip")
+        # Of a key that is there only the code is left.
+        entry ^= own
+        code = np.empty(len(keys), dtype=np.uint8)
+        code[order] = np.where(entry < 256, entry, 0)
+        found = tuple(x[code] for x in measure(_OF_CODES[width]))
+        large = np.flatnonzero(entry == 0)
         if len(large):
-            values[large] = self.look_up(f"{kind}-large", part[large], own[large], width)
-        found = np.empty((len(keys), width), dtype=np.int64)
-        found[order] = values
+            for values, some in zip(found, measure(self.look_up(f"{kind}-large", part[large], own[large], width))):
+                values[order[large]] = some
         return found
 
     def place(self, before: np.ndarray, context: np.ndarray) -> np.ndarray:
@@ -459,16 +482,17 @@ class MappedModel:
         place, key_at, pair_at = _numbered(keys, pairs)
         # Each different pair is looked up once; those that are only contexts have no use for a chance.
         some = place[place < len(keys)]
-        count = self.look_up_packed("pairs", self.place(before[some], before[some]), keys[some])[:, 0]
+        kept, = self.look_up_packed("pairs", self.place(before[some], before[some]), keys[some], lambda n: (discounted(n[:, 0], m.pair_discounts),))
         chance = np.ones(len(place))
-        chance[place < len(keys)] = interpolated(count, *freed(context[:, :4], m.pair_discounts), before_at[some],
-                                                 m.pair_discounts, share[token_at[some]])
+        chance[place < len(keys)] = interpolated(kept, *freed(context[:, :4], m.pair_discounts), before_at[some],
+                                                 share[token_at[some]])
         chance = chance[key_at]
         if earlier is not None:
             last, every = np.concatenate([token, before])[place], np.concatenate([keys, pairs])[place]
-            after = freed(self.look_up_packed("pair-contexts", self.place(last, every), every, 4), m.triple_discounts)
-            count = self.look_up_packed("triples", self.place(before, pairs), _pair_keys(pairs, token))[:, 0]
-            chance = interpolated(count, *after, pair_at, m.triple_discounts, chance)
+            after = self.look_up_packed("pair-contexts", self.place(last, every), every, lambda kinds: freed(kinds, m.triple_discounts), 4)
+            kept, = self.look_up_packed("triples", self.place(before, pairs), _pair_keys(pairs, token),
+                                        lambda n: (discounted(n[:, 0], m.triple_discounts),))
+            chance = interpolated(kept, *after, pair_at, chance)
         return context[token_at, 4], chance
 
 
@@ -480,11 +504,14 @@ def freed(context: np.ndarray, by_count: tuple[float, float, float]) -> tuple[np
     return total, np.where(known, cut / total, 1.0)
 
 
-def interpolated(count: np.ndarray, total: np.ndarray, free: np.ndarray, at: np.ndarray,
-                 by_count: tuple[float, float, float], lower: np.ndarray) -> np.ndarray:
-    """Discounted share of each count in its context, which stands ``at`` a place, plus the free share times the ``lower`` probability."""
-    cut = np.array([0.0, *by_count])
-    return (count - cut[np.minimum(count, 3)]) / total[at] + free[at] * lower
+def discounted(count: np.ndarray, by_count: tuple[float, float, float]) -> np.ndarray:
+    """What the discounts leave of each count."""
+    return count - np.array([0.0, *by_count])[np.minimum(count, 3)]
+
+
+def interpolated(kept: np.ndarray, total: np.ndarray, free: np.ndarray, at: np.ndarray, lower: np.ndarray) -> np.ndarray:
+    """Share of each discounted count in its context, which stands ``at`` a place, plus the free share times the ``lower`` probability."""
+    return kept / total[at] + free[at] * lower
 
 
 def score_texts(docs: DataFrame, model: SequenceModel) -> DataFrame:

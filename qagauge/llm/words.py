@@ -126,13 +126,13 @@ def folded_words(block: Block) -> tuple[np.ndarray, np.ndarray]:
     """
     data, n = block.data, len(block.data)
     solid = (data != 0x20) & (data - np.uint8(9) > 4)
-    edge = np.zeros(n + 1, dtype=bool)
-    edge[block.offsets] = True
-    first, last = solid.copy(), solid.copy()
-    first[1:] &= ~solid[:-1] | edge[1:n]
-    last[:-1] &= ~solid[1:] | edge[1:n]
-    start = np.flatnonzero(first)
-    size = np.flatnonzero(last) + 1 - start
+    edge = np.flatnonzero(np.diff(solid, prepend=False, append=False))
+    # Where one text ends with a word and the next begins with one, a word stops and one starts.
+    joint = np.unique(block.offsets[(block.offsets > 0) & (block.offsets < n)])
+    joint = np.repeat(joint[solid[joint - 1] & solid[joint]], 2)
+    edge = np.insert(edge, np.searchsorted(edge, joint), joint)
+    start = edge[::2].copy()
+    size = edge[1::2] - start
     padded = np.zeros((n // 8 + 2) * 8, dtype=np.uint8)
     padded[:n] = data + ((data - np.uint8(65) < 26).view(np.uint8) << 5)
     eights = padded.view("<u8")

@@ -64,6 +64,20 @@ def test_folded_words_are_equal_when_their_texts_are():
     assert len(pairs) == len({w for w, _ in pairs}) == len({h for _, h in pairs})
 
 
+def test_runs_of_many_pieces_are_counted_in_one_lot(monkeypatch):
+    # Made-up texts, some empty; each piece of texts holds only a few words.
+    monkeypatch.setattr(perplexity, "SCAN_BYTES", 16)
+    texts = pa.array([None, "", *(f"a b{n % 7} c" for n in range(60)), " ", "one text longer than a whole piece"])
+    row, before, token = perplexity.token_pairs(next(blocks(texts)))
+    wanted = Counter(zip(perplexity.words_earlier(row, before).tolist(), before.tolist(), token.tolist()))
+    got = Counter()
+    for number in range(perplexity.PASSES):
+        lots = list(perplexity.runs_of_pass(texts, number))
+        assert len(lots) <= 1
+        got.update(run for lot in lots for run in zip(*(x.tolist() for x in lot), strict=True))
+    assert got == wanted
+
+
 def test_discounts_by_hand():
     assert perplexity.discounts((4, 2, 1, 1)) == (0.5, 1.25, 1.0)
 
